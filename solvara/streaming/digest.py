@@ -1,0 +1,81 @@
+"""A summary of labelled scores that has bounded size, can be merged, and gives the ROC area.
+
+This is a q-digest (Shrivastava et al., SenSys 2004) over the bit patterns of doubles in [0, 1], which
+sort as the numbers do. Each node is an aligned range of patterns with a count per class. Nodes are
+joined into an enclosing range only while that holds a tiny share of each class, so resolution follows
+the data: scores that crowd into a narrow band are told apart as well as any, where fixed bins would
+lump them together.
+
+Only pairs of scores in nested ranges can be put in the wrong order. A score lies in one range per
+level, so at most ``MAX_ERROR`` of all pairs are affected, whatever the order of merging.
+"""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+import numpy as np
+
+MAX_ERROR = 0.005
+
+# A range spans 2**width patterns. All doubles from 0 to 1 have patterns below 2**62.
+_WIDTHS = range(2, 63, 2)
+_SHARE_PER_RANGE = MAX_ERROR / 2 / len(_WIDTHS)
+
+
+@dataclass(frozen=True)
+class ScoreDigest:
+    """Ranges, each named by twice its midpoint, in rising order; and their counts of label 0 and 1."""
+
+    ranges: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, scores: np.ndarray, labels: np.ndarray) -> "ScoreDigest":
+        """The exact digest of some scores, with one range for each distinct score."""
+        return _tally(2 * np.abs(scores).view(np.int64) + 1, np.eye(2, dtype=np.int64)[labels])
+
+    @classmethod
+    def merged(cls, digests: Iterable["ScoreDigest"]) -> "ScoreDigest":
+        """The digest of all scores in several digests, compressed as far as the error bound allows."""
+        ranges, counts = zip(*((digest.ranges, digest.counts) for digest in digests))
+        digest = _tally(np.concatenate(ranges), np.concatenate(counts))
+        limits = _SHARE_PER_RANGE * digest.totals
+        for width in _WIDTHS:
+            inner = np.flatnonzero((digest.ranges & -digest.ranges) <= 1 << width)
+            enclosing = (digest.ranges[inner] >> width | 1) << width
+            _, starts, sizes = np.unique(enclosing, return_index=True, return_counts=True)
+            is_light = (np.add.reduceat(digest.counts[inner], starts) <= limits).all(axis=1)
+            joins = np.repeat(is_light & (sizes > 1), sizes)
+            if joins.any():
+                joined = digest.ranges.copy()
+                joined[inner[joins]] = enclosing[joins]
+                digest = _tally(joined, digest.counts)
+        return digest
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "ScoreDigest":
+        """Read what ``to_bytes`` wrote."""
+        table = np.frombuffer(data, dtype="<i8").reshape(-1, 3)
+        return cls(table[:, 0], table[:, 1:])
+
+    def to_bytes(self) -> bytes:
+        """The digest as rows of three little-endian integers."""
+        return np.column_stack([self.ranges, self.counts]).astype("<i8").tobytes()
+
+    @property
+    def totals(self) -> np.ndarray:
+        """The exact numbers of scores with label 0 and 1."""
+        return self.counts.sum(axis=0)
+
+    def auc(self) -> float | None:
+        """The ROC area, within ``MAX_ERROR``; None if a class is absent."""
+        if not self.totals.all():
+            return None
+        surviving, bankrupt = (self.counts / self.totals).T
+        return float(bankrupt @ (np.cumsum(surviving) - surviving / 2))
+
+
+def _tally(ranges: np.ndarray, counts: np.ndarray) -> ScoreDigest:
+    order = np.argsort(ranges, kind="stable")
+    distinct, starts = np.unique(ranges[order], return_index=True)
+    return ScoreDigest(distinct, np.add.reduceat(counts[order], starts))
