@@ -1,6 +1,6 @@
 """Numeric arrays as Spark expressions, and as numpy matrices inside tasks."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,12 @@ def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
     def advance(found: Column, stride: Column) -> Column:
         return F.when(F.try_element_at(ascending, found + stride) <= value, found + stride).otherwise(found)
 
-    # Declared non-null, so that a join on the result does not repeat the search in an inferred filter.
-    return F.coalesce(F.aggregate(constant_array(strides, "int"), F.lit(0), advance), F.lit(0))
+    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
 
 
 def numbered_columns(array: str, prefix: str, length: int) -> list[Column]:
     """The elements of an array column as columns ``prefix1``, ``prefix2`` and so on."""
-    return [F.col(array)[index].alias(f"{prefix}{index + 1}") for index in range(length)]
+    return [F.expr(f"{array}[{index}] AS {prefix}{index + 1}") for index in range(length)]
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -46,3 +45,12 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def map_matrix(arrays: Column | str, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """An array of doubles per row, from a numpy function that maps a matrix of rows to another."""
+
+    def apply(lists: pa.Array) -> pa.Array:
+        return to_lists(function(to_matrix(lists)))
+
+    return F.arrow_udf(apply, "ARRAY<DOUBLE>")(arrays)

@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.5
-COUNTS = ("tp", "fp", "fn", "tn")
+LABEL_AND_PREDICTION = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+COUNTS = tuple(LABEL_AND_PREDICTION)
 
 _F1_POSITIVE = "try_divide(2 * tp, 2 * tp + fp + fn)"
 _F1_NEGATIVE = "try_divide(2 * tn, 2 * tn + fp + fn)"
@@ -28,9 +29,10 @@ def prediction(score: str) -> Column:
 
 def confusion_counts() -> list[Column]:
     """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` over rows with a ``score`` and a 0/1 ``label``."""
-    flagged, bankrupt = F.col("score") > THRESHOLD, F.col("label") == 1
-    cases = (flagged & bankrupt, flagged & ~bankrupt, ~flagged & bankrupt, ~flagged & ~bankrupt)
-    return [F.count_if(case).alias(name) for name, case in zip(COUNTS, cases)]
+    return [
+        F.expr(f"count_if(label = {label} AND int(score > {THRESHOLD}) = {predicted}) AS {name}")
+        for name, (label, predicted) in LABEL_AND_PREDICTION.items()
+    ]
 
 
 def rates(*names: str) -> list[Column]:

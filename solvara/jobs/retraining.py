@@ -13,7 +13,7 @@ from solvara.models.classifiers import Classifier, describe
 from solvara.models.stored import ScoringModel
 from solvara.operators.filings import latest_outcomes
 from solvara.operators.roc import overall_figures
-from solvara.operators.statements import distinct_statements, has_outcome
+from solvara.operators.statements import has_outcome
 from solvara.schema import STATEMENT_KEY
 from solvara.session import concurrently
 from solvara.sources.scratch import materialize
@@ -38,21 +38,20 @@ def retrain(
 ) -> DataFrame:
     """Merge filings and outcomes into the history, rerun the study, and promote its best if it wins.
 
-    The ``champion`` is the model stored in ``study_dir``; if there is none yet, a study of the extracts
-    alone provides it. Of the labelled statements that the champion's study never saw, ``TRIAL_SHARE``
-    are also withheld from the new study. The ``challenger`` replaces the champion only if its ROC area
-    on them is higher. Publishes and returns the table ``promotion``, with one row for each of the two.
+    The ``champion`` is the model in use in ``study_dir``, where an earlier study must have left one. Of
+    the labelled statements that its study never saw, ``TRIAL_SHARE`` are also withheld from the new study.
+    The ``challenger`` replaces the champion only if its ROC area on them is higher. Publishes and returns
+    the table ``promotion``, with one row for each of the two.
     """
     spark = extracts.sparkSession
     promoted = best_models(spark, study_dir)
-    if not promoted.committed():
-        Study(prepare_statements(distinct_statements(extracts), study_dir, recall), classifiers).conclude(study_dir)
     champion = promoted.latest()
 
     merged = merge_into_history(extracts, filings, f"{study_dir}/statements")
-    statements = materialize(_mark_trial(_with_outcomes(merged, outcomes), champion))
+    # Each champion gets a draw of its own, or the same statements would be withheld for ever.
+    statements = materialize(_mark_trial(_with_outcomes(merged, outcomes), champion, max(promoted.committed())))
     study = Study(prepare_statements(statements.where(~F.col("in_trial")), study_dir, recall), classifiers)
-    challenger = study.train()[0].folder
+    challenger = study.train()[0].model_folder
 
     trial = statements.where("in_trial")
     old, new = concurrently(spark, lambda folder: _assess(folder, trial), [champion, challenger])
@@ -60,7 +59,7 @@ def retrain(
     if wins:
         study.conclude(study_dir)
     rows = [("champion", *old.values(), not wins), ("challenger", *new.values(), wins)]
-    return publish(small_frame(spark, rows, _DECISION).coalesce(1), f"{study_dir}/promotion")
+    return publish(small_frame(spark, rows, _DECISION), f"{study_dir}/promotion")
 
 
 def _with_outcomes(statements: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -70,11 +69,11 @@ def _with_outcomes(statements: DataFrame, outcomes: DataFrame) -> DataFrame:
     return joined.select(*STATEMENT_KEY, F.coalesce("reported", "label").alias("label"), "ratios").where(has_outcome())
 
 
-def _mark_trial(statements: DataFrame, champion: str) -> DataFrame:
+def _mark_trial(statements: DataFrame, champion: str, seed: int) -> DataFrame:
     known = sets_of_model(statements.sparkSession, champion).all_rows().where(F.col("copy_no").isNull())
-    seen = known.select(*STATEMENT_KEY, F.lit(True).alias("seen"))
-    in_trial = F.col("seen").isNull() & (draws.uniform("trial", *STATEMENT_KEY) < TRIAL_SHARE)
-    return statements.join(seen.hint("merge"), list(STATEMENT_KEY), "left").withColumn("in_trial", in_trial).drop("seen")
+    seen = known.select(*STATEMENT_KEY, F.lit(True).alias("seen")).hint("merge")
+    in_trial = F.col("seen").isNull() & (draws.uniform("trial", *STATEMENT_KEY, seed=seed) < TRIAL_SHARE)
+    return statements.join(seen, list(STATEMENT_KEY), "left").withColumn("in_trial", in_trial).drop("seen")
 
 
 def _assess(model_folder: str, trial: DataFrame) -> dict:

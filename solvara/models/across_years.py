@@ -1,16 +1,15 @@
 """Validation across time: everything is learned from some yearly extracts and judged on another."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solvara.models.linear import PENALTY, LinearModel
+from solvara.models.held_out import LinearTrial, PartSplit, held_out_scores
+from solvara.models.linear import PENALTY
 from solvara.operators.components import principal_axes
-from solvara.operators.logistic import Regression, fit_regressions
-from solvara.operators.moments import Moments, Scaling, measure_parts, pool
+from solvara.operators.moments import measure_parts
 from solvara.operators.roc import evaluate_scores
 from solvara.operators.selection import N_SELECTED, anova_f_values, ranks
 from solvara.sources.scratch import materialize
@@ -20,64 +19,24 @@ PENALTIES = (0.1, 0.01, 0.001)
 COMPONENT_COUNTS = (5, 10, 20)
 
 
-@dataclass(frozen=True)
-class YearSplit:
-    """One held-out year against all other years, with the moments of each class on either side."""
-
-    year_no: int | None
-    other_years: Sequence[int]
-    train: Sequence[Moments]
-    test: Sequence[Moments]
-
-    @classmethod
-    def of(cls, year_no: int | None, parts: Mapping[tuple, Moments]) -> "YearSplit":
-        """Pool the moments per ``(year_no, label)`` into the two sides."""
-
-        def side(held_out: bool) -> list[Moments]:
-            chosen = {key: part for key, part in parts.items() if (key[0] == year_no) == held_out}
-            return [pool(part for key, part in chosen.items() if key[1] == label) for label in (0, 1)]
-
-        return cls(year_no, sorted({year for year, _ in parts} - {year_no}), side(False), side(True))
-
-    @property
-    def n_train(self) -> int:
-        """The number of statements to learn from."""
-        return sum(part.n_rows for part in self.train)
-
-    @property
-    def n_test(self) -> int:
-        """The number of held-out statements."""
-        return sum(part.n_rows for part in self.test)
-
-    @property
-    def is_measurable(self) -> bool:
-        """Whether both sides have both classes."""
-        return all(part.n_rows for part in (*self.train, *self.test))
-
-    @property
-    def scaling(self) -> Scaling:
-        """Filling and scaling learned without the held-out year."""
-        return pool(self.train).scaling()
-
-
-def year_splits(statements: DataFrame) -> list[YearSplit]:
+def year_splits(statements: DataFrame) -> list[PartSplit]:
     """Each year of the labelled statements held out in turn, from a single pass."""
-    parts = measure_parts(statements, ["year_no", "label"])
-    return [YearSplit.of(year_no, parts) for year_no in sorted({year for year, _ in parts})]
+    moments = measure_parts(statements, ["year_no", "label"])
+    return [PartSplit.of(year_no, moments) for year_no in sorted({year for year, _ in moments})]
 
 
-def last_year_split(statements: DataFrame) -> YearSplit:
+def last_year_split(statements: DataFrame) -> PartSplit:
     """The latest year held out against the earlier ones."""
-    parts = measure_parts(statements, ["year_no", "label"])
-    return YearSplit.of(max((year for year, _ in parts), default=None), parts)
+    moments = measure_parts(statements, ["year_no", "label"])
+    return PartSplit.of(max((year for year, _ in moments), default=None), moments)
 
 
 def compare_penalties(statements: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:
     """The held-out ROC area of a logistic model on all ratios, for each year and penalty."""
-    trials = [(split, np.eye(len(split.scaling.means)), p) for split in year_splits(statements) for p in penalties]
+    trials = [LinearTrial(split, penalty) for split in year_splits(statements) for penalty in penalties]
     rows = [
-        (split.year_no, penalty, split.n_train, split.n_test, split.test[1].n_rows, auc)
-        for (split, _, penalty), auc in zip(trials, _held_out_areas(statements, trials))
+        (trial.split.part, trial.penalty, trial.split.n_train, trial.split.n_test, trial.split.test[1].n_rows, auc)
+        for trial, auc in zip(trials, _held_out_areas(statements, trials))
     ]
     schema = "year_no INT, penalty DOUBLE, n_train BIGINT, n_test BIGINT, n_test_bankrupt BIGINT, auc DOUBLE"
     return small_frame(statements.sparkSession, rows, schema)
@@ -87,48 +46,24 @@ def compare_feature_sets(statements: DataFrame) -> DataFrame:
     """The last year's ROC area with all ratios, the best ten by ANOVA, and 5, 10 or 20 whitened components."""
     split = last_year_split(statements)
     scaling = split.scaling
-    earlier = statements.where(F.col("year_no") != split.year_no).select(scaling.scaled().alias("features"))
+    earlier = statements.where(F.col("year_no") != split.part).select(scaling.scaled().alias("features"))
     principal = principal_axes(earlier, scaling.scaled_means)
     deviations = np.sqrt(principal.variances)
     whitened = np.divide(principal.axes, deviations, out=np.zeros_like(principal.axes), where=deviations > 0)
     every_ratio = np.eye(len(scaling.means))
-    feature_sets = {
+    mixes = {
         "all": every_ratio,
         f"anova{N_SELECTED}": every_ratio[:, ranks(anova_f_values(split.train)) <= N_SELECTED],
         **{f"pca{count}": whitened[:, :count] for count in COMPONENT_COUNTS},
     }
-    areas = _held_out_areas(statements, [(split, features, PENALTY) for features in feature_sets.values()])
-    rows = [
-        (name, features.shape[1], split.n_train, split.n_test, auc)
-        for (name, features), auc in zip(feature_sets.items(), areas)
-    ]
+    areas = _held_out_areas(statements, [LinearTrial(split, PENALTY, mix) for mix in mixes.values()])
+    rows = [(name, mix.shape[1], split.n_train, split.n_test, auc) for (name, mix), auc in zip(mixes.items(), areas)]
     schema = "feature_set STRING, n_features INT, n_train BIGINT, n_test BIGINT, auc DOUBLE"
     return small_frame(statements.sparkSession, rows, schema)
 
 
-def _held_out_areas(
-    statements: DataFrame, trials: Sequence[tuple[YearSplit, np.ndarray, float]]
-) -> list[float | None]:
-    """Fit all trials in shared passes and measure each on its held-out year in one more.
-
-    A trial is a split, a matrix that maps the scaled ratios to the model's features, and a penalty.
-    """
-    regressions = {
-        index: Regression(split.scaling.means, split.scaling.factors[:, None] * features, penalty, split.other_years)
-        for index, (split, features, penalty) in enumerate(trials)
-        if split.is_measurable
-    }
-    if not regressions:
-        return [None] * len(trials)
-    solutions = fit_regressions(statements.withColumn("part", F.col("year_no")), list(regressions.values()))
-    scores_by_year: dict[int, list] = {}
-    for (index, regression), fitted in zip(regressions.items(), solutions):
-        split = trials[index][0]
-        score = LinearModel.from_fit(split.scaling, regression, fitted).log_odds()
-        scores_by_year.setdefault(split.year_no, []).append(F.struct(F.lit(index).alias("trial"), score.alias("score")))
-    own_scores = F.coalesce(
-        *(F.when(F.col("year_no") == year_no, F.array(*scores)) for year_no, scores in scores_by_year.items())
-    )
-    scores = materialize(statements.select("label", F.inline(own_scores)))
+def _held_out_areas(statements: DataFrame, trials: Sequence[LinearTrial]) -> list[float | None]:
+    """Each trial's exact ROC area on its held-out year; None if either side lacks a class."""
+    scores = materialize(held_out_scores(statements, "year_no", trials))
     areas = dict(evaluate_scores(scores, ["trial"]).select("trial", "auc").collect())
-    return [areas.get(index) for index in range(len(trials))]
+    return [areas[index] if trial.split.is_learnable else None for index, trial in enumerate(trials)]

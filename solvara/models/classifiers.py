@@ -1,20 +1,31 @@
 """The five Spark ML classifiers of the study, with the settings that are tried for each.
 
 They all read rows with a 0/1 ``label`` and an array ``features`` of ten principal components.
+
+Much of a grid is nested: a deep tree contains the shallow ones, a forest its smaller forests, and a long
+boosting run the short ones. Each classifier knows which of its trials one fit can serve, so that the 120
+trials of the full grids take 29 fits.
 """
 
 import itertools
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
 from pyspark.ml import Estimator, Model, classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solvara.functions.arrays import map_matrix
 from solvara.functions.draws import SEED
+from solvara.models.held_out import LinearTrial, PartSplit, held_out_scores
+from solvara.models.tree_nodes import read_nodes
 from solvara.operators.components import N_COMPONENTS
+from solvara.operators.layout import training_tasks
+from solvara.operators.moments import measure_parts
 
 type Setting = Mapping[str, float | int | str]
 
@@ -23,19 +34,12 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _TEN_FEATURES = {"ml_attr": {"num_attrs": N_COMPONENTS}}
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.select("*", array_to_vector("features").alias("vector", metadata=_TEN_FEATURES))
-
+@dataclass(frozen=True)
+class Trial:
+    """A setting that is to be measured on one fold after training on the others."""
 
-def _class_one(model: Model, rows: DataFrame, name: str) -> DataFrame:
-    """Add a classification model's probability of class 1 to rows that have a ``vector``."""
-    columns = {
-        model.featuresCol: "vector",
-        model.probabilityCol: name,
-        model.rawPredictionCol: "",
-        model.predictionCol: "",
-    }
-    return model.transform(rows, columns).withColumn(name, vector_to_array(F.col(name))[1])
+    setting: Setting
+    fold: int
 
 
 class Classifier(ABC):
@@ -45,6 +49,8 @@ class Classifier(ABC):
     model_type: ClassVar[type[Model]]
     default_grid: ClassVar[Mapping[str, Sequence]]
     metric: ClassVar[str] = "f1_weighted"
+    # The parameters whose largest value gives a model that contains those of the smaller values.
+    nested: ClassVar[Sequence[str]] = ()
 
     def __init__(self, **grid: Sequence) -> None:
         if unknown := grid.keys() - self.default_grid.keys():
@@ -60,26 +66,49 @@ class Classifier(ABC):
     def estimator(self, setting: Setting) -> Estimator:
         """The Spark ML estimator for one setting."""
 
+    def tasks(self, n_rows: int) -> int:
+        """Over how many tasks a training set of this size should be spread."""
+        return training_tasks(n_rows, N_COMPONENTS)
+
     def fit(self, rows: DataFrame, setting: Setting) -> Model:
         """Fit one setting."""
-        label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
+        label = F.expr("double(label)").alias("label", metadata=_TWO_CLASSES)
         return self.estimator(setting).setFeaturesCol("vector").fit(_with_vector(rows).select(label, "vector"))
 
     def score(self, model: Model, rows: DataFrame, name: str = "score") -> DataFrame:
         """The rows with the model's probability of bankruptcy as a further column."""
-        return _class_one(model, _with_vector(rows), name).drop("vector")
-
-    def covering_setting(self, setting: Setting) -> Setting:
+        columns = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
+        scored = model.transform(_with_vector(rows), columns).drop("vector")
+        return scored.withColumn(name, vector_to_array(F.col(name))[1])
+
+    def group_by_fit(self, trials: Sequence[Trial]) -> list[list[Trial]]:
+        """The trials in groups that one call of ``validation_scores`` serves."""
+        groups: dict[tuple[str, int], list[Trial]] = {}
+        for trial in trials:
+            groups.setdefault((describe(self._covering(trial.setting)), trial.fold), []).append(trial)
+        return list(groups.values())
+
+    def validation_scores(self, rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+        """The ``label`` and ``score`` of the rows in each trial's ``fold``, by the ``trial``'s index."""
+        fold, settings = trials[0].fold, [trial.setting for trial in trials]
+        model = self.fit(rows.where(f"fold != {fold}"), self._covering(settings[0]))
+        scored = self._score_settings(model, rows.where(f"fold = {fold}"), settings)
+        return scored.selectExpr("label", "posexplode_outer(scores) AS (trial, score)")
+
+    def _covering(self, setting: Setting) -> Setting:
         """The setting whose fitted model can also give the scores of this one."""
-        return setting
+        return {**setting, **{name: max(self.grid[name]) for name in self.nested}}
 
-    def score_settings(self, model: Model, rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
-        """``label`` and the array ``scores``, with one probability for each setting that the model covers."""
-        return self.score(model, rows).select("label", F.array_repeat("score", len(settings)).alias("scores"))
+    def _score_settings(self, model: Model, rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+        """The rows with an array ``scores``: one probability for each setting that the model covers."""
+        return self.score(model, rows).withColumn("scores", F.array_repeat("score", len(settings)))
 
 
 class LogisticRegression(Classifier):
-    """Logistic regression with an L2 ``penalty``."""
+    """Logistic regression with an L2 ``penalty`` on the weights of the standardised features.
+
+    The optimum is unique, so the search may find it for all penalties and folds in the same few passes.
+    """
 
     name = "logistic_regression"
     model_type = classification.LogisticRegressionModel
@@ -89,29 +118,36 @@ class LogisticRegression(Classifier):
     def estimator(self, setting: Setting) -> Estimator:
         return classification.LogisticRegression(maxIter=100, regParam=setting["penalty"])
 
+    def tasks(self, n_rows: int) -> int:
+        return _gradient_tasks(n_rows)
+
+    def group_by_fit(self, trials: Sequence[Trial]) -> list[list[Trial]]:
+        return [list(trials)] if trials else []
+
+    def validation_scores(self, rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+        rows = rows.withColumnRenamed("features", "ratios")
+        moments = measure_parts(rows, ["fold", "label"])
+        linear = [
+            LinearTrial(PartSplit.of(trial.fold, moments, N_COMPONENTS), trial.setting["penalty"]) for trial in trials
+        ]
+        return held_out_scores(rows, "fold", linear).withColumn("score", F.expr("1 / (1 + exp(-score))"))
+
 
 class RandomForest(Classifier):
-    """A random forest. Its trees are independent, so the first few of them form a smaller forest."""
+    """A random forest of ``trees`` trees with Gini splits."""
 
     name = "random_forest"
     model_type = classification.RandomForestClassificationModel
     default_grid = {"trees": (10, 20, 30), "depth": (5, 10, 15)}
+    nested = ("trees", "depth")
 
     def estimator(self, setting: Setting) -> Estimator:
         return classification.RandomForestClassifier(
             numTrees=setting["trees"], maxDepth=setting["depth"], cacheNodeIds=True, seed=SEED
         )
 
-    def covering_setting(self, setting: Setting) -> Setting:
-        return {**setting, "trees": max(self.grid["trees"])}
-
-    def score_settings(self, model: Model, rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
-        rows = _with_vector(rows).select("label", "vector")
-        for index, tree in enumerate(model.trees):
-            rows = _class_one(tree, rows, f"tree{index}")
-        sizes = [setting["trees"] for setting in settings]
-        means = [F.expr(" + ".join(f"tree{index}" for index in range(size))) / size for size in sizes]
-        return rows.select("label", F.array(*means).alias("scores"))
+    def _score_settings(self, model: Model, rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+        return _score_forests(model, rows, [(setting["trees"], setting["depth"]) for setting in settings])
 
 
 class Perceptron(Classifier):
@@ -131,13 +167,17 @@ class Perceptron(Classifier):
             seed=SEED,
         )
 
+    def tasks(self, n_rows: int) -> int:
+        return _gradient_tasks(n_rows)
+
     def fit(self, rows: DataFrame, setting: Setting) -> Model:
         # Training magnifies differences in the last bit of its input, such as another order of summing
         # leaves in the components, into different networks. Four decimals of a deviation are plenty.
-        return super().fit(rows.withColumn("features", F.transform("features", lambda x: F.rint(x * 1e4) / 1e4)), setting)
+        rounded = F.expr("transform(features, value -> rint(value * 1e4) / 1e4)")
+        return super().fit(rows.withColumn("features", rounded), setting)
 
-    def covering_setting(self, setting: Setting) -> Setting:
-        """L-BFGS finds its own step sizes, so one fit serves them all."""
+    def _covering(self, setting: Setting) -> Setting:
+        # L-BFGS finds its own step sizes, so one fit serves them all.
         return {**setting, "step_size": self.grid["step_size"][0]} if setting["solver"] == "l-bfgs" else setting
 
 
@@ -147,31 +187,35 @@ class DecisionTree(Classifier):
     name = "decision_tree"
     model_type = classification.DecisionTreeClassificationModel
     default_grid = {"depth": (5, 10, 15), "bins": (16, 32, 64)}
+    nested = ("depth",)
 
     def estimator(self, setting: Setting) -> Estimator:
         return classification.DecisionTreeClassifier(maxDepth=setting["depth"], maxBins=setting["bins"], seed=SEED)
 
+    def _score_settings(self, model: Model, rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+        return _score_forests(model, rows, [(1, setting["depth"]) for setting in settings])
+
 
 class BoostedTrees(Classifier):
-    """Gradient-boosted trees. Boosting only adds trees, so a longer run contains every shorter one."""
+    """Gradient-boosted trees with logistic loss, one more tree in each of the ``rounds``."""
 
     name = "boosted_trees"
     model_type = classification.GBTClassificationModel
     default_grid = {"depth": (4, 8, 10), "rounds": (2, 5, 10)}
+    nested = ("rounds",)
 
     def estimator(self, setting: Setting) -> Estimator:
         return classification.GBTClassifier(maxDepth=setting["depth"], maxIter=setting["rounds"], seed=SEED)
 
-    def covering_setting(self, setting: Setting) -> Setting:
-        return {**setting, "rounds": max(self.grid["rounds"])}
+    def _score_settings(self, model: Model, rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+        nodes, weights = read_nodes(rows.sparkSession, model), np.array(model.treeWeights)
+        last_trees = [setting["rounds"] - 1 for setting in settings]
+
+        def probabilities(features: np.ndarray) -> np.ndarray:
+            margins = np.cumsum(nodes.prediction[nodes.leaves(features)] * weights, axis=1)
+            return (1 + np.tanh(margins[:, last_trees])) / 2
 
-    def score_settings(self, model: Model, rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
-        rows = _with_vector(rows).select("label", "vector")
-        for index, tree in enumerate(model.trees):
-            rows = tree.transform(rows, {tree.featuresCol: "vector", tree.predictionCol: f"tree{index}"})
-        terms = [f"{weight}D * tree{index}" for index, weight in enumerate(model.treeWeights)]
-        margins = [F.expr(" + ".join(terms[: setting["rounds"]])) for setting in settings]
-        return rows.select("label", F.array(*(1 / (1 + F.exp(-2 * margin)) for margin in margins)).alias("scores"))
+        return rows.withColumn("scores", map_matrix("features", probabilities))
 
 
 def study_classifiers() -> list[Classifier]:
@@ -187,3 +231,25 @@ def classifier_named(name: str) -> Classifier:
 def describe(setting: Setting) -> str:
     """A setting as text, such as ``trees=10,depth=5``."""
     return ",".join(f"{name}={value}" for name, value in setting.items())
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.select("*", array_to_vector("features").alias("vector", metadata=_TEN_FEATURES))
+
+
+def _gradient_tasks(n_rows: int) -> int:
+    # Spark ML adds up gradients in the order in which they arrive. With two or eight tasks only two sums
+    # are left by then, whose order does not matter, so that a fit repeats exactly.
+    return 2 if n_rows <= 100_000 else max(8, training_tasks(n_rows, N_COMPONENTS))
+
+
+def _score_forests(model: Model, rows: DataFrame, sizes: Sequence[tuple[int, int]]) -> DataFrame:
+    """Add ``scores``: the mean vote of a model's first trees, for each given number of trees and depth."""
+    nodes = read_nodes(rows.sparkSession, model)
+    forests = {depth: nodes.pruned(depth) for depth in {depth for _, depth in sizes}}
+
+    def probabilities(features: np.ndarray) -> np.ndarray:
+        votes = {depth: np.cumsum(forest.votes(features), axis=1) for depth, forest in forests.items()}
+        return np.column_stack([votes[depth][:, trees - 1] / trees for trees, depth in sizes])
+
+    return rows.withColumn("scores", map_matrix("features", probabilities))

@@ -41,7 +41,7 @@ class History:
     @cached_property
     def moments(self) -> Moments:
         """The moments over both classes."""
-        return pool(self.classes, len(self.classes[0].means))
+        return pool(self.classes)
 
     @cached_property
     def scaling(self) -> Scaling:

@@ -1,5 +1,6 @@
 """Turning statements into what the classifiers read: fill, scale, balance, and reduce to ten components."""
 
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -55,18 +56,28 @@ class Preparation:
         return cls(scaling, np.array(document["axes"]).T)
 
 
-@dataclass(frozen=True)
 class TrainingSet:
     """Rows to learn from (key, ``copy_no``, ``label``, ``fold``, ``features``) and how they were made."""
 
-    rows: DataFrame
-    class_sizes: Mapping[int, int]
-    preparation: Preparation
+    def __init__(self, rows: DataFrame, class_sizes: Mapping[int, int], preparation: Preparation) -> None:
+        self.rows = rows
+        self.class_sizes = class_sizes
+        self.preparation = preparation
+        self._layouts: dict[int, DataFrame] = {}
+        self._lock = threading.Lock()
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows, synthetic ones included."""
+        return sum(self.class_sizes.values())
 
-    def for_fitting(self) -> DataFrame:
-        """``label``, ``fold`` and ``features``, materialized in the layout that makes seeded fits repeat."""
-        rows = self.rows.select(*_ROW_KEY, "label", "fold", "features")
-        return fixed_layout(rows, _ROW_KEY, sum(self.class_sizes.values())).drop(*_ROW_KEY)
+    def for_fitting(self, tasks: int) -> DataFrame:
+        """``label``, ``fold`` and ``features``, materialized once in a layout that makes seeded fits repeat."""
+        with self._lock:
+            if tasks not in self._layouts:
+                rows = self.rows.select(*_ROW_KEY, "label", "fold", "features")
+                self._layouts[tasks] = fixed_layout(rows, _ROW_KEY, tasks).drop(*_ROW_KEY)
+            return self._layouts[tasks]
 
 
 def build_training_set(
@@ -92,7 +103,7 @@ def build_training_set(
     else:
         rows = rows.withColumn("copy_no", F.lit(None).cast("bigint"))
     axes = principal_axes(rows, scaling.scaled_means).axes[:, :N_COMPONENTS]
-    reduced = rows.withColumns({"features": project(F.col("features"), axes), "fold": fold_of(_ROW_KEY)})
+    reduced = rows.withColumns({"features": project("features", axes), "fold": fold_of(_ROW_KEY)})
     return TrainingSet(reduced, class_sizes, Preparation(scaling, axes))
 
 

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 
 from solvara.functions.draws import SEED
 from solvara.models.history import History
-from solvara.operators.layout import fixed_layout
+from solvara.models.tree_nodes import read_nodes
+from solvara.operators.layout import fixed_layout, training_tasks
 from solvara.operators.selection import ranks
 from solvara.schema import N_RATIOS, RATIOS, STATEMENT_KEY
 from solvara.session import concurrently
-from solvara.sources.scratch import run_folder
 from solvara.sources.tables import small_frame
 
 DEPTH = 5
@@ -26,7 +26,8 @@ DEPTH = 5
 
 def _filled_vectors(history: History) -> DataFrame:
     vectors = array_to_vector(history.scaling.filled()).alias("features")
-    return fixed_layout(history.statements.select(*STATEMENT_KEY, "label", vectors), STATEMENT_KEY, history.moments.n_rows)
+    rows = history.statements.select(*STATEMENT_KEY, "label", vectors)
+    return fixed_layout(rows, STATEMENT_KEY, training_tasks(history.moments.n_rows, N_RATIOS))
 
 
 def ratio_importances(history: History) -> DataFrame:
@@ -63,16 +64,14 @@ def tree_rules(history: History, depth: int = DEPTH, bins: int = 32) -> DataFram
     if history.moments.n_rows == 0:
         return small_frame(spark, [], schema)
     model = DecisionTreeRegressor(maxDepth=depth, maxBins=bins, seed=SEED).fit(_filled_vectors(history))
-    # The Python model does not show its nodes, but the saved model is a table of them.
-    folder = run_folder(spark, "tree")
-    model.write().session(spark).save(folder)
-    nodes = {node.id: node for node in spark.read.parquet(f"{folder}/data").collect()}
-    rules, waiting = [], [(1, nodes[0])]
-    for number, node in waiting:
-        n_statements, n_bankrupt = (int(total) for total in node.impurityStats[:2])
+    nodes = read_nodes(spark, model)
+    rules, waiting = [], [(1, nodes.roots[0])]
+    while waiting:
+        number, node = waiting.pop()
+        n_statements, n_bankrupt = nodes.totals[node, :2].astype(int)
         attr = threshold = None
-        if node.leftChild >= 0:
-            attr, threshold = RATIOS[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
-            waiting += [(2 * number, nodes[node.leftChild]), (2 * number + 1, nodes[node.rightChild])]
+        if not nodes.is_leaf[node]:
+            attr, threshold = RATIOS[nodes.feature[node]], nodes.threshold[node]
+            waiting += zip((2 * number, 2 * number + 1), nodes.children[node])
         rules.append((number, attr, threshold, n_statements, n_bankrupt))
-    return small_frame(spark, rules, schema)
+    return small_frame(spark, sorted(rules), schema)

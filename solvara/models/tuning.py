@@ -5,22 +5,24 @@ results in memory and approximates the ROC area. Here a fit serves all the setti
 folds run side by side, each result can be stored as it finishes, and the area is exact.
 """
 
+import math
 import statistics
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from solvara.functions.metrics import confusion_counts, rates
-from solvara.models.classifiers import Classifier, Setting, describe
+from solvara.models.classifiers import Classifier, Setting, Trial, describe
+from solvara.models.preparation import TrainingSet
 from solvara.operators.roc import evaluate_scores
 from solvara.operators.statements import N_FOLDS
 from solvara.session import concurrently
 from solvara.sources.files import list_names, read_json, write_json
 
-FITS_AT_ONCE = 8
+FITS_AT_ONCE = 12
+_TASKS_PER_CORE = 3
 
 
 @dataclass(frozen=True)
@@ -47,33 +49,36 @@ class TunedModel:
 
 
 class GridSearch:
-    """The search over one classifier's settings on materialized rows with a ``fold`` column.
+    """The search over one classifier's settings on the folds of a training set.
 
-    With a ``journal`` folder, every result is stored there as soon as it exists, and a later search on
-    the same rows and folder fits only what is missing.
+    With a ``journal`` folder, the results of every fit are stored there as soon as they exist, and a later
+    search on the same set and folder fits only what is missing.
     """
 
-    def __init__(self, classifier: Classifier, rows: DataFrame, journal: str | None = None) -> None:
+    def __init__(self, classifier: Classifier, training: TrainingSet, journal: str | None = None) -> None:
         self.classifier = classifier
-        self._rows = rows
-        self._spark = rows.sparkSession
+        self._training = training
+        self._tasks = classifier.tasks(training.n_rows)
+        self._spark = training.rows.sparkSession
         self._journal = journal
         self._results: dict[tuple[str, int], FoldResult] = {}
         for name in list_names(self._spark, journal) if journal else []:
-            result = FoldResult(**read_json(self._spark, f"{journal}/{name}"))
-            self._results[result.setting, result.fold] = result
+            self._remember([FoldResult(**entry) for entry in read_json(self._spark, f"{journal}/{name}")])
 
     def run(self, max_fits: int | None = None) -> int:
         """Do the missing fits, or only the first ``max_fits`` of them. Returns how many were done."""
-        fits: dict[tuple[str, int], list[Setting]] = {}
         # Later settings are the larger models. Starting with them leaves no long fit to run alone at the end.
-        for setting in reversed(self.classifier.settings):
-            for fold in range(N_FOLDS):
-                if (describe(setting), fold) not in self._results:
-                    fits.setdefault((describe(self.classifier.covering_setting(setting)), fold), []).append(setting)
-        chosen = list(fits)[:max_fits]
-        concurrently(self._spark, lambda fit: self._validate(fits[fit], fold=fit[1]), chosen, FITS_AT_ONCE)
-        return len(chosen)
+        missing = [
+            Trial(setting, fold)
+            for setting in reversed(self.classifier.settings)
+            for fold in range(N_FOLDS)
+            if (describe(setting), fold) not in self._results
+        ]
+        fits = self.classifier.group_by_fit(missing)[:max_fits]
+        # Every fit caches its own copy of the rows, so only as many overlap as it takes to fill the cluster.
+        tasks_wanted = _TASKS_PER_CORE * self._spark.sparkContext.defaultParallelism
+        concurrently(self._spark, self._validate, fits, min(FITS_AT_ONCE, math.ceil(tasks_wanted / self._tasks)))
+        return len(fits)
 
     def results(self, setting: Setting) -> list[FoldResult]:
         """A setting's result on each fold. The search must be complete."""
@@ -99,21 +104,26 @@ class GridSearch:
     def refit(self) -> TunedModel:
         """Complete the search and fit the best setting on all rows."""
         setting = self.best_setting()
-        return TunedModel(self.classifier, setting, self.classifier.fit(self._rows, setting))
-
-    def _validate(self, settings: Sequence[Setting], fold: int) -> None:
-        classifier, in_fold = self.classifier, F.col("fold") == fold
-        model = classifier.fit(self._rows.where(~in_fold), classifier.covering_setting(settings[0]))
-        scores = classifier.score_settings(model, self._rows.where(in_fold), settings).select(
-            "label", F.posexplode_outer("scores").alias("index", "score")
-        )
-        if classifier.metric == "auc":
-            measured = evaluate_scores(scores, ["index"])
+        return TunedModel(self.classifier, setting, self.classifier.fit(self._rows(), setting))
+
+    def _rows(self) -> DataFrame:
+        return self._training.for_fitting(self._tasks)
+
+    def _validate(self, trials: Sequence[Trial]) -> None:
+        metric, scores = self.classifier.metric, self.classifier.validation_scores(self._rows(), trials)
+        if metric == "auc":
+            measured = evaluate_scores(scores, ["trial"])
         else:
-            measured = scores.groupBy("index").agg(*confusion_counts()).select("*", *rates(classifier.metric))
-        found = {row[0]: row[1:] for row in measured.selectExpr("index", "tp + fp + fn + tn", classifier.metric).collect()}
-        for index, setting in enumerate(settings):
-            result = FoldResult(describe(setting), fold, *found.get(index, (0, None)))
-            if self._journal:
-                write_json(self._spark, f"{self._journal}/{result.setting},fold={fold}.json", asdict(result))
-            self._results[result.setting, fold] = result
+            measured = scores.groupBy("trial").agg(*confusion_counts()).withColumn(metric, *rates(metric))
+        found = {row[0]: row[1:] for row in measured.selectExpr("trial", "tp + fp + fn + tn", metric).collect()}
+        results = [
+            FoldResult(describe(trial.setting), trial.fold, *found.get(index, (0, None)))
+            for index, trial in enumerate(trials)
+        ]
+        if self._journal:
+            path = f"{self._journal}/{results[0].setting},fold={results[0].fold}.json"
+            write_json(self._spark, path, [asdict(result) for result in results])
+        self._remember(results)
+
+    def _remember(self, results: Sequence[FoldResult]) -> None:
+        self._results.update({(result.setting, result.fold): result for result in results})

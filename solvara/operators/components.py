@@ -5,9 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from solvara.functions.arrays import to_lists, to_matrix
+from solvara.functions.arrays import map_matrix, to_matrix
 from solvara.operators.sums import sum_over_batches
 
 N_COMPONENTS = 10
@@ -50,15 +49,15 @@ def principal_axes(rows: DataFrame, centre: np.ndarray) -> PrincipalAxes:
     return PrincipalAxes(np.where(variances < NEGLIGIBLE, 0.0, variances), axes * np.sign(largest))
 
 
-def project(features: Column, axes: np.ndarray) -> Column:
+def project(features: Column | str, axes: np.ndarray) -> Column:
     """The dot products of an array with each column of ``axes``, without centring."""
 
-    def dot_products(lists: pa.Array) -> pa.Array:
+    def dot_products(rows: np.ndarray) -> np.ndarray:
         # A matrix product may round a row differently depending on its place in the batch. Adding one
         # feature at a time gives equal rows equal results to the last bit.
-        result = np.zeros((axes.shape[1], len(lists)))
-        for weights, values in zip(axes, np.ascontiguousarray(to_matrix(lists).T)):
+        result = np.zeros((axes.shape[1], len(rows)))
+        for weights, values in zip(axes, np.ascontiguousarray(rows.T)):
             result += np.outer(weights, values)
-        return to_lists(result.T)
+        return result.T
 
-    return F.arrow_udf(dot_products, "ARRAY<DOUBLE>")(features)
+    return map_matrix(features, dot_products)

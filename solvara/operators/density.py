@@ -1,14 +1,12 @@
 """Gaussian kernel density curves."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solvara.operators.layout import join_lookup
+from solvara.operators.layout import Lookup
 from solvara.operators.moments import value_summary
-from solvara.sources.scratch import materialize
 
 N_POINTS = 200
 MARGIN = 3
@@ -31,53 +29,45 @@ def density_curves(values: DataFrame, groups: Sequence[str], binned: bool = Fals
     The kernel then runs once per bin instead of once per value, within 1% of the curve's peak. ``values``
     is read twice.
     """
-    bandwidth = F.col("deviation") * F.pow("n_values", -0.2)
-    start, end = F.col("lowest") - MARGIN * bandwidth, F.col("highest") + MARGIN * bandwidth
-    grids = materialize(
-        values.groupBy(*groups)
-        .agg(*value_summary())
-        .where(F.col("deviation") > 0)
-        .select(
-            *groups,
-            "n_values",
-            bandwidth.alias("bandwidth"),
-            start.alias("start"),
-            ((end - start) / (N_POINTS - 1)).alias("step"),
-        )
-    )
+    grids = Lookup(_grids(values, groups), groups)
     if binned:
-        sums = _kernel_sums(_merge_close_values(values, grids, groups), grids, groups, _BINNED_REACH)
+        sums = _kernel_sums(grids.join(_merge_close_values(grids.join(values), groups)), groups, _BINNED_REACH)
     else:
-        sums = _kernel_sums(values.withColumn("weight", F.lit(1)), grids, groups, _EXACT_REACH)
-    points = grids.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(N_POINTS - 1))))
-    area = F.col("n_values") * F.col("bandwidth") * math.sqrt(2 * math.pi)
-    return points.join(sums, [*groups, "point"], "left").select(
+        sums = _kernel_sums(grids.join(values.withColumn("weight", F.lit(1))), groups, _EXACT_REACH)
+    points = grids.table.selectExpr("*", f"explode(sequence(0, {N_POINTS - 1})) AS point")
+    return points.join(sums, [*groups, "point"], "left").selectExpr(
         *groups,
         "point",
         "n_values",
         "bandwidth",
-        (F.col("start") + F.col("point") * F.col("step")).alias("x"),
-        (F.coalesce("kernel_sum", F.lit(0.0)) / area).alias("density"),
+        "start + point * step AS x",
+        "coalesce(kernel_sum, 0) / (n_values * bandwidth * sqrt(2 * pi())) AS density",
     )
 
 
-def _merge_close_values(values: DataFrame, grids: DataFrame, groups: Sequence[str]) -> DataFrame:
-    fine_bin = F.floor((F.col("value") - F.col("start")) / F.col("bandwidth") * _BINS_PER_BANDWIDTH)
-    return (
-        join_lookup(values, grids, groups)
-        .groupBy(*groups, fine_bin.alias("fine_bin"))
-        .agg(F.avg("value").alias("value"), F.count("*").alias("weight"))
+def _grids(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group that has a curve: ``n_values``, the ``bandwidth``, and its points' ``start`` and ``step``."""
+    summaries = values.groupBy(*groups).agg(*value_summary()).where("deviation > 0")
+    return summaries.selectExpr(
+        *groups,
+        "n_values",
+        "deviation * pow(n_values, -0.2) AS bandwidth",
+        f"lowest - {MARGIN} * bandwidth AS start",
+        f"(highest + {MARGIN} * bandwidth - start) / {N_POINTS - 1} AS step",
     )
 
 
-def _kernel_sums(weighted: DataFrame, grids: DataFrame, groups: Sequence[str], reach: int) -> DataFrame:
-    offset, radius = F.col("value") - F.col("start"), reach * F.col("bandwidth")
-    first = F.greatest(F.floor((offset - radius) / F.col("step")), F.lit(0))
-    last = F.least(F.ceil((offset + radius) / F.col("step")), F.lit(N_POINTS - 1))
-    distance = (F.col("start") + F.col("point") * F.col("step") - F.col("value")) / F.col("bandwidth")
+def _merge_close_values(gridded: DataFrame, groups: Sequence[str]) -> DataFrame:
+    fine_bin = F.expr(f"floor((value - start) / bandwidth * {_BINS_PER_BANDWIDTH}) AS fine_bin")
+    return gridded.groupBy(*groups, fine_bin).agg(F.avg("value").alias("value"), F.count("*").alias("weight"))
+
+
+def _kernel_sums(gridded: DataFrame, groups: Sequence[str], reach: int) -> DataFrame:
+    first = f"greatest(floor((value - start - {reach} * bandwidth) / step), 0)"
+    last = f"least(ceil((value - start + {reach} * bandwidth) / step), {N_POINTS - 1})"
     return (
-        join_lookup(weighted, grids, groups)
-        .withColumn("point", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+        gridded.withColumn("point", F.expr(f"explode(sequence(int({first}), int({last})))"))
+        .withColumn("distance", F.expr("(start + point * step - value) / bandwidth"))
         .groupBy(*groups, "point")
-        .agg(F.sum(F.col("weight") * F.exp(-0.5 * distance * distance)).alias("kernel_sum"))
+        .agg(F.expr("sum(weight * exp(-0.5 * distance * distance)) AS kernel_sum"))
     )

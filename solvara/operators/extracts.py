@@ -18,13 +18,13 @@ from solvara.functions.cells import (
     parse_ratios,
     trimmed,
 )
-from solvara.operators.layout import join_lookup
+from solvara.operators.layout import Lookup
 from solvara.schema import EXTRACT_COLUMNS, N_RATIOS
 from solvara.sources.scratch import materialize
 
 _ID = r"\A[0-9]{1,18}\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
-_YEAR_IN_NAME = r"([0-9])year\.csv\z"
+_YEAR_IN_NAME = r"[0-9](?=year\.csv\z)"
 
 
 def _fields(line: str = "line_text") -> Column:
@@ -40,7 +40,10 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
     ``places`` holds the first position (from 1) of each of the 66 expected columns, 0 if it is absent.
     """
-    headers = lines.groupBy("file_name").agg(
+    # Picking a text per group sorts its input, so a filter that reaches the scan narrows that down first.
+    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    openings = lines.where(F.col("line_no") <= first_lines.agg(F.max("line_no")).first()[0])
+    headers = openings.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
     )
     names = F.transform(_fields("header"), lambda name: ascii_lower(trimmed(name)))
@@ -54,7 +57,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file, how its header departs from the standard layout and how many lines do not fit it."""
-    width = F.when(~is_blank(F.col("line_text")), F.size(_fields()))
+    n_commas = F.expr("octet_length(line_text) - octet_length(replace(line_text, ','))")
+    width = F.when(~is_blank(F.col("line_text")), n_commas + 1)
     widths = lines.groupBy("file_name", width.alias("width")).agg(F.count(width).alias("n"))
     misplaced = F.filter("places", lambda place, index: (place > 0) & (place != index + 1))
     layouts = file_headers(lines).select(
@@ -82,7 +86,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     All lines as wide as the header count. ``conflict`` marks names whose type differs elsewhere.
     """
     fitting = (
-        join_lookup(lines, file_headers(lines).drop("places"), ["file_name"])
+        Lookup(file_headers(lines).drop("places"), ["file_name"])
+        .join(lines)
         .withColumn("fields", _fields())
         .where(F.size("fields") == F.col("n_columns"))
     )
@@ -107,7 +112,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         )
     )
     conflicts = columns.groupBy("column_name").agg((F.count_distinct("inferred_type") > 1).alias("conflict"))
-    return join_lookup(columns, conflicts, ["column_name"]).select(*columns.columns, "conflict")
+    return Lookup(conflicts, ["column_name"]).join(columns).select(*columns.columns, "conflict")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -129,7 +134,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(~class_text.isin("0", "1"), "class")
     )
     return (
-        join_lookup(lines, file_headers(lines).drop("names"), ["file_name"])
+        Lookup(file_headers(lines).drop("names"), ["file_name"])
+        .join(lines)
         .where((F.col("line_no") > F.col("header_line_no")) & ~is_blank(F.col("line_text")))
         # Generated rather than projected, so that filters on the reason do not split the line again.
         .withColumn("fields", F.explode(F.array(_fields())))
@@ -138,7 +144,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
             "line_no",
             "line_text",
             reason.alias("reason"),
-            F.regexp_extract("file_name", _YEAR_IN_NAME, 1).try_cast("int").alias("year_no"),
+            F.regexp_substr("file_name", F.lit(_YEAR_IN_NAME)).cast("int").alias("year_no"),
             id_text.try_cast("bigint").alias("id"),
             class_text.try_cast("int").alias("label"),
             parse_ratios(F.transform(F.slice("places", 2, N_RATIOS), field_at)).alias("ratios"),

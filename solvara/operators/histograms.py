@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvara.functions.arrays import constant_array
-from solvara.operators.layout import join_lookup
+from solvara.operators.layout import Lookup, for_sketching
 from solvara.operators.ordered import exact_quantiles
-from solvara.sources.scratch import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 QUANTILE_ACCURACY = 5_000
@@ -54,7 +53,8 @@ def adaptive_histograms(values: DataFrame) -> DataFrame:
         F.col("n_values").alias("total"),
     )
     return (
-        join_lookup(values, bins, ["position"])
+        Lookup(bins, ["position"])
+        .join(values)
         .groupBy(*bins.columns, _bin())
         .agg(F.count("*").alias("n_values"))
         .select("position", "bin", "n_bins", *_bar(F.col("total")))
@@ -63,19 +63,15 @@ def adaptive_histograms(values: DataFrame) -> DataFrame:
 
 def histograms_by_class(values: DataFrame) -> DataFrame:
     """Per ratio, a histogram for ``label`` 0 and one for 1 on the same bins, empty bins included."""
-    bins = materialize(
-        values.groupBy("position")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.min("value").alias("lowest"),
-            (F.max("value") - F.min("value")).alias("span"),
-        )
-        .where(F.col("span") > 0)
-        .select("position", "lowest", "span", _sturges_bins().alias("n_bins"))
+    spread = values.groupBy("position").agg(
+        F.count("*").alias("n_values"),
+        F.min("value").alias("lowest"),
+        (F.max("value") - F.min("value")).alias("span"),
     )
-    counts = join_lookup(values, bins, ["position"]).groupBy("position", "label", _bin()).count()
+    bins = Lookup(spread.where("span > 0").withColumn("n_bins", _sturges_bins()).drop("n_values"), ["position"])
+    counts = bins.join(values).groupBy("position", "label", _bin()).count()
     bars = (
-        bins.withColumn("label", F.explode(constant_array((0, 1), "int")))
+        bins.table.withColumn("label", F.explode(constant_array((0, 1), "int")))
         .withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1)))
         .join(counts, ["position", "label", "bin"], "left")
         .withColumn("n_values", F.coalesce("count", F.lit(0)))
@@ -86,9 +82,32 @@ def histograms_by_class(values: DataFrame) -> DataFrame:
 
 def approximate_quantiles(values: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Per ratio and ``percent``, a value whose rank is off by about one in ``QUANTILE_ACCURACY`` at most."""
-    shares = constant_array(percent / 100 for percent in percents)
-    sketches = values.groupBy("position").agg(
-        F.count("*").alias("n_values"), F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("found")
+    pairs = F.inline(F.arrays_zip(constant_array(percents, "int"), "quantiles")).alias("percent", "value")
+    return _sketch(values, percents).select("*", pairs).select("position", "percent", "n_values", "value")
+
+
+def population_stability(values: DataFrame, group: str) -> DataFrame:
+    """Per ratio and value of ``group``: ``n_values``, and how far their distribution lies from everyone's.
+
+    The measure, ``psi``, is the population stability index over the ratio's approximate overall deciles.
+    A group that has no value in a decile counts as having half a value there, which keeps it finite.
+    """
+    deciles = Lookup(_sketch(values, range(10, 100, 10)).drop("n_values"), ["position"])
+    decile = F.expr(" + ".join(f"int(value > quantiles[{index}])" for index in range(9))).alias("decile")
+    counts = deciles.join(values).groupBy("position", group, decile).agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("position", group).agg(F.sum("n").alias("n_values"))
+    overall_share = F.expr("sum(n) / sum(sum(n)) OVER (PARTITION BY position)")
+    usual = counts.groupBy("position", "decile").agg(overall_share.alias("usual"))
+    return (
+        sizes.join(usual, "position")
+        .join(counts, ["position", group, "decile"], "left")
+        .withColumn("share", F.expr("coalesce(n, 0.5D) / n_values"))
+        .groupBy(group, "position", "n_values")
+        .agg(F.expr("sum((share - usual) * ln(share / usual)) AS psi"))
     )
-    pairs = F.inline(F.arrays_zip(constant_array(percents, "int"), "found")).alias("percent", "value")
-    return sketches.select("position", "n_values", pairs).select("position", "percent", "n_values", "value")
+
+
+def _sketch(values: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Per ratio, its exact ``n_values`` and the array of its approximate ``quantiles``."""
+    quantiles = F.percentile_approx("value", constant_array(percent / 100 for percent in percents), QUANTILE_ACCURACY)
+    return for_sketching(values).groupBy("position").agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))

@@ -11,8 +11,9 @@ from solvara.sources.scratch import materialize
 BROADCAST_BYTES = 32 * 2**20
 LOOKUP_REPLICAS = 128
 COPIES_PER_RUN = 10_000
-ROWS_PER_TASK = 250_000
-MAX_TRAINING_TASKS = 16_384
+VALUES_PER_TASK = 1_500_000
+MAX_TRAINING_TASKS = 65_536
+MAX_SKETCHING_TASKS = 4_096
 
 
 def use_all_cores(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,40 +24,44 @@ def use_all_cores(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scan.repartition(cores, *keys)
 
 
-def tasks_for(n_rows: int) -> int:
-    """How many tasks share ``n_rows`` rows in iterative work, where each task is launched many times."""
-    if n_rows <= 100_000:
-        return 2
-    return min(max(8, math.ceil(n_rows / ROWS_PER_TASK)), MAX_TRAINING_TASKS)
+def training_tasks(n_rows: int, width: int) -> int:
+    """How many tasks share rows of ``width`` numbers in iterative work, where each is launched many times."""
+    return min(max(2, math.ceil(n_rows * width / VALUES_PER_TASK)), MAX_TRAINING_TASKS)
 
 
-def fixed_layout(frame: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+def fixed_layout(frame: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """Materialize rows in partitions and an order that depend on their unique keys alone.
 
     Spark ML seeds its sampling per partition, so a seeded fit repeats only on an identical layout.
     """
-    return materialize(frame.repartition(tasks_for(n_rows), *keys).sortWithinPartitions(*keys))
+    return materialize(frame.repartition(tasks, *keys).sortWithinPartitions(*keys))
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """Join many rows to a table with one row per key, even if one key holds most of the rows.
+class Lookup:
+    """A table with one row per key, which can be joined to many rows even if one key holds most of them.
 
-    The lookup is computed and measured first. If it is small it is broadcast. Otherwise it is
-    replicated, and each input partition joins one replica, which splits a hot key over many tasks.
+    The table is computed and measured once. If it is small it is broadcast. Otherwise it is replicated,
+    and each input partition joins one replica, which splits a hot key over many tasks.
     """
-    lookup = materialize(lookup)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(lookup.columns)
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    replicas = lookup.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_REPLICAS - 1))))
-    salted = rows.withColumn("replica", F.spark_partition_id() % LOOKUP_REPLICAS)
-    return salted.join(replicas.hint("merge"), [*keys, "replica"], how).drop("replica")
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> None:
+        self.table = materialize(table)
+        self._keys = list(keys)
+        row_bytes = f"octet_length(string(struct(*))) + {8 * len(table.columns)}"
+        self._is_small = (self.table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= broadcast_bytes
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table, with the table's other columns."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self._keys)
+        replicas = self.table.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_REPLICAS - 1))))
+        salted = rows.withColumn("replica", F.spark_partition_id() % LOOKUP_REPLICAS)
+        return salted.join(replicas.hint("merge"), [*self._keys, "replica"]).drop("replica")
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in a bounded number of tasks, since all tasks' sketches of a group are merged in one place."""
+    return rows.coalesce(MAX_SKETCHING_TASKS)
 
 
 def first_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], n: int) -> DataFrame:

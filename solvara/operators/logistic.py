@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvara.functions.arrays import to_matrix
-from solvara.operators.layout import join_lookup
+from solvara.operators.layout import Lookup
 from solvara.operators.sums import sum_over_batches
 from solvara.sources.scratch import materialize
 from solvara.sources.tables import small_frame
@@ -90,7 +90,7 @@ def fit_per_part(rows: DataFrame, regression: Regression, one_task_rows: int = O
         return pa.table({"part": part["part"][:1], "weights": weights})
 
     is_small = F.col("n_rows") <= one_task_rows
-    small = join_lookup(rows, sizes.where(is_small).select("part"), ["part"])
+    small = Lookup(sizes.where(is_small).select("part"), ["part"]).join(rows)
     fitted = [small.groupBy("part").applyInArrow(fit_in_task, schema)]
     large = sizes.where(~is_small).select("part").coalesce(1)
     for wave in itertools.batched((row.part for row in large.toLocalIterator()), MODELS_PER_PASS):

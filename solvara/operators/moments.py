@@ -20,14 +20,13 @@ def value_summary() -> list[Column]:
     If all values are equal, the mean is exactly that value and the sample deviation exactly 0, so that
     rounding noise is never mistaken for variation and scaled up.
     """
-    lowest, highest = F.min("value"), F.max("value")
-    deviation = F.when(lowest < highest, F.stddev_samp("value")).when(F.count("value") > 1, 0.0)
+    varies = "min(value) < max(value)"
     return [
-        F.count("value").alias("n_values"),
-        F.when(lowest < highest, F.avg("value")).otherwise(lowest).alias("mean"),
-        deviation.alias("deviation"),
-        lowest.alias("lowest"),
-        highest.alias("highest"),
+        F.expr("count(value) AS n_values"),
+        F.expr(f"if({varies}, avg(value), min(value)) AS mean"),
+        F.expr(f"CASE WHEN {varies} THEN stddev_samp(value) WHEN count(value) > 1 THEN 0 END AS deviation"),
+        F.expr("min(value) AS lowest"),
+        F.expr("max(value) AS highest"),
     ]
 
 
@@ -113,8 +112,12 @@ class Moments:
 
 
 def pool(parts: Iterable[Moments], width: int = N_RATIOS) -> Moments:
-    """The moments of several disjoint sets of rows together (Chan, Golub and LeVeque, 1979)."""
+    """The moments of several disjoint sets of rows together (Chan, Golub and LeVeque, 1979).
+
+    No sets at all give the moments of no rows of ``width`` ratios.
+    """
     parts = list(parts)
+    width = len(parts[0].means) if parts else width
     n_values = sum((part.n_values for part in parts), np.zeros(width, dtype=np.int64))
     lowest = np.min([np.full(width, np.inf), *(part.lowest for part in parts)], axis=0)
     highest = np.max([np.full(width, -np.inf), *(part.highest for part in parts)], axis=0)

@@ -24,7 +24,8 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 from solvara.functions import draws
 from solvara.functions.arrays import constant_array, to_matrix
 from solvara.functions.distances import cells_in_reach, closest, squared_distances
-from solvara.operators.layout import first_rows, fixed_layout
+from solvara.operators.layout import first_rows, fixed_layout, training_tasks
+from solvara.schema import N_RATIOS
 from solvara.sources.scratch import materialize
 
 N_NEIGHBOURS = 5
@@ -120,12 +121,17 @@ class _CellSearch:
         )
 
     def _fit_centres(self, candidates: DataFrame, n_candidates: int, n_cells: int) -> np.ndarray:
-        n_cells = max(n_cells, 2)
-        n_training = min(n_candidates, _TRAINING_ROWS_PER_CELL * n_cells)
-        training = candidates.where(draws.uniform("centres", *self._keys) < n_training / n_candidates)
-        vectors = fixed_layout(training, self._keys, n_training).select(array_to_vector("features").alias("features"))
+        n_wanted = min(n_candidates, _TRAINING_ROWS_PER_CELL * n_cells)
+        drawn = candidates.where(draws.uniform("centres", *self._keys) < n_wanted / n_candidates)
+        # Spark ML's k-means fails if two of the rows that it starts from are equal.
+        distinct = first_rows(drawn, ["features"], self._keys, 1)
+        training = fixed_layout(distinct, self._keys, training_tasks(n_wanted, N_RATIOS))
+        n_cells = min(n_cells, training.count())
+        if n_cells < 2:
+            return np.array([candidates.first().features])
         kmeans = KMeans(k=n_cells, initMode="random", maxIter=6, solver="block", seed=draws.SEED)
-        return np.unique(kmeans.fit(vectors).clusterCenters(), axis=0)
+        model = kmeans.fit(training.select(array_to_vector("features").alias("features")))
+        return np.unique(model.clusterCenters(), axis=0)
 
     def _home_cell(self) -> Column:
         centres = self._centres

@@ -1,38 +1,49 @@
 """Exact running totals and order statistics without sorting a whole group in one task.
 
-The values are cut into ranges at approximate quantiles. Totals run within each range in parallel, and
-only one subtotal per range is accumulated across ranges. The cut points balance the work; they have no
-influence on the result.
+The values are cut into ranges at points taken from a sample. Totals run within each range in parallel,
+and only one subtotal per range is accumulated across ranges. The cut points balance the work; they have
+no influence on the result.
 """
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvara.functions import draws
-from solvara.functions.arrays import constant_array, count_at_most
 from solvara.operators.layout import shuffle_tasks
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 16_384
+_SAMPLES_PER_RANGE = 16
 
 
 def _range_count(frame: DataFrame) -> int:
     return min(RANGES_PER_TASK * shuffle_tasks(frame), MAX_RANGES)
 
 
-def range_number(frame: DataFrame, value: Column) -> Column:
-    """An expression that never falls as ``value`` rises and cuts the frame into about equal parts.
+def tally_in_ranges(rows: DataFrame, groups: Sequence[str], value: str, *counts: Column) -> DataFrame:
+    """The aggregates ``counts`` per group and distinct ``value``, with a ``range_no`` that rises with it.
 
-    The ranges are shared by all groups of the frame, so no group has more than one range's share of
-    all rows in any of them. Equal values fall in one range: count them up before using it.
+    Each range holds about the same share of all distinct values. Since equal values are counted up first,
+    no group has more than that many rows in one range, however the values are distributed.
     """
-    n_ranges = _range_count(frame)
-    shares = constant_array(part / n_ranges for part in range(1, n_ranges))
-    value = value.cast("double")
-    cuts = frame.agg(F.percentile_approx(value, shares, 4 * n_ranges)).first()[0] or []
-    return count_at_most(constant_array(cuts), value, len(cuts))
+    ranges = Bucketizer(splits=_cut_points(rows, value), inputCol=value, outputCol="range_no")
+    tallies = ranges.transform(rows.groupBy(*groups, value).agg(*counts))
+    # Declared non-null, so that a join on it does not repeat the search in an inferred filter.
+    return tallies.withColumn("range_no", F.expr("coalesce(int(range_no), 0)"))
+
+
+def _cut_points(rows: DataFrame, value: str) -> list[float]:
+    """Even steps through a sample of the distinct values: from each hash bucket, the one that hashes lowest."""
+    n_buckets = _SAMPLES_PER_RANGE * _range_count(rows)
+    hashed = rows.selectExpr(f"double({value}) AS value", f"xxhash64({value}) AS hash")
+    sample = hashed.groupBy(F.expr(f"pmod(hash, {n_buckets})")).agg(F.expr("min_by(value, hash) AS value"))
+    values = sorted(row.value for row in sample.collect())
+    # Zero is always a cut, because there must be at least two ranges.
+    return np.unique([-np.inf, 0.0, *values[::_SAMPLES_PER_RANGE], np.inf]).tolist()
 
 
 def sum_before(amount: str, partition: Sequence[str], order: Sequence[str | Column]) -> Column:
@@ -80,17 +91,16 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], shares: Mapping[st
 
     A quantile lies at position ``share * (n - 1)`` of the sorted values, interpolated linearly.
     """
-    counts = values.groupBy(*groups, "value").agg(F.count("*").alias("n"))
-    counts = counts.withColumn("range_no", range_number(values, F.col("value")))
+    counts = tally_in_ranges(values, groups, "value", F.count("*").alias("n"))
     ranked = running_totals(counts, ["n"], groups, ["range_no"], ["value"])
 
-    def value_at(index: Column) -> Column:
-        return F.max(F.when((index - F.col("n_before")).between(0, F.col("n") - 1), F.col("value")))
+    def value_at(index: str) -> str:
+        return f"max(value) FILTER (WHERE {index} - n_before BETWEEN 0 AND n - 1)"
 
     def quantile(share: float) -> Column:
-        position = share * (F.col("n_total") - 1)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
+        position = f"({share}D * (n_total - 1))"
+        below, above = value_at(f"floor{position}"), value_at(f"ceil{position}")
+        return F.expr(f"{below} + ({above} - {below}) * max({position} - floor{position})")
 
     return ranked.groupBy(*groups).agg(
         F.sum("n").alias("n_values"), *(quantile(share).alias(name) for name, share in shares.items())

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvara.functions import draws
-from solvara.operators.layout import ROWS_PER_TASK, repeat_rows
+from solvara.operators.layout import repeat_rows
 from solvara.operators.neighbours import N_NEIGHBOURS, nearest_neighbours, neighbour_keys
 from solvara.operators.ordered import shuffled_positions
 from solvara.schema import STATEMENT_KEY
 from solvara.sources.scratch import materialize
 
 NEIGHBOUR_KEY = neighbour_keys(STATEMENT_KEY)
+ROWS_PER_TASK = 500_000
 
 
 def minority_class(class_sizes: Mapping[int, int]) -> int:

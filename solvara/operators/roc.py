@@ -12,19 +12,15 @@ from pyspark.sql import functions as F
 
 from solvara.functions.arrays import constant_array, count_at_most
 from solvara.functions.metrics import COUNTS, THRESHOLD, rates
-from solvara.operators.layout import join_lookup
-from solvara.operators.ordered import range_number, running_totals, sum_before
+from solvara.operators.layout import Lookup, for_sketching
+from solvara.operators.ordered import running_totals, sum_before, tally_in_ranges
 
 OUTLINE_STEPS = 500
+SKETCH_SIZE = 2_048
 
 
 def _class_counts() -> list[Column]:
-    return [F.count_if(F.col("label") == 1).alias("bankrupt"), F.count_if(F.col("label") == 0).alias("surviving")]
-
-
-def _wins(partition: Sequence[str], order: str, tie: float) -> Column:
-    """Pairs that a row's bankrupt cases win against the surviving cases of this and earlier rows."""
-    return F.col("bankrupt") * (sum_before("surviving", partition, [order]) + tie * F.col("surviving"))
+    return [F.expr("count_if(label = 1) AS bankrupt"), F.expr("count_if(label = 0) AS surviving")]
 
 
 def evaluate_scores(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -33,37 +29,32 @@ def evaluate_scores(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     ``auc`` is exactly the share of pairs of a bankrupt and a surviving row in which the bankrupt one
     scores higher, ties counting half; null if a class is absent. Null is a group like any other.
     """
-    tallies = (
-        scores.groupBy(*groups, "score")
-        .agg(*_class_counts())
-        .withColumn("range_no", range_number(scores, F.col("score")))
-    )
-    flagged = (F.col("score") > THRESHOLD).cast("int")
     ranges = (
-        tallies.withColumn("wins", _wins([*groups, "range_no"], "score", tie=0.5))
+        tally_in_ranges(scores, groups, "score", *_class_counts())
+        .withColumn("below", sum_before("surviving", [*groups, "range_no"], ["score"]))
         .groupBy(*groups, "range_no")
         .agg(
-            F.sum("bankrupt").alias("bankrupt"),
-            F.sum("surviving").alias("surviving"),
-            F.sum(flagged * F.col("bankrupt")).alias("tp"),
-            F.sum(flagged * F.col("surviving")).alias("fp"),
-            F.count("*").alias("n_scores"),
-            F.sum("wins").alias("wins_within"),
+            F.expr("sum(bankrupt) AS bankrupt"),
+            F.expr("sum(surviving) AS surviving"),
+            F.expr(f"sum(if(score > {THRESHOLD}, bankrupt, 0)) AS tp"),
+            F.expr(f"sum(if(score > {THRESHOLD}, surviving, 0)) AS fp"),
+            F.expr("count(*) AS n_scores"),
+            F.expr("sum(bankrupt * (below + surviving / 2)) AS wins_within"),
         )
     )
-    bankrupt, surviving = F.sum("bankrupt"), F.sum("surviving")
     return (
-        ranges.withColumn("wins", F.col("wins_within") + _wins(groups, "range_no", tie=0.0))
+        ranges.withColumn("below", sum_before("surviving", groups, ["range_no"]))
+        .withColumn("wins", F.expr("wins_within + double(bankrupt) * below"))
         .groupBy(*groups)
         .agg(
-            bankrupt.alias("n_bankrupt"),
-            surviving.alias("n_surviving"),
-            F.sum("n_scores").alias("n_scores"),
-            F.sum("tp").alias("tp"),
-            F.sum("fp").alias("fp"),
-            (bankrupt - F.sum("tp")).alias("fn"),
-            (surviving - F.sum("fp")).alias("tn"),
-            F.try_divide(F.sum("wins"), bankrupt.cast("double") * surviving).alias("auc"),
+            F.expr("sum(bankrupt) AS n_bankrupt"),
+            F.expr("sum(surviving) AS n_surviving"),
+            F.expr("sum(n_scores) AS n_scores"),
+            F.expr("sum(tp) AS tp"),
+            F.expr("sum(fp) AS fp"),
+            F.expr("sum(bankrupt - tp) AS fn"),
+            F.expr("sum(surviving - fp) AS tn"),
+            F.expr("try_divide(sum(wins), double(sum(bankrupt)) * sum(surviving)) AS auc"),
         )
     )
 
@@ -76,20 +67,47 @@ def overall_figures(scores: DataFrame) -> dict[str, int | float | None]:
 
 def counts_by_threshold(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and distinct score, the confusion counts if rows at or above that ``threshold`` are flagged."""
-    tallies = (
-        scores.groupBy(*groups, "score")
-        .agg(*_class_counts())
-        .withColumn("range_no", range_number(scores, -F.col("score")))
-    )
-    totals = running_totals(tallies, ["bankrupt", "surviving"], groups, ["range_no"], [F.desc("score")])
-    tp, fp = F.col("bankrupt_before") + F.col("bankrupt"), F.col("surviving_before") + F.col("surviving")
-    return totals.select(
+    return _placed_scores(scores, groups).selectExpr(
         *groups,
-        F.col("score").alias("threshold"),
-        tp.alias("tp"),
-        fp.alias("fp"),
-        (F.col("bankrupt_total") - tp).alias("fn"),
-        (F.col("surviving_total") - fp).alias("tn"),
+        "score AS threshold",
+        "bankrupt_total - bankrupt_before AS tp",
+        "surviving_total - surviving_before AS fp",
+        "bankrupt_before AS fn",
+        "surviving_before AS tn",
+    )
+
+
+def _placed_scores(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group and distinct score, each class's rows at that score, ``_before`` it, and in ``_total``."""
+    tallies = tally_in_ranges(scores, groups, "score", *_class_counts())
+    return running_totals(tallies, ["bankrupt", "surviving"], groups, ["range_no"], ["score"])
+
+
+def areas_with_errors(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group: the class counts, the exact ``auc`` and its ``standard_error`` (DeLong et al., 1988).
+
+    A row's *placement* is the share of the other class that scores below it, ties counting half. The area
+    is the mean placement of the bankrupt rows, and its variance follows from the spread of the placements
+    in both classes. The error is null unless each class has two rows.
+    """
+
+    def mean(label: str, expression: str) -> str:
+        return f"try_divide(sum({label} * {expression}), sum({label}))"
+
+    def variance_of_mean(label: str) -> str:
+        spread = f"{mean(label, f'pow({label}_placement, 2)')} - pow({mean(label, f'{label}_placement')}, 2)"
+        return f"try_divide(abs({spread}), sum({label}) - 1)"
+
+    placements = _placed_scores(scores, groups).selectExpr(
+        "*",
+        "try_divide(surviving_before + surviving / 2, surviving_total) AS bankrupt_placement",
+        "try_divide(bankrupt_before + bankrupt / 2, bankrupt_total) AS surviving_placement",
+    )
+    return placements.groupBy(*groups).agg(
+        F.expr("sum(bankrupt) AS n_bankrupt"),
+        F.expr("sum(surviving) AS n_surviving"),
+        F.expr(f"{mean('bankrupt', 'bankrupt_placement')} AS auc"),
+        F.expr(f"sqrt({variance_of_mean('bankrupt')} + {variance_of_mean('surviving')}) AS standard_error"),
     )
 
 
@@ -124,13 +142,14 @@ def outline_curves(scores: DataFrame, groups: Sequence[str], steps: int = OUTLIN
     """
     shares = constant_array(step / steps for step in range(1, steps))
     cuts = (
-        scores.where(F.col("label") == 1)
+        for_sketching(scores.where(F.col("label") == 1))
         .groupBy(*groups)
         .agg(F.array_distinct(F.percentile_approx("score", shares, 20 * steps)).alias("cuts"))
     )
     on_cut = F.get("cuts", F.col("passed") - 1).eqNullSafe(F.col("score"))
     segments = (
-        join_lookup(scores, cuts, groups)
+        Lookup(cuts, groups)
+        .join(scores)
         .withColumn("passed", count_at_most(F.col("cuts"), F.col("score"), steps))
         .groupBy(*groups, (on_cut.cast("int") - 2 * F.col("passed")).alias("segment"))
         .agg(*_class_counts())
@@ -155,3 +174,42 @@ def outline_curves(scores: DataFrame, groups: Sequence[str], steps: int = OUTLIN
         shares_of("fp", "n_surviving").alias("fpr"),
         shares_of("tp", "n_bankrupt").alias("tpr"),
     )
+
+
+def class_sketches(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group of a batch or a stream, each class's exact count and a sketch of its scores.
+
+    A sketch (KLL; Karnin, Lang and Liberty, FOCS 2016) holds about ``3 * SKETCH_SIZE`` numbers however many
+    it has seen. It works on ranks, so scores that crowd into a narrow band are told apart as well as any,
+    where fixed bins would lump them together.
+    """
+    return scores.groupBy(*groups).agg(
+        F.expr("count_if(label = 1) AS n_bankrupt"),
+        F.expr("count_if(label = 0) AS n_surviving"),
+        F.expr(f"kll_sketch_agg_double(if(label = 1, score, NULL), {SKETCH_SIZE}) AS bankrupt_sketch"),
+        F.expr(f"kll_sketch_agg_double(if(label = 0, score, NULL), {SKETCH_SIZE}) AS surviving_sketch"),
+    )
+
+
+def sketched_areas(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group of a batch or a stream, the exact class counts and an estimate of ``auc`` from one pass.
+
+    The estimate is the ROC area between evenly spaced quantiles of the two ``class_sketches``. Its error is
+    random, typically below 0.0003, whatever the scores and their order. Null if a class is absent.
+    """
+    shares = constant_array((step + 0.5) / SKETCH_SIZE for step in range(SKETCH_SIZE))
+    has_both = F.expr("n_bankrupt > 0 AND n_surviving > 0")
+    quantiles = {
+        label: F.when(has_both, F.kll_sketch_get_quantile_double(f"{label}_sketch", shares))
+        for label in ("bankrupt", "surviving")
+    }
+
+    def wins_and_ties(label: str, other: str) -> Column:
+        return F.aggregate(label, F.lit(0), lambda pairs, own: pairs + count_at_most(F.col(other), own, SKETCH_SIZE))
+
+    lead = wins_and_ties("bankrupt", "surviving") - wins_and_ties("surviving", "bankrupt")
+    return (
+        class_sketches(scores, groups)
+        .withColumns(quantiles)
+        .select(*groups, "n_bankrupt", "n_surviving", (0.5 + lead / (2 * SKETCH_SIZE**2)).alias("auc"))
+    )

@@ -10,6 +10,7 @@ from solvara.operators.layout import first_rows
 
 SWEEP_STEPS = 100
 WATCHLIST_LENGTH = 20
+CALIBRATION_BANDS = 10
 
 
 def valid_scores(log: DataFrame) -> DataFrame:
@@ -72,3 +73,17 @@ def riskiest_cases(scores: DataFrame, length: int = WATCHLIST_LENGTH) -> DataFra
     current = scores.groupBy("model_name", "case_id").agg(latest).select("model_name", "case_id", "latest.*")
     ranked = first_rows(current, ["model_name", "sector_id"], [F.desc("score"), "case_id"], length)
     return ranked.select("model_name", "sector_id", "rank", "case_id", "score")
+
+
+def calibration(scores: DataFrame, groups: Sequence[str], bands: int = CALIBRATION_BANDS) -> DataFrame:
+    """Per group and occupied ``band`` of scores: what was predicted, what happened, and the Brier score.
+
+    The bands are equally wide and numbered from 0. The last one includes a score of 1.
+    """
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int").alias("band")
+    return scores.groupBy(*groups, band).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("bankruptcy_rate"),
+        F.avg(F.pow(F.col("score") - F.col("label"), 2)).alias("brier"),
+    )

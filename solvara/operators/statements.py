@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from solvara.functions import draws
 from solvara.functions.cells import count_missing, parse_ratios, parse_ratios_literally, ratio_cells, ratio_name
-from solvara.operators.layout import repeat_rows, shuffle_tasks, use_all_cores
-from solvara.operators.ordered import range_number, running_totals
+from solvara.operators.layout import COPIES_PER_RUN, repeat_rows, shuffle_tasks, use_all_cores
+from solvara.operators.ordered import running_totals, shuffled_positions, tally_in_ranges
 from solvara.schema import RATIOS, STATEMENT_KEY
 
 TRAIN_SHARE = 0.75
@@ -86,6 +86,16 @@ def split_of(train_share: float = TRAIN_SHARE, seed: int = draws.SEED) -> Column
     return F.when(is_train, "train").otherwise("test").alias("split")
 
 
+def split_each_class(statements: DataFrame, train_share: float = TRAIN_SHARE, seed: int = draws.SEED) -> DataFrame:
+    """Add a ``split`` that gives training its share of every ``label`` to the nearest statement.
+
+    Statements are lined up by the draw that ``split_of`` uses, so the two differ in as few as possible.
+    """
+    placed = shuffled_positions(statements, STATEMENT_KEY, "split", ["label"], seed)
+    is_train = F.col("position") < F.round(F.col("group_size") * train_share)
+    return placed.select(*statements.columns, F.when(is_train, "train").otherwise("test").alias("split"))
+
+
 def fold_of(keys: Sequence[str] = STATEMENT_KEY, seed: int = draws.SEED) -> Column:
     """The cross-validation fold, drawn from the row's key independently of the split."""
     return draws.choice(N_FOLDS, "fold", *keys, seed=seed).alias("fold")
@@ -97,13 +107,13 @@ def number_rows(extracts: DataFrame) -> DataFrame:
     Indexes are worked out on the keys alone. The cells are shuffled once, with the copies of a
     statement collapsed, and the copies are restored afterwards.
     """
-    counts = extracts.groupBy(*STATEMENT_KEY).agg(F.count("*").alias("copies"))
-    counts = counts.withColumn("range_no", range_number(extracts, F.col("id")))
+    counts = tally_in_ranges(extracts, ["year_no"], "id", F.count("*").alias("copies"))
     indexes = running_totals(counts, ["copies"], [], ["year_no", "range_no"], ["id"])
     content = extracts.select(*STATEMENT_KEY, F.col("class").alias("label"), ratio_cells().alias("ratios"))
     indexed = content.dropDuplicates(list(STATEMENT_KEY)).join(indexes.hint("merge"), list(STATEMENT_KEY))
-    singles = indexed.where(F.col("copies") == 1).withColumn("copy_no", F.lit(0))
-    repeated = repeat_rows(indexed.where(F.col("copies") > 1), STATEMENT_KEY, "copies", shuffle_tasks(extracts))
-    return singles.unionByName(repeated).select(
+    is_flood = F.col("copies") > COPIES_PER_RUN
+    in_place = indexed.where(~is_flood).withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    spread_out = repeat_rows(indexed.where(is_flood), STATEMENT_KEY, "copies", shuffle_tasks(extracts))
+    return in_place.unionByName(spread_out).select(
         (F.col("copies_before") + F.col("copy_no")).alias("row_index"), *STATEMENT_KEY, "label", "ratios"
     )

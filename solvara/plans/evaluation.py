@@ -5,12 +5,22 @@ from pyspark.sql import functions as F
 
 from solvara.functions.metrics import COUNTS, confusion_counts, prediction, rates
 from solvara.operators.classes import with_sector_name
-from solvara.operators.roc import best_thresholds, evaluate_scores, full_curves, outline_curves
-from solvara.operators.score_log import compare_models, judged_scores, riskiest_cases, sweep_thresholds, valid_scores
+from solvara.operators.roc import areas_with_errors, best_thresholds, evaluate_scores, full_curves, outline_curves
+from solvara.operators.score_log import (
+    calibration,
+    compare_models,
+    judged_scores,
+    riskiest_cases,
+    sweep_thresholds,
+    valid_scores,
+)
 from solvara.sources.tables import read_table
 
 _MODEL = ["model_name"]
 
+# Standard errors on either side of a 95% confidence interval.
+_INTERVAL_ERRORS = 1.96
+
 
 def confusion_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each model's cases by true label and prediction."""
@@ -28,6 +38,21 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_scores(_scores(spark, data_dir), _MODEL).drop(*COUNTS)
 
 
+def roc_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each model's ROC area with a 95% confidence interval, to tell a real lead from a lucky one."""
+    margin = f"{_INTERVAL_ERRORS} * standard_error"
+    return areas_with_errors(_scores(spark, data_dir), _MODEL).selectExpr(
+        "*",
+        f"if(auc - {margin} < 0, 0, auc - {margin}) AS auc_low",
+        f"if(auc + {margin} > 1, 1, auc + {margin}) AS auc_high",
+    )
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each model's stated probabilities against what happened; balanced training overstates them."""
+    return calibration(_scores(spark, data_dir), _MODEL)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's full ROC and precision-recall curves, with one point per distinct score."""
     return full_curves(_scores(spark, data_dir), _MODEL)

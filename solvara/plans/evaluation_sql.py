@@ -48,6 +48,30 @@ SELECT model_name, count(*) FILTER (label = 1) AS n_bankrupt, count(*) FILTER (l
 FROM {with_midranks(SCORES, "model_name")} GROUP BY model_name
 """
 
+ROC_AREA_INTERVALS = f"""
+WITH overall AS (SELECT model_name, label, score, midrank AS overall_rank FROM {with_midranks(SCORES, "model_name")}),
+placed AS (
+    SELECT *, (overall_rank - midrank) / nullif(
+        count(*) OVER (PARTITION BY model_name) - count(*) OVER (PARTITION BY model_name, label), 0
+    ) AS placement
+    FROM {with_midranks("overall", "model_name, label")}
+)
+SELECT model_name, count(*) FILTER (label = 1) AS n_bankrupt, count(*) FILTER (label = 0) AS n_surviving,
+    avg(placement) FILTER (label = 1) AS auc,
+    sqrt(
+        var_samp(placement) FILTER (label = 1) / n_bankrupt + var_samp(placement) FILTER (label = 0) / n_surviving
+    ) AS standard_error,
+    if(standard_error IS NULL, NULL, greatest(auc - 1.96 * standard_error, 0)) AS auc_low,
+    if(standard_error IS NULL, NULL, least(auc + 1.96 * standard_error, 1)) AS auc_high
+FROM placed GROUP BY model_name
+"""
+
+CALIBRATION = f"""
+SELECT model_name, least(floor(score * 10), 9)::INT AS band, count(*) AS n_rows, avg(score) AS mean_score,
+    avg(label) AS bankruptcy_rate, avg(pow(score - label, 2)) AS brier
+FROM {SCORES} GROUP BY ALL
+"""
+
 ROC_CURVES = f"""
 SELECT model_name, threshold, tp, fp, tp / nullif(tp + fn, 0) AS tpr, fp / nullif(fp + tn, 0) AS fpr,
     tp / (tp + fp) AS precision

@@ -12,7 +12,7 @@ from solvara.operators.components import N_COMPONENTS, NEGLIGIBLE, covariance, p
 from solvara.operators.missing import fill_with_means
 from solvara.operators.neighbours import nearest_neighbours
 from solvara.operators.oversampling import NEIGHBOUR_KEY, balance, minority_class
-from solvara.operators.statements import complete_statements, fold_of, labelled_keys, split_of
+from solvara.operators.statements import complete_statements, fold_of, labelled_keys, split_each_class, split_of
 from solvara.schema import N_RATIOS, RATIOS, STATEMENT_KEY
 from solvara.sources.scratch import materialize, run_folder
 from solvara.sources.tables import read_table, small_frame
@@ -38,6 +38,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_keys(read_table(spark, data_dir, "yearly_ratios")).select("*", split_of())
 
 
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split 75/25 within each class, so that the test set gets its full share of the rare bankruptcies."""
+    return split_each_class(labelled_keys(read_table(spark, data_dir, "yearly_ratios")))
+
+
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the training statements to four cross-validation folds, independently of the split."""
     return train_test_split(spark, data_dir).withColumn("fold", F.when(F.col("split") == "train", fold_of()))
@@ -47,7 +52,7 @@ def unit_deviation_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn filling and scaling from the earlier years, and apply them also to the held-out last year."""
     statements = read_statements(spark, data_dir)
     split = last_year_split(statements)
-    held_out = (F.col("year_no") == split.year_no).alias("held_out")
+    held_out = (F.col("year_no") == split.part).alias("held_out")
     return statements.select(*STATEMENT_KEY, "label", held_out, split.scaling.scaled().alias("features"))
 
 
@@ -116,7 +121,7 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each statement from 64 scaled ratios to ten principal components."""
     history = read_history(spark, data_dir)
-    components = project(F.col("features"), history.principal_axes().axes[:, :N_COMPONENTS])
+    components = project("features", history.principal_axes().axes[:, :N_COMPONENTS])
     reduced = history.scaled().withColumn("features", components)
     return reduced.select(*STATEMENT_KEY, "label", *numbered_columns("features", "pc", N_COMPONENTS))
 

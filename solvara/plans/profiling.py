@@ -1,14 +1,17 @@
 """Getting to know the yearly extracts: gaps, class balance and distributions. Repeated rows count."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvara.jobs.screening import screen
 from solvara.operators.classes import bankruptcy_rates, class_shares, with_sector_name
 from solvara.operators.density import density_curves
-from solvara.operators.histograms import adaptive_histograms, approximate_quantiles, histograms_by_class
+from solvara.operators.histograms import (
+    adaptive_histograms,
+    approximate_quantiles,
+    histograms_by_class,
+    population_stability,
+)
 from solvara.operators.missing import missing_by_cause, missing_by_group
 from solvara.operators.moments import fill_gaps, measure, summarise_ratios
 from solvara.operators.statements import clean, has_outcome, labelled_keys, name_ratios, present_cells
@@ -54,12 +57,19 @@ def ratio_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratio_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate each ratio's median, quartiles and tails by class, since outliers dominate its mean."""
     rows = _labelled_rows(spark, data_dir)
+
+    def of_class(label: int) -> DataFrame:
+        quantiles = approximate_quantiles(present_cells(rows.where(F.col("label") == label)))
+        return quantiles.select(F.lit(label).alias("label"), "*")
+
     # One class at a time: with 128 or more sketches in a task, Spark falls back to sorting every cell.
-    classes = [
-        approximate_quantiles(present_cells(rows.where(F.col("label") == label))).select(F.lit(label).alias("label"), "*")
-        for label in (0, 1)
-    ]
-    return name_ratios(reduce(DataFrame.union, classes))
+    return name_ratios(of_class(0).union(of_class(1)))
+
+
+def yearly_ratio_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each year's distribution of each ratio lies from that of all years stacked."""
+    rows = materialize(clean(read_table(spark, data_dir, "yearly_ratios")).select("year_no", "ratios"))
+    return name_ratios(population_stability(present_cells(rows, "year_no"), "year_no"))
 
 
 def bankrupt_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Lets Spark drop its checkpoint files once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column expression was written costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A study runs the same few hundred generated classes again and again; Spark keeps only 100 by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -26,7 +30,10 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         settings={
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
             "spark.sql.shuffle.partitions": str(cores),
+            # The default page suits large partitions; every small task would allocate tens of megabytes.
+            "spark.buffer.pageSize": "2m",
         }
     )
 

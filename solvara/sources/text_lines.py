@@ -6,7 +6,7 @@ A file is known by its name: the same name in another subfolder is a repeated de
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from solvara.operators.layout import join_lookup
+from solvara.operators.layout import Lookup
 from solvara.sources.scratch import materialize
 
 
@@ -47,6 +47,5 @@ def number_lines(lines: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     )
     if skip is not None:
         splits = splits.join(skip.select("file_name"), "file_name", "left_anti")
-    return join_lookup(lines, splits, split_key).select(
-        "file_name", (F.col("read_no") + F.col("offset")).alias("line_no"), "line_text"
-    )
+    numbered = Lookup(splits, split_key).join(lines)
+    return numbered.select("file_name", (F.col("read_no") + F.col("offset")).alias("line_no"), "line_text")

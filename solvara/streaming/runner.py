@@ -64,7 +64,8 @@ def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
 
 def start_appending(stream: DataFrame, output_dir: str, options: RunOptions) -> StreamingQuery:
     """Append the stream's rows to the job's table, exactly once."""
-    return _start(stream, stream.writeStream.format("parquet").option("path", f"{output_dir}/table"), output_dir, options)
+    writer = stream.writeStream.format("parquet").option("path", f"{output_dir}/table")
+    return _start(stream, writer, output_dir, options)
 
 
 def read_appended(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:

@@ -1,23 +1,15 @@
 """Jobs on the stream of logged scores: daily confusion counts and a running ROC area per model."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from solvara.functions.metrics import confusion_counts, rates
+from solvara.operators.roc import sketched_areas
 from solvara.operators.score_log import judged_scores
 from solvara.streaming import runner
-from solvara.streaming.digest import ScoreDigest
 from solvara.streaming.runner import RunOptions
 
-# Each of at most this many tasks sends one digest per model to the task that holds the model's state.
-MAX_DIGESTING_TASKS = 128
-_ROWS_BETWEEN_COMPRESSIONS = 1_000_000
-
 _DAILY_KEY = ("day", "model_name")
 
 
@@ -40,48 +32,13 @@ def read_daily_confusion(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_running_auc(log: DataFrame, output_dir: str, options: RunOptions = RunOptions()) -> StreamingQuery:
     """Keep each model's exact class counts and its ROC area to within 0.005, without keeping its scores.
 
-    Scores are digested where they are read, so a busy model's rows are never gathered in one task.
+    The state is two sketches of bounded size per model. Scores are sketched where they are read, so a busy
+    model's rows are never gathered in one task.
     """
-    digests = (
-        judged_scores(log)
-        .select("model_name", "score", "label")
-        .coalesce(MAX_DIGESTING_TASKS)
-        .mapInPandas(_digest_partition, "model_name STRING, digest BINARY")
-    )
-    figures = digests.groupBy("model_name").applyInPandasWithState(
-        _update_model,
-        outputStructType="model_name STRING, n_bankrupt BIGINT, n_surviving BIGINT, auc DOUBLE",
-        stateStructType="digest BINARY",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    figures = sketched_areas(judged_scores(log), ["model_name"])
     return runner.start_updating(figures, ["model_name"], output_dir, options)
 
 
 def read_running_auc(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table of ``start_running_auc``."""
     return runner.read_updated(spark, ["model_name"], output_dir)
-
-
-def _digest_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts: dict[str, list[ScoreDigest]] = {}
-    n_uncompressed = 0
-    for batch in batches:
-        for model_name, rows in batch.groupby("model_name"):
-            parts.setdefault(model_name, []).append(ScoreDigest.of(rows["score"].to_numpy(), rows["label"].to_numpy()))
-        n_uncompressed += len(batch)
-        if n_uncompressed >= _ROWS_BETWEEN_COMPRESSIONS:
-            parts, n_uncompressed = {name: [ScoreDigest.merged(digests)] for name, digests in parts.items()}, 0
-    if parts:
-        digests = [ScoreDigest.merged(digests).to_bytes() for digests in parts.values()]
-        yield pd.DataFrame({"model_name": list(parts), "digest": digests})
-
-
-def _update_model(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    kept = [ScoreDigest.from_bytes(state.get[0])] if state.exists else []
-    for batch in batches:
-        kept = [ScoreDigest.merged([*kept, *map(ScoreDigest.from_bytes, batch["digest"])])]
-    (digest,) = kept
-    state.update((digest.to_bytes(),))
-    n_surviving, n_bankrupt = digest.totals
-    yield pd.DataFrame([{"model_name": key[0], "n_bankrupt": n_bankrupt, "n_surviving": n_surviving, "auc": digest.auc()}])
