@@ -1,13 +1,26 @@
 """Comparing results with plain SQL in DuckDB, and with each other."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from solvara.schema import TABLES
 
+SPARK_FAILURES = (PySparkException, Py4JJavaError)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Execute SQL with the folder's tables as views."""
@@ -35,10 +48,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     doubles = [value + 0.0 for value in row if isinstance(value, float)]
-    lists = [[f"{x:.6g}" if isinstance(x, float) else repr(x) for x in value] for value in row if isinstance(value, list)]
+    lists = [list(map(_rough_text, value)) for value in row if isinstance(value, list)]
     return exact, doubles, lists
 
 
+def _rough_text(value: object) -> str:
+    return f"{value:.6g}" if isinstance(value, float) else repr(value)
+
+
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
         return len(got) == len(wanted) and all(map(_close, got, wanted))

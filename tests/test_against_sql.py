@@ -45,6 +45,8 @@ SQL_OF = {
     evaluation.confusion_table: evaluation_sql.CONFUSION_TABLE,
     evaluation.classification_metrics: evaluation_sql.METRICS,
     evaluation.roc_auc: evaluation_sql.ROC_AREAS,
+    evaluation.roc_auc_interval: evaluation_sql.ROC_AREA_INTERVALS,
+    evaluation.score_calibration: evaluation_sql.CALIBRATION,
     evaluation.roc_curve: evaluation_sql.ROC_CURVES,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
     evaluation.best_f1_threshold: evaluation_sql.BEST_THRESHOLDS,
