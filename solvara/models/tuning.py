@@ -6,6 +6,7 @@ folds run side by side, each result can be stored as it finishes, and the area i
 """
 
 import math
+import operator
 import statistics
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -60,6 +61,7 @@ class GridSearch:
         self._training = training
         self._tasks = classifier.tasks(training.n_rows)
         self._spark = training.rows.sparkSession
+        self._cores = self._spark.sparkContext.defaultParallelism
         self._journal = journal
         self._results: dict[tuple[str, int], FoldResult] = {}
         for name in list_names(self._spark, journal) if journal else []:
@@ -67,17 +69,10 @@ class GridSearch:
 
     def run(self, max_fits: int | None = None) -> int:
         """Do the missing fits, or only the first ``max_fits`` of them. Returns how many were done."""
-        # Later settings are the larger models. Starting with them leaves no long fit to run alone at the end.
-        missing = [
-            Trial(setting, fold)
-            for setting in reversed(self.classifier.settings)
-            for fold in range(N_FOLDS)
-            if (describe(setting), fold) not in self._results
-        ]
-        fits = self.classifier.group_by_fit(missing)[:max_fits]
+        fits = self.classifier.group_by_fit(self._missing_trials())[:max_fits]
         # Every fit caches its own copy of the rows, so only as many overlap as it takes to fill the cluster.
-        tasks_wanted = _TASKS_PER_CORE * self._spark.sparkContext.defaultParallelism
-        concurrently(self._spark, self._validate, fits, min(FITS_AT_ONCE, math.ceil(tasks_wanted / self._tasks)))
+        at_once = min(FITS_AT_ONCE, math.ceil(_TASKS_PER_CORE * self._cores / self._tasks))
+        concurrently(self._spark, self._validate, fits, at_once)
         return len(fits)
 
     def results(self, setting: Setting) -> list[FoldResult]:
@@ -102,13 +97,33 @@ class GridSearch:
         return max(settings, key=lambda setting: self.mean_value(setting) or 0.0)
 
     def refit(self) -> TunedModel:
-        """Complete the search and fit the best setting on all rows."""
-        setting = self.best_setting()
-        return TunedModel(self.classifier, setting, self.classifier.fit(self._rows(), setting))
+        """Complete the search and fit the best setting on all rows.
+
+        The last and largest setting usually wins. Where a lone refit would leave cores idle, it is
+        therefore fitted on all rows while the search still runs.
+        """
+        *others, largest = self.classifier.settings
+        if others and self._missing_trials() and self._tasks < self._cores:
+            model, _ = concurrently(self._spark, operator.call, [lambda: self._fit(largest), self.run])
+            if self.best_setting() == largest:
+                return model
+        return self._fit(self.best_setting())
+
+    def _missing_trials(self) -> list[Trial]:
+        # Later settings are the larger models. Starting with them leaves no long fit to run alone at the end.
+        return [
+            Trial(setting, fold)
+            for setting in reversed(self.classifier.settings)
+            for fold in range(N_FOLDS)
+            if (describe(setting), fold) not in self._results
+        ]
 
     def _rows(self) -> DataFrame:
         return self._training.for_fitting(self._tasks)
 
+    def _fit(self, setting: Setting) -> TunedModel:
+        return TunedModel(self.classifier, setting, self.classifier.fit(self._rows(), setting))
+
     def _validate(self, trials: Sequence[Trial]) -> None:
         metric, scores = self.classifier.metric, self.classifier.validation_scores(self._rows(), trials)
         if metric == "auc":
