@@ -18,7 +18,7 @@ from solvara.functions.cells import (
     parse_ratios,
     trimmed,
 )
-from solvara.operators.layout import Lookup
+from solvara.operators.layout import Lookup, use_all_cores
 from solvara.schema import EXTRACT_COLUMNS, N_RATIOS
 from solvara.sources.scratch import materialize
 
@@ -55,6 +55,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_header(lines: DataFrame, detail: str) -> DataFrame:
+    """Each line with ``header_line_no``, ``n_columns`` and the ``detail`` column of its file's header."""
+    headers = Lookup(file_headers(lines).select("file_name", "header_line_no", "n_columns", detail), ["file_name"])
+    return headers.join(use_all_cores(lines, ["file_name", "line_no"]))
+
+
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file, how its header departs from the standard layout and how many lines do not fit it."""
     n_commas = F.expr("octet_length(line_text) - octet_length(replace(line_text, ','))")
@@ -85,12 +91,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     All lines as wide as the header count. ``conflict`` marks names whose type differs elsewhere.
     """
-    fitting = (
-        Lookup(file_headers(lines).drop("places"), ["file_name"])
-        .join(lines)
-        .withColumn("fields", _fields())
-        .where(F.size("fields") == F.col("n_columns"))
-    )
+    fitting = _with_header(lines, "names").withColumn("fields", _fields()).where("size(fields) = n_columns")
     # The header line takes part without values, so that columns with no data are listed too.
     text = F.when(F.col("line_no") > F.col("header_line_no"), F.nullif(trimmed(F.col("field")), F.lit("")))
     cells = fitting.select("*", F.posexplode_outer("fields").alias("index", "field")).select(
@@ -134,8 +135,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(~class_text.isin("0", "1"), "class")
     )
     return (
-        Lookup(file_headers(lines).drop("names"), ["file_name"])
-        .join(lines)
+        _with_header(lines, "places")
         .where((F.col("line_no") > F.col("header_line_no")) & ~is_blank(F.col("line_text")))
         # Generated rather than projected, so that filters on the reason do not split the line again.
         .withColumn("fields", F.explode(F.array(_fields())))

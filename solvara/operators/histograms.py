@@ -13,7 +13,9 @@ from solvara.operators.layout import Lookup, for_sketching
 from solvara.operators.ordered import exact_quantiles
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
-QUANTILE_ACCURACY = 5_000
+
+# A KLL sketch is exact up to this many values. Beyond, a rank is off by less than 0.0002 in 99 cases of 100.
+SKETCH_SIZE = 16_384
 
 
 def _sturges_bins() -> Column:
@@ -81,7 +83,7 @@ def histograms_by_class(values: DataFrame) -> DataFrame:
 
 
 def approximate_quantiles(values: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Per ratio and ``percent``, a value whose rank is off by about one in ``QUANTILE_ACCURACY`` at most."""
+    """Per ratio and ``percent``, one of its values that has very nearly that rank."""
     pairs = F.inline(F.arrays_zip(constant_array(percents, "int"), "quantiles")).alias("percent", "value")
     return _sketch(values, percents).select("*", pairs).select("position", "percent", "n_values", "value")
 
@@ -109,5 +111,6 @@ def population_stability(values: DataFrame, group: str) -> DataFrame:
 
 def _sketch(values: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per ratio, its exact ``n_values`` and the array of its approximate ``quantiles``."""
-    quantiles = F.percentile_approx("value", constant_array(percent / 100 for percent in percents), QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_double("value", SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(sketch, constant_array(percent / 100 for percent in percents))
     return for_sketching(values).groupBy("position").agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))

@@ -23,7 +23,7 @@ from solvara.sources.tables import small_frame
 
 MAX_PASSES = 100
 TOLERANCE = 1e-6
-ONE_TASK_ROWS = 250_000
+ONE_TASK_ROWS = 20_000
 MODELS_PER_PASS = 4_096
 
 

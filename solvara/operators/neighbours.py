@@ -33,6 +33,7 @@ BROADCAST_ROWS = 32_768
 BLOCK_ROWS = 16_384
 CELL_ROWS = 8_192
 MAX_CELLS = 16_384
+MAX_TASKS = 65_536
 _TRAINING_ROWS_PER_CELL = 128
 _CALIBRATION_ROWS = 512
 _CHUNK_ROWS = 512
@@ -49,7 +50,7 @@ def nearest_neighbours(
     """
     points = points.select(*keys, "features")
     # Ties go to the lower key, so among identical rows only the first k + 1 can be anybody's neighbour.
-    candidates = first_rows(points, ["features"], keys, k + 1).drop("rank")
+    candidates = _first_of_identical(points, keys, k + 1)
     if n_points <= (BROADCAST_ROWS if recall is None else k + 1):
         matches = _search_broadcast(points, candidates, keys, k + 1)
     else:
@@ -65,6 +66,13 @@ def neighbour_keys(keys: Sequence[str]) -> list[str]:
     return [f"neighbour_{key}" for key in keys]
 
 
+def _first_of_identical(points: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """Of any rows with equal features, the ``n`` with the lowest keys."""
+    # Grouping by a 128-bit hash is many times faster than sorting by the arrays themselves.
+    halves = {f"hash{half}": F.xxhash64(F.lit(half), "features") for half in range(2)}
+    return first_rows(points.withColumns(halves), list(halves), keys, n).select(*points.columns)
+
+
 def _match_schema(points: DataFrame, keys: Sequence[str]) -> StructType:
     types = [points.schema[key].dataType for key in keys]
     columns = zip([*keys, *neighbour_keys(keys), "distance"], [*types, *types, DoubleType()])
@@ -124,7 +132,7 @@ class _CellSearch:
         n_wanted = min(n_candidates, _TRAINING_ROWS_PER_CELL * n_cells)
         drawn = candidates.where(draws.uniform("centres", *self._keys) < n_wanted / n_candidates)
         # Spark ML's k-means fails if two of the rows that it starts from are equal.
-        distinct = first_rows(drawn, ["features"], self._keys, 1)
+        distinct = _first_of_identical(drawn, self._keys, 1)
         training = fixed_layout(distinct, self._keys, training_tasks(n_wanted, N_RATIOS))
         n_cells = min(n_cells, training.count())
         if n_cells < 2:
@@ -213,7 +221,10 @@ class _CellSearch:
                 return pa.table({})
             return work(queries, block)
 
-        return visitors.groupBy(*group).cogroup(blocks.groupBy(*group)).applyInArrow(visit, schema)
+        # The work lies in the arithmetic, which sizing the tasks by their bytes would not see.
+        tasks = int(min(self._blocks @ slices, MAX_TASKS))
+        visitors, blocks = (side.repartition(tasks, *group).groupBy(*group) for side in (visitors, blocks))
+        return visitors.cogroup(blocks).applyInArrow(visit, schema)
 
 
 def _per_cell(numbers: np.ndarray) -> Column:

@@ -23,7 +23,7 @@ from solvara.streaming.runner import RunOptions, first_deliveries
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 MATCH_WINDOW = "INTERVAL 180 DAYS"
-MATCH_SALTS = 8
+MATCH_SALTS = 4
 SCORES_SCHEMA = "filing_id BIGINT, year_no INT, id BIGINT, probability DOUBLE, prediction INT"
 
 _MONITOR_KEY = ("month", "attr")
@@ -114,14 +114,19 @@ def start_matching(
 ) -> StreamingQuery:
     """Append each pair of a filing and an outcome report of its statement within 180 days of its arrival.
 
-    Either may come first. A statement's filings are spread over ``salts`` tasks, each of which sees all
-    its reports; the number must stay the same for the life of the job.
+    Either may come first. Each side of a statement is cut into ``salts`` shares, and every two shares meet
+    in a task of their own, so a flood on either side is spread. The state grows by the same factor, and the
+    number must stay the same for the life of the job.
     """
-    filed = first_deliveries(filings.select("filing_id", *STATEMENT_KEY, "received_at"), "filing_id")
-    reported = first_deliveries(outcomes.where(has_outcome("class")), "outcome_id")
+    every_share = F.explode(constant_array(range(salts), "int"))
+    filed = first_deliveries(filings.select("filing_id", *STATEMENT_KEY, "received_at"), "filing_id").select(
+        "*", draws.choice(salts, "salt", "filing_id").alias("filing_share"), every_share.alias("outcome_share")
+    )
+    reported = first_deliveries(outcomes.where(has_outcome("class")), "outcome_id").select(
+        "*", every_share.alias("filing_share"), draws.choice(salts, "salt", "outcome_id").alias("outcome_share")
+    )
     pairs = (
-        filed.withColumn("salt", draws.choice(salts, "salt", "filing_id"))
-        .join(reported.withColumn("salt", F.explode(constant_array(range(salts), "int"))), [*STATEMENT_KEY, "salt"])
+        filed.join(reported, [*STATEMENT_KEY, "filing_share", "outcome_share"])
         .where(F.abs(F.col("reported_at") - F.col("received_at")) <= F.expr(MATCH_WINDOW))
         .select("filing_id", "outcome_id", *STATEMENT_KEY, F.col("class").alias("label"))
     )

@@ -78,6 +78,7 @@ def test_loading_twice_replaces_the_table_and_the_quarantine(spark, awkward_dir,
 
 def test_files_are_loaded_by_their_own_headers(spark, tmp_path):
     (tmp_path / "in").mkdir()
+    # The line with class 3 is made up for the test.
     (tmp_path / "in/a b+%20-2year.csv").write_text("class,Attr2,ID\r\n1,2.5,7\r\n\r\n3,1,8\r\n")
     (tmp_path / "in/other.csv").write_text(f"{HEADER}\n{line(1)}")
     rows = sorted(load_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect())
@@ -108,7 +109,7 @@ def test_the_year_comes_from_the_file_name(spark, tmp_path):
 @pytest.mark.parametrize(
     ("name", "text"),
     [
-        # Each of these files is corrupted on purpose.
+        # These corrupted files are made up for the test.
         ("1year.csv", f"{HEADER.replace('Attr1,Attr2', 'Attr2,Attr1')}\n{line(1)}"),
         ("1year.csv", f"{HEADER}\n1,2,3"),
         ("undated.csv", f"{HEADER}\n{line(1)}"),
