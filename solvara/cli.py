@@ -4,7 +4,9 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,26 @@ from solvara.streaming.runner import RunOptions, read_feed
 
 SHOWN_DECIMALS = 6
 
+# The commands whose output is kept up to date in steps, rather than published whole.
+_READERS = {
+    "merge": merging.read_merged,
+    "stream-load": partial(extracts.read_loaded, table="ledger"),
+    "stream-clean": filings.read_cleaned,
+    "stream-upsert": filings.read_upserted,
+    "stream-monitor": filings.read_monitor,
+    "stream-score": filings.read_scores,
+    "stream-match": filings.read_matches,
+    "stream-confusion": scores.read_daily_confusion,
+    "stream-auc": scores.read_running_auc,
+}
+
+
+def _share(text: str) -> float:
+    if not 0 < float(text) <= 1:
+        raise argparse.ArgumentTypeError("must be above 0 and at most 1")
+    return float(text)
+
+
 _ARGUMENTS = {
     "extracts": {"help": "folder of yearly CSV extracts"},
     "tables": {"help": "folder of Parquet input tables"},
@@ -34,6 +56,7 @@ _ARGUMENTS = {
     "model": {"help": "output folder of fit-linear"},
     "table": {"help": "folder of a published table"},
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of the names listed below"},
+    "--of": {"choices": _READERS, "help": "the table is the output folder of this command"},
     "--output": {"help": "publish the result as a table in this folder"},
     "--models": {
         "nargs": "+",
@@ -41,7 +64,7 @@ _ARGUMENTS = {
         "default": [classifier.name for classifier in study_classifiers()],
         "help": "the classifiers to tune (default: all)",
     },
-    "--recall": {"type": float, "help": "balance with approximate neighbours, aiming at this share of the true ones"},
+    "--recall": {"type": _share, "help": "balance with approximate neighbours, aiming at this share of the true ones"},
     "--interval": {"help": "keep running with a batch this often, e.g. '5 minutes' (default: catch up and end)"},
     "--rows": {"type": int, "default": 20, "help": "how many result rows to print (default: %(default)s)"},
 }
@@ -104,8 +127,8 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Print the current version of a table that a batch job published."""
-    return read_published(spark, args.table)
+    """Print the current rows of a stored table."""
+    return _READERS.get(args.of, read_published)(spark, args.table)
 
 
 def _stream_load(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
@@ -164,7 +187,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "merge": (_merge, ["tables", "output", "--rows"]),
     "fit-linear": (_fit_linear, ["tables", "output"]),
     "analyse": (_analyse, ["analysis", "tables", "--output", "--rows"]),
-    "show": (_show, ["table", "--rows"]),
+    "show": (_show, ["table", "--of", "--rows"]),
     "stream-load": (_stream_load, ["feed", "output", "--interval"]),
     "stream-clean": (_stream_clean, ["feed", "output", "--interval"]),
     "stream-upsert": (_stream_upsert, ["feed", "output", "--interval"]),
@@ -201,7 +224,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("solvara").setLevel(logging.INFO)
     try:
         result = args.run(create_session(), args)
-    except (TooFewRows, FileNotFoundError) as problem:
+    except (AnalysisException, FileNotFoundError, OverflowError, TooFewRows) as problem:
         print(f"solvara: {problem}", file=sys.stderr)
         return 1
     if isinstance(result, StreamingQuery):

@@ -7,7 +7,7 @@ from solvara.functions.cells import ratio_name
 from solvara.operators.classes import class_shares
 from solvara.operators.density import density_curves
 from solvara.operators.histograms import adaptive_histograms
-from solvara.operators.moments import Moments, fill_gaps, measure
+from solvara.operators.moments import Moments, fill_gaps, measure_parts, pool
 from solvara.operators.statements import clean, name_ratios, present_cells, ratio_columns
 from solvara.schema import EXTRACT_COLUMNS, NAMED_RATIOS, RATIOS
 from solvara.sources.scratch import materialize
@@ -29,14 +29,14 @@ def explore(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, D
     * ``histograms``: the density histograms that go with the curves
     """
     rows = materialize(clean(read_yearly_csv(spark, input_dir)))
-    moments = measure(rows)
+    moments, missing = _measure_gaps(rows)
     filled = rows.withColumn("ratios", fill_gaps("ratios", moments.known_means))
     bankrupt = filled.where(F.col("label") == 1).select(F.array(*ratio_columns(NAMED_RATIOS)).alias("ratios"))
     values = materialize(present_cells(bankrupt))
-    shares = class_shares(rows)
+    shares = materialize(class_shares(rows))
     kept = [name for name in RATIOS if name != SPARSE_RATIO]
     tables = {
-        "report": _report(_missing_counts(rows, moments), shares, density_curves(values, ["position"])),
+        "report": _report(missing, shares, density_curves(values, ["position"])),
         "filled": filled.select("year_no", *ratio_columns(kept), F.col("label").alias("class")),
         "class_shares": shares,
         "histograms": name_ratios(adaptive_histograms(values), NAMED_RATIOS),
@@ -44,10 +44,14 @@ def explore(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, D
     return publish_all(spark, tables, output_dir)
 
 
-def _missing_counts(rows: DataFrame, moments: Moments) -> DataFrame:
-    no_id, no_class = rows.agg(F.count_if(F.col("id").isNull()), F.count_if(F.col("label").isNull())).first()
+def _measure_gaps(rows: DataFrame) -> tuple[Moments, DataFrame]:
+    """The moments of the ratios, and the number of gaps in every column, from one pass."""
+    flagged = rows.selectExpr("id IS NULL AS no_id", "label IS NULL AS no_class", "ratios")
+    parts = measure_parts(flagged, ["no_id", "no_class"])
+    no_id, no_class = (sum(part.n_rows for flags, part in parts.items() if flags[index]) for index in range(2))
+    moments = pool(parts.values())
     counts = zip(EXTRACT_COLUMNS, [no_id, *moments.n_missing, no_class])
-    return small_frame(rows.sparkSession, counts, "name STRING, n_rows BIGINT")
+    return moments, small_frame(rows.sparkSession, counts, "name STRING, n_rows BIGINT")
 
 
 def _report(missing: DataFrame, shares: DataFrame, curves: DataFrame) -> DataFrame:

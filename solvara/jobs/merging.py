@@ -1,24 +1,11 @@
 """Keeping the stored table of clean statements current with new and restated filings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from solvara.operators.filings import clean_filings, latest_filings
-from solvara.operators.statements import distinct_statements
+from solvara.operators.filings import extract_versions, filed_versions, merge_versions
 from solvara.schema import STATEMENT_KEY
 from solvara.sources.upserts import UpsertTable
 
-_COLUMNS = (*STATEMENT_KEY, "sector_id", "filing_id", "filed_at", "label", "ratios")
-
-
-def statement_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The table in which each statement has its latest filing's content and keeps its known class."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return latest_filings(rows, F.max("label").alias("label")).select(*_COLUMNS)
-
-    return UpsertTable(spark, path, STATEMENT_KEY, merge)
-
 
 def merge_into_history(extracts: DataFrame, filings: DataFrame, path: str) -> DataFrame:
     """Apply filings to the table at ``path``, which starts from the extracts if new, and return its rows.
@@ -26,9 +13,17 @@ def merge_into_history(extracts: DataFrame, filings: DataFrame, path: str) -> Da
     Since the latest filing wins, applying filings again, in parts or in another order gives the same
     table, and a run that was stopped can simply be repeated.
     """
-    table = statement_table(extracts.sparkSession, path)
+    table = _statement_table(extracts.sparkSession, path)
     if not table.exists():
-        unfiled = {"filing_id": F.lit(None).cast("bigint"), "filed_at": F.lit(None).cast("timestamp_ntz")}
-        table.create(distinct_statements(extracts).withColumns(unfiled).select(*_COLUMNS))
-    table.upsert(clean_filings(filings).withColumn("label", F.lit(None).cast("int")))
-    return table.read().drop("filed_at")
+        table.create(extract_versions(extracts).dropDuplicates(list(STATEMENT_KEY)))
+    table.upsert(filed_versions(filings))
+    return read_merged(extracts.sparkSession, path)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table that ``merge_into_history`` keeps."""
+    return _statement_table(spark, path).read().drop("filed_at")
+
+
+def _statement_table(spark: SparkSession, path: str) -> UpsertTable:
+    return UpsertTable(spark, path, STATEMENT_KEY, merge_versions)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvara.functions import draws
-from solvara.jobs.merging import merge_into_history
 from solvara.jobs.study import Study, best_models, sets_of_model
-from solvara.jobs.training_sets import prepare_statements
+from solvara.jobs.training_sets import PreparedSets, prepare_statements
 from solvara.models.classifiers import Classifier, describe
 from solvara.models.stored import ScoringModel
-from solvara.operators.filings import latest_outcomes
+from solvara.operators.filings import extract_versions, filed_versions, latest_outcomes, merge_versions
 from solvara.operators.roc import overall_figures
 from solvara.operators.statements import has_outcome
 from solvara.schema import STATEMENT_KEY
@@ -40,24 +39,25 @@ def retrain(
 
     The ``champion`` is the model in use in ``study_dir``, where an earlier study must have left one. Of
     the labelled statements that its study never saw, ``TRIAL_SHARE`` are also withheld from the new study.
-    The ``challenger`` replaces the champion only if its ROC area on them is higher. Publishes and returns
-    the table ``promotion``, with one row for each of the two.
+    The ``challenger`` replaces the champion only if its ROC area on them is higher. Publishes the merged
+    ``history`` and the table ``promotion``, with one row for each of the two, and returns the latter.
     """
     spark = extracts.sparkSession
     promoted = best_models(spark, study_dir)
     champion = promoted.latest()
 
-    merged = merge_into_history(extracts, filings, f"{study_dir}/statements")
+    merged = _with_outcomes(merge_versions(extract_versions(extracts).union(filed_versions(filings))), outcomes)
     # Each champion gets a draw of its own, or the same statements would be withheld for ever.
-    statements = materialize(_mark_trial(_with_outcomes(merged, outcomes), champion, max(promoted.committed())))
+    marked = _mark_trial(merged, sets_of_model(spark, study_dir, champion), seed=max(promoted.committed()))
+    statements = publish(marked, f"{study_dir}/history")
     study = Study(prepare_statements(statements.where(~F.col("in_trial")), study_dir, recall), classifiers)
     challenger = study.train()[0].model_folder
 
     trial = statements.where("in_trial")
-    old, new = concurrently(spark, lambda folder: _assess(folder, trial), [champion, challenger])
+    old, new = concurrently(spark, lambda folder: _assess(study_dir, folder, trial), [champion, challenger])
     wins = new["auc"] is not None and new["auc"] > old["auc"]
     if wins:
-        study.conclude(study_dir)
+        study.conclude()
     rows = [("champion", *old.values(), not wins), ("challenger", *new.values(), wins)]
     return publish(small_frame(spark, rows, _DECISION), f"{study_dir}/promotion")
 
@@ -69,14 +69,14 @@ def _with_outcomes(statements: DataFrame, outcomes: DataFrame) -> DataFrame:
     return joined.select(*STATEMENT_KEY, F.coalesce("reported", "label").alias("label"), "ratios").where(has_outcome())
 
 
-def _mark_trial(statements: DataFrame, champion: str, seed: int) -> DataFrame:
-    known = sets_of_model(statements.sparkSession, champion).all_rows().where(F.col("copy_no").isNull())
+def _mark_trial(statements: DataFrame, champion_sets: PreparedSets, seed: int) -> DataFrame:
+    known = champion_sets.all_rows().where(F.col("copy_no").isNull())
     seen = known.select(*STATEMENT_KEY, F.lit(True).alias("seen")).hint("merge")
     in_trial = F.col("seen").isNull() & (draws.uniform("trial", *STATEMENT_KEY, seed=seed) < TRIAL_SHARE)
     return statements.join(seen, list(STATEMENT_KEY), "left").withColumn("in_trial", in_trial).drop("seen")
 
 
-def _assess(model_folder: str, trial: DataFrame) -> dict:
+def _assess(study_dir: str, model_folder: str, trial: DataFrame) -> dict:
     spark = trial.sparkSession
     model = ScoringModel.load(spark, model_folder)
     figures = overall_figures(materialize(model.score(trial, "score").select("label", "score")))
@@ -84,7 +84,7 @@ def _assess(model_folder: str, trial: DataFrame) -> dict:
     return {
         "model": model.name,
         "setting": describe(model.tuned.setting),
-        "n_statements": sets_of_model(spark, model_folder).summary["n_statements"],
+        "n_statements": sets_of_model(spark, study_dir, model_folder).summary["n_statements"],
         "n_trial": n_bankrupt + figures["fp"] + figures["tn"],
         "n_trial_bankrupt": n_bankrupt,
         "auc": figures["auc"],

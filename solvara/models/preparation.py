@@ -91,13 +91,8 @@ def build_training_set(
 
     ``recall`` makes the balancing use approximate neighbours, for a minority of millions.
     """
-    if min(class_sizes.values()) < MIN_CLASS_ROWS:
-        raise TooFewRows(
-            f"Each class needs at least {MIN_CLASS_ROWS} training rows, but there are "
-            f"{class_sizes[0]} surviving and {class_sizes[1]} bankrupt statements to train on."
-        )
     rows = statements.select(*STATEMENT_KEY, "label", scaling.scaled().alias("features"))
-    if balanced:
+    if balanced and min(class_sizes.values()) > 1:
         rows = balance(rows, class_sizes, recall)
         class_sizes = dict.fromkeys(class_sizes, max(class_sizes.values()))
     else:
@@ -132,7 +127,12 @@ class Holdout:
         return cls(statements, moments, pool(train).scaling(moments.means), class_sizes)
 
     def training_set(self, balanced: bool = True, recall: float | None = None) -> TrainingSet:
-        """The prepared training statements."""
+        """The prepared training statements. Raises ``TooFewRows`` unless each has five neighbours in its class."""
+        if min(self.class_sizes.values()) < MIN_CLASS_ROWS:
+            raise TooFewRows(
+                f"Each class needs at least {MIN_CLASS_ROWS} training rows, but there are "
+                f"{self.class_sizes[0]} surviving and {self.class_sizes[1]} bankrupt statements to train on."
+            )
         train = self.statements.where(F.col("split") == "train")
         return build_training_set(train, self.class_sizes, self.scaling, balanced, recall)
 

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solvara.functions.cells import parse_ratios, ratio_cells
-from solvara.operators.statements import has_outcome
+from solvara.operators.statements import clean, has_outcome
 from solvara.schema import RATIOS, STATEMENT_KEY
 
+_VERSION = (*STATEMENT_KEY, "sector_id", "filing_id", "filed_at", "label", "ratios")
+
 
 def clean_filings(filings: DataFrame) -> DataFrame:
     """Filings with their text cells parsed into ``ratios``. All 64 ratio columns must be there."""
@@ -33,6 +35,22 @@ def latest_filings(filings: DataFrame, *aggregates: Column) -> DataFrame:
     return filings.groupBy(*STATEMENT_KEY).agg(latest, *aggregates).select("*", "latest.*").drop("latest")
 
 
+def extract_versions(extracts: DataFrame) -> DataFrame:
+    """Raw yearly extracts as versions of their statements, for ``merge_versions``."""
+    unfiled = {"filing_id": F.lit(None).cast("bigint"), "filed_at": F.lit(None).cast("timestamp_ntz")}
+    return clean(extracts).withColumns(unfiled).select(*_VERSION)
+
+
+def filed_versions(filings: DataFrame) -> DataFrame:
+    """Raw filings as versions of their statements, for ``merge_versions``."""
+    return clean_filings(filings).withColumn("label", F.lit(None).cast("int")).select(*_VERSION)
+
+
+def merge_versions(versions: DataFrame) -> DataFrame:
+    """One version per statement, with its latest filing's content and the class that its extract gave."""
+    return latest_filings(versions, F.max("label").alias("label")).select(*_VERSION)
+
+
 def latest_outcomes(outcomes: DataFrame) -> DataFrame:
     """Per statement, the ``outcome_id`` and ``label`` of its latest report with class 0 or 1."""
     latest = F.max(F.struct("reported_at", "outcome_id", F.col("class").alias("label"))).alias("latest")

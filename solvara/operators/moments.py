@@ -107,6 +107,8 @@ class Moments:
 
     def scaling(self, fillers: np.ndarray | None = None) -> Scaling:
         """Fill with ``fillers`` (default: these rows' means) and scale these rows to sample deviation 1."""
+        if too_large := np.flatnonzero(~np.isfinite(self.squares)).tolist():
+            raise OverflowError(f"The ratios at positions {too_large} (from 0) hold values too large to be squared.")
         fillers = self.means if fillers is None else fillers
         return Scaling(fillers, np.sqrt(self.filled_squares(fillers) / max(self.n_rows - 1, 1)))
 

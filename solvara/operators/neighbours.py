@@ -10,6 +10,7 @@ cells do, so exact search stays close to quadratic in arithmetic. Approximate se
 nearest of those cells: as many as an exactly searched sample shows to be enough.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 
@@ -28,12 +29,15 @@ from solvara.operators.layout import first_rows, fixed_layout, training_tasks
 from solvara.schema import N_RATIOS
 from solvara.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 N_NEIGHBOURS = 5
 BROADCAST_ROWS = 32_768
 BLOCK_ROWS = 16_384
 CELL_ROWS = 8_192
 MAX_CELLS = 16_384
 MAX_TASKS = 65_536
+_SLOW_EXACT_ROWS = 1_000_000
 _TRAINING_ROWS_PER_CELL = 128
 _CALIBRATION_ROWS = 512
 _CHUNK_ROWS = 512
@@ -48,6 +52,8 @@ def nearest_neighbours(
     go to the lower key. The result is exact unless ``recall`` names the share of true neighbours to
     aim for; either way each row gets ``k`` neighbours if there are as many.
     """
+    if recall is None and n_points > _SLOW_EXACT_ROWS:
+        log.warning("An exact search among %d rows takes nearly quadratic time; consider setting a recall.", n_points)
     points = points.select(*keys, "features")
     # Ties go to the lower key, so among identical rows only the first k + 1 can be anybody's neighbour.
     candidates = _first_of_identical(points, keys, k + 1)

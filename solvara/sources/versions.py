@@ -33,7 +33,7 @@ class Versions:
         """The folder of the newest complete version."""
         folders = self.committed()
         if not folders:
-            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
+            raise FileNotFoundError(f"Nothing has been published in {self.path}.")
         return folders[max(folders)]
 
     @contextmanager

@@ -27,17 +27,27 @@ def test_an_analysis_can_be_published_and_shown_again(tiny_dir, tmp_path, capsys
     assert "percent" in printed and capsys.readouterr().out == printed
 
 
-def test_a_stream_catches_up_and_ends(spark, tiny_dir, tmp_path):
+def test_a_stream_catches_up_and_ends(spark, tiny_dir, tmp_path, capsys):
     (tmp_path / "feed").mkdir()
     shutil.copy(f"{tiny_dir}/filings.parquet", tmp_path / "feed")
     assert main(["fit-linear", tiny_dir, f"{tmp_path}/model"]) == 0
     assert main(["stream-score", f"{tmp_path}/feed", f"{tmp_path}/model", f"{tmp_path}/scores"]) == 0
     assert read_scores(spark, f"{tmp_path}/scores").count() == len(plain.filings(tiny_dir).rows)
+    assert main(["show", f"{tmp_path}/scores", "--of", "stream-score"]) == 0
+    assert "probability" in capsys.readouterr().out
 
 
 def test_a_missing_model_is_reported(tiny_dir, tmp_path, capsys):
     assert main(["score", tiny_dir, f"{tmp_path}/nothing", f"{tmp_path}/scored"]) == 1
-    assert "Nothing has been stored" in capsys.readouterr().err
+    assert "Nothing has been published" in capsys.readouterr().err
+
+
+def test_bad_arguments_are_reported_before_any_work(tmp_path, capsys):
+    assert main(["explore", f"{tmp_path}/nowhere", f"{tmp_path}/out"]) == 1
+    assert "Path does not exist" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["prepare", str(tmp_path), f"{tmp_path}/out", "--recall", "95"])
+    assert "at most 1" in capsys.readouterr().err
 
 
 def test_help_lists_the_commands_and_every_analysis(capsys):

@@ -66,3 +66,12 @@ def test_a_ratio_without_values_stays_null_and_is_named(spark, tmp_path, caplog)
         rows = features.mean_impute(spark, folder).collect()
     assert {tuple(np.flatnonzero([value is None for value in row.ratios])) for row in rows} == {(8,)}
     assert "attr9" in caplog.text
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_a_value_too_large_to_be_squared_is_reported(spark, tmp_path):
+    rows = made_up.statements(20, bankrupt=5)
+    folder = made_up.write_tables(tmp_path, yearly_ratios=[rows[0] | {"attr3": "1e200"}, *rows[1:]])
+    with pytest.raises(OverflowError, match=r"positions \[2\]"):
+        features.pca_projection(spark, folder)
+    assert features.mean_impute(spark, folder).count() == 20

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from solvara.operators.layout import COPIES_PER_RUN, Lookup, fixed_layout, repeat_rows
 from solvara.operators.moments import measure, measure_parts, pool
 from solvara.operators.ordered import exact_quantiles, running_totals, tally_in_ranges
-from solvara.sources.tables import small_frame
+from solvara.operators.statements import number_rows
+from solvara.sources.tables import read_table, small_frame
 from tests.comparing import plan_of
 
 
@@ -30,6 +31,14 @@ def test_the_copies_of_one_row_are_made_in_several_tasks(spark):
     assert sorted(found.collect()) == [(1, many, many, True), (3, 1, 1, False)]
 
 
+def test_a_flood_of_copies_is_numbered_without_holes(spark, awkward_dir):
+    extracts = read_table(spark, awkward_dir, "yearly_ratios")
+    many = F.explode(F.sequence(F.lit(0), F.lit(2 * COPIES_PER_RUN)))
+    rows = extracts.union(extracts.where("year_no = 2 AND id = 20").withColumn("copy", many).drop("copy"))
+    numbered = sorted(number_rows(rows).select("row_index", "year_no", "id").collect())
+    assert numbered == [(index, *key) for index, key in enumerate(sorted(rows.select("year_no", "id").collect()))]
+
+
 def test_fixed_layout_does_not_depend_on_the_input_layout(spark):
     def placed(rows):
         return fixed_layout(rows, ["id"], 3).withColumn("task", F.spark_partition_id()).collect()

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from solvara.jobs.loading import load_folder, load_lines
-from solvara.jobs.merging import merge_into_history, statement_table
+from solvara.jobs.merging import merge_into_history, read_merged
 from solvara.jobs.screening import screen
 from solvara.operators.statements import clean
 from solvara.plans import ingest_sql
 from solvara.schema import EXTRACT_COLUMNS
 from solvara.sources import upserts
-from solvara.sources.scratch import run_folder
+from solvara.sources.files import list_names
+from solvara.sources.scratch import materialize, run_folder, shared_folder
 from solvara.sources.tables import read_table, small_frame
 from solvara.sources.text_lines import read_lines
 from solvara.sources.upserts import UpsertTable
@@ -32,6 +33,17 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert configured in run_folder(spark, "test") != run_folder(spark, "test")
 
 
+def test_materialized_rows_are_kept_in_files_and_not_on_executors(spark):
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    folder = shared_folder(spark)
+    cached_before, names_before = cached(), set(list_names(spark, folder))
+    rows = materialize(spark.range(50))
+    assert rows.count() == 50
+    assert cached() <= cached_before and set(list_names(spark, folder)) - names_before
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     path = str(tmp_path / "table")
     with pytest.raises(FileNotFoundError):
@@ -63,7 +75,7 @@ def test_filings_merge_to_the_same_table_in_any_batches_and_after_a_stop(spark,
     broken = filings.withColumn("id", F.expr("if(filing_id = 3, raise_error('stop'), id)"))
     with pytest.raises(SPARK_FAILURES):
         merge_into_history(extracts, broken, str(tmp_path))
-    assert_same_rows(statement_table(spark, str(tmp_path)).read().drop("filed_at").collect(), halfway)
+    assert_same_rows(read_merged(spark, str(tmp_path)).collect(), halfway)
     merged = merge_into_history(extracts, filings.where("filing_id < 50"), str(tmp_path))
     assert_matches_sql(merged, ingest_sql.MERGED_STATEMENTS, awkward_dir)
 
@@ -102,8 +114,8 @@ def test_csv_round_trip_keeps_every_ratio(spark, awkward_dir, tmp_path):
 
 def test_the_year_comes_from_the_file_name(spark, tmp_path):
     (tmp_path / "firms-1year.csv").write_text(f"{HEADER}\n{line(5)}\n")
-    (tmp_path / "firms-4year.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line(5)}\n".encode()))
-    assert sorted(row[:2] for row in read_yearly_csv(spark, str(tmp_path)).collect()) == [(1, 5), (4, 5)]
+    (tmp_path / "firms-11year.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line(5)}\n".encode()))
+    assert sorted(row[:2] for row in read_yearly_csv(spark, str(tmp_path)).collect()) == [(1, 5), (11, 5)]
 
 
 @pytest.mark.parametrize(

@@ -140,3 +140,20 @@ def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path):
     feed = read_feed(spark, f"{tmp_path}/feed", "filings")
     filings.start_cleaning(feed, f"{tmp_path}/output", RunOptions(state_partitions=1)).awaitTermination()
     assert list(map(spark.conf.get, keys)) == before
+
+
+def test_a_job_with_an_interval_keeps_picking_up_files(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    feed, output = read_feed(spark, f"{tmp_path}/feed", "score_log"), f"{tmp_path}/output"
+    query = scores.start_running_auc(feed, output, RunOptions("100 milliseconds", state_partitions=1))
+    try:
+        for label, expected in [(0, ("m", 0, 1, None)), (1, ("m", 1, 1, 1.0))]:
+            row = {"score_id": label, "model_name": "m", "score": float(label), "label": label}
+            pq.write_table(made_up.arrow_table("score_log", [row]), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(tmp_path / "feed" / f"{label}.parquet")
+            # The first wait may end on a look at the folder that began before the file landed.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert scores.read_running_auc(spark, output).collect() == [expected]
+    finally:
+        query.stop()
