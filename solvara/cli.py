@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from solvara.jobs import exploration, loading, merging, retraining, scoring, study, training_sets
+from solvara.jobs import balancing, exploration, loading, merging, retraining, scoring, screening, study, training_sets
 from solvara.models.classifiers import classifier_named, study_classifiers
 from solvara.models.preparation import TooFewRows
 from solvara.operators.moments import measure
@@ -80,6 +80,17 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return exploration.explore(spark, args.extracts, args.output)["class_shares"].orderBy("rank")
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the table yearly_ratios clean and without its empty, constant and sparse ratios."""
+    return screening.screen(read_table(spark, args.tables, "yearly_ratios"), args.output).where("verdict != 'keep'")
+
+
+def _balance(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the scaled statements with as many synthetic rows as make the classes equal."""
+    balanced = balancing.store_balanced(read_table(spark, args.tables, "yearly_ratios"), args.output, args.recall)
+    return balanced.groupBy("label", "is_synthetic").count().orderBy("label", "is_synthetic")
+
+
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean, fill, split, scale, balance and reduce the extracts into train and test sets."""
     sets = training_sets.prepare(spark, args.extracts, args.output, args.recall)
@@ -179,6 +190,8 @@ def _stream_auc(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "export": (_export, ["tables", "output"]),
     "explore": (_explore, ["extracts", "output", "--rows"]),
+    "screen": (_screen, ["tables", "output", "--rows"]),
+    "balance": (_balance, ["tables", "output", "--recall", "--rows"]),
     "prepare": (_prepare, ["extracts", "output", "--recall", "--rows"]),
     "study": (_study, ["extracts", "output", "--models", "--recall", "--rows"]),
     "score": (_score, ["tables", "study", "output", "--rows"]),

@@ -58,7 +58,7 @@ def retrain(
     wins = new["auc"] is not None and new["auc"] > old["auc"]
     if wins:
         study.conclude()
-    rows = [("champion", *old.values(), not wins), ("challenger", *new.values(), wins)]
+    rows = [{"role": "champion", **old, "in_use": not wins}, {"role": "challenger", **new, "in_use": wins}]
     return publish(small_frame(spark, rows, _DECISION), f"{study_dir}/promotion")
 
 

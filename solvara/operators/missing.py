@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from solvara.functions.cells import count_missing, decimal_value, is_blank, is_finite, ratio_cells, ratio_name, trimmed
 from solvara.operators.layout import use_all_cores
 from solvara.operators.moments import Moments, fill_gaps
-from solvara.operators.statements import to_cells
-from solvara.schema import N_RATIOS, RATIOS, STATEMENT_KEY
+from solvara.operators.statements import every_position, name_ratios, to_cells
+from solvara.schema import RATIOS, STATEMENT_KEY
 
 log = logging.getLogger(__name__)
 
@@ -28,23 +28,22 @@ def missing_by_cause(extracts: DataFrame) -> DataFrame:
         .when(trimmed(text) == "?", _QUESTION)
         .otherwise(_UNREADABLE)
     )
-    cells = (
+    tallies = (
         use_all_cores(extracts, STATEMENT_KEY)
         .select(F.posexplode(ratio_cells()).alias("position", "text"))
         .withColumn("value", decimal_value(text))
-        .select("position", cause.alias("cause"))
+        .groupBy("position", cause.alias("cause"))
+        .agg(F.count("*").alias("n"))
     )
-    every_ratio = extracts.sparkSession.range(0, N_RATIOS, 1, 1).select(F.col("id").cast("int").alias("position"))
-    n_missing = F.count_if(F.col("cause") != _PRESENT)
     return (
-        cells.unionByName(every_ratio, allowMissingColumns=True)
+        tallies.unionByName(every_position(extracts.sparkSession), allowMissingColumns=True)
         .groupBy("position")
         .agg(
-            *(F.count_if(F.col("cause") == code).alias(name) for code, name in enumerate(_CAUSES)),
-            n_missing.alias("n_missing"),
-            F.try_divide(n_missing, F.count("cause")).alias("missing_share"),
+            *(F.expr(f"sum(if(cause = {code}, n, 0)) AS {name}") for code, name in enumerate(_CAUSES)),
+            F.expr(f"sum(if(cause != {_PRESENT}, n, 0)) AS n_missing"),
         )
-        .select(ratio_name("position").alias("attr"), *_CAUSES, "n_missing", "missing_share")
+        .withColumn("missing_share", F.expr("try_divide(n_missing, n_missing + n_present)"))
+        .transform(name_ratios)
     )
 
 

@@ -25,7 +25,7 @@ def _range_count(frame: DataFrame) -> int:
 
 
 def tally_in_ranges(rows: DataFrame, groups: Sequence[str], value: str, *counts: Column) -> DataFrame:
-    """The aggregates ``counts`` per group and distinct ``value``, with a ``range_no`` that rises with it.
+    """The aggregates ``counts`` per group and distinct non-null ``value``, with a ``range_no`` that rises with it.
 
     Each range holds about the same share of all distinct values. Since equal values are counted up first,
     no group has more than that many rows in one range, however the values are distributed.

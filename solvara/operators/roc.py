@@ -195,7 +195,7 @@ def sketched_areas(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group of a batch or a stream, the exact class counts and an estimate of ``auc`` from one pass.
 
     The estimate is the ROC area between evenly spaced quantiles of the two ``class_sketches``. Its error is
-    random, typically below 0.0003, whatever the scores and their order. Null if a class is absent.
+    random, typically a few ten-thousandths, whatever the scores and their order. Null if a class is absent.
     """
     shares = constant_array((step + 0.5) / SKETCH_SIZE for step in range(SKETCH_SIZE))
     has_both = F.expr("n_bankrupt > 0 AND n_surviving > 0")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from solvara.functions.cells import ratio_name
 from solvara.operators.moments import Moments, pool
 from solvara.operators.roc import evaluate_scores
-from solvara.operators.statements import present_cells
+from solvara.operators.statements import every_position, present_cells
 from solvara.schema import N_RATIOS
 
 N_SELECTED = 10
@@ -37,8 +37,8 @@ def ranks(merits: np.ndarray) -> np.ndarray:
 def auc_per_ratio(statements: DataFrame) -> DataFrame:
     """Per ratio, the ROC area of its present values as a score, and its ``strength`` in either direction."""
     scores = present_cells(statements, "label").withColumnRenamed("value", "score")
-    every_ratio = statements.sparkSession.range(0, N_RATIOS, 1, 1).select(F.col("id").cast("int").alias("position"))
-    return every_ratio.join(evaluate_scores(scores, ["position"]), "position", "left").select(
+    areas = evaluate_scores(scores, ["position"])
+    return every_position(statements.sparkSession).join(areas, "position", "left").select(
         ratio_name("position").alias("attr"),
         *(F.coalesce(count, F.lit(0)).alias(count) for count in ("n_bankrupt", "n_surviving")),
         "auc",

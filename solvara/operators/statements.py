@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvara.functions import draws
 from solvara.functions.cells import count_missing, parse_ratios, parse_ratios_literally, ratio_cells, ratio_name
 from solvara.operators.layout import COPIES_PER_RUN, repeat_rows, shuffle_tasks, use_all_cores
 from solvara.operators.ordered import running_totals, shuffled_positions, tally_in_ranges
-from solvara.schema import RATIOS, STATEMENT_KEY
+from solvara.schema import N_RATIOS, RATIOS, STATEMENT_KEY
 
 TRAIN_SHARE = 0.75
 N_FOLDS = 4
@@ -70,6 +70,11 @@ def present_cells(rows: DataFrame, *kept: str | Column) -> DataFrame:
     return to_cells(rows, *kept).where(F.col("value").isNotNull())
 
 
+def every_position(spark: SparkSession) -> DataFrame:
+    """The ``position`` of each ratio, for results that list a ratio even if it has no cells."""
+    return spark.range(N_RATIOS, numPartitions=1).select(F.col("id").cast("int").alias("position"))
+
+
 def name_ratios(result: DataFrame, names: Sequence[str] = RATIOS) -> DataFrame:
     """The result with the ratio's name, ``attr``, in place of its ``position``."""
     return result.withColumn("position", ratio_name("position", names)).withColumnRenamed("position", "attr")

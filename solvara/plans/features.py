@@ -5,18 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvara.functions.arrays import numbered_columns
+from solvara.jobs.balancing import store_balanced
 from solvara.jobs.scoring import prepare_filings, store_preparation
 from solvara.models.across_years import last_year_split
-from solvara.models.history import History, read_history, read_statements
+from solvara.models.history import read_history, read_statements
 from solvara.operators.components import N_COMPONENTS, NEGLIGIBLE, covariance, project
 from solvara.operators.missing import fill_with_means
 from solvara.operators.neighbours import nearest_neighbours
-from solvara.operators.oversampling import NEIGHBOUR_KEY, balance, minority_class
+from solvara.operators.oversampling import NEIGHBOUR_KEY, minority_class
 from solvara.operators.statements import complete_statements, fold_of, labelled_keys, split_each_class, split_of
 from solvara.schema import N_RATIOS, RATIOS, STATEMENT_KEY
 from solvara.sources.scratch import materialize, run_folder
 from solvara.sources.tables import read_table, small_frame
-from solvara.sources.versions import publish
 
 # The share of true neighbours that approximate searches aim for.
 RECALL = 0.96
@@ -58,22 +58,22 @@ def unit_deviation_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find exactly the five most similar minority statements of each minority statement."""
-    return _minority_neighbours(read_history(spark, data_dir), recall=None)
+    return _minority_neighbours(spark, data_dir, recall=None)
 
 
 def minority_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly the five nearest minority neighbours, for a minority too large to search in full."""
-    return _minority_neighbours(read_history(spark, data_dir), RECALL)
+    return _minority_neighbours(spark, data_dir, RECALL)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scaled statements balanced by synthetic minority rows, and return the synthetic ones."""
-    return _synthetic_rows(read_history(spark, data_dir), recall=None)
+    return _synthetic_rows(spark, data_dir, recall=None)
 
 
 def smote_oversample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``smote_oversample``, with approximate neighbours, for a minority of millions."""
-    return _synthetic_rows(read_history(spark, data_dir), RECALL)
+    return _synthetic_rows(spark, data_dir, RECALL)
 
 
 def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much variance each principal component carries, to judge whether ten are enough."""
+    """Show how much variance each principal component carries, to tell whether ten are enough."""
     variances = read_history(spark, data_dir).principal_axes().variances
     running = np.cumsum(variances)
     total = running[-1]
@@ -133,14 +133,14 @@ def prepare_new_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_filings(read_table(spark, data_dir, "filings"), path)
 
 
-def _minority_neighbours(history: History, recall: float | None) -> DataFrame:
+def _minority_neighbours(spark: SparkSession, data_dir: str, recall: float | None) -> DataFrame:
+    history = read_history(spark, data_dir)
     label = minority_class(history.class_sizes)
     minority = materialize(history.scaled().where(F.col("label") == label))
     return nearest_neighbours(minority, STATEMENT_KEY, history.class_sizes[label], recall=recall)
 
 
-def _synthetic_rows(history: History, recall: float | None) -> DataFrame:
-    path = run_folder(history.statements.sparkSession, "balanced")
-    balanced = publish(balance(history.scaled(), history.class_sizes, recall), path)
+def _synthetic_rows(spark: SparkSession, data_dir: str, recall: float | None) -> DataFrame:
+    balanced = store_balanced(read_table(spark, data_dir, "yearly_ratios"), run_folder(spark, "balancing"), recall)
     base_key = [F.col(key).alias(f"base_{key}") for key in STATEMENT_KEY]
     return balanced.where("is_synthetic").select("label", *base_key, *NEIGHBOUR_KEY, "gap", "features")

@@ -30,6 +30,7 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         settings={
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            # Parsing makes much short-lived garbage, which would otherwise be left to fill the whole heap.
             "spark.driver.extraJavaOptions": "-Xmn1g",
             "spark.sql.shuffle.partitions": str(cores),
             # The default page suits large partitions; every small task would allocate tens of megabytes.

@@ -5,6 +5,7 @@ that stops halfway leaves the previous version readable, and a rerun cannot doub
 deleted here: retiring old versions is left to the storage's retention rules.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from solvara.session import concurrently
 from solvara.sources.files import list_names, read_json, write_json
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -62,6 +65,7 @@ def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
     """Replace the table at ``path`` by the frame, and return the stored rows."""
     with Versions(frame.sparkSession, path).writing() as folder:
         write_parquet(frame, folder, partition_by)
+    log.info("Published %s", path)
     return read_parquet(frame.sparkSession, folder)
 
 

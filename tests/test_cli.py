@@ -20,6 +20,12 @@ def test_from_extracts_to_scores(tiny_dir, tmp_path, capsys):
     assert capsys.readouterr().out.count("logistic_regression") == 3
 
 
+@pytest.mark.parametrize(("command", "printed"), [("screen", "sparse"), ("balance", "true"), ("merge", "filing_id")])
+def test_jobs_on_the_tables_print_their_outcome(tiny_dir, tmp_path, capsys, command, printed):
+    assert main([command, tiny_dir, str(tmp_path)]) == 0
+    assert printed in capsys.readouterr().out
+
+
 def test_an_analysis_can_be_published_and_shown_again(tiny_dir, tmp_path, capsys):
     assert main(["analyse", "class_balance", tiny_dir, "--output", str(tmp_path)]) == 0
     printed = capsys.readouterr().out
