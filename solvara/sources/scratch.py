@@ -29,3 +29,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now and keep it in the shared folder, for work that reads it several times."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and later passes read only the columns and rows they need."""
+    path = run_folder(frame.sparkSession, "table")
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
