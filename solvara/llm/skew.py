@@ -1,0 +1,45 @@
+"""Joins and group figures that stay spread over the cluster when one key holds most of the rows.
+
+Rows are salted by a second column, and each key is served only to the salts that occur with it. A rare
+key therefore costs one row, and a hot key one row per salt. Nothing is broadcast, and nobody has to
+know which keys are hot. Both functions read their rows twice, so pass a stored or cheap frame.
+"""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from solvara.operators.layout import shuffle_tasks
+
+_SALT = "_salt"
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(F.hash(F.xxhash64(spread_by)), F.lit(2 * shuffle_tasks(rows))))
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join ``table``, which has one row per ``key``, to the rows."""
+    salted = _salted(rows, spread_by)
+    served = salted.select(key, _SALT).distinct().join(table, key)
+    return salted.join(served, [key, _SALT], "left").drop(_SALT)
+
+
+def with_group_figures(
+    rows: DataFrame,
+    key: str,
+    spread_by: str,
+    figures: Mapping[str, tuple[Column, Callable[[str], Column]]],
+    having: Column | None = None,
+) -> DataFrame:
+    """Add figures of each row's group, and keep only the groups whose figures satisfy ``having``.
+
+    A figure is given as the aggregate over a part of a group and the function that combines the parts.
+    Rows with equal ``spread_by`` lie in one part, so distinct counts of that column may be summed.
+    """
+    salted = _salted(rows, spread_by)
+    parts = salted.groupBy(key, _SALT).agg(*(partial.alias(name) for name, (partial, _) in figures.items()))
+    group = Window.partitionBy(key)
+    whole = parts.withColumns({name: combine(name).over(group) for name, (_, combine) in figures.items()})
+    return salted.join(whole if having is None else whole.where(having), [key, _SALT]).drop(_SALT)
