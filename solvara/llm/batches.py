@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 6 * 2**20
 _ROW_BYTES = 32
 
 
@@ -36,7 +36,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and the offsets at which each text starts and the last one ends."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -50,3 +50,16 @@ def strings_from(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` for each pair, one after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order of appearance, and each value's position among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit values: the output function of SplitMix64."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvara.llm.corpus import read_documents
+from solvara.llm.backoff_automaton import score_documents
+from solvara.llm.corpus import read_documents, read_labels
 from solvara.llm.exact_dedup import exact_duplicates
 from solvara.llm.language_id import identify_languages, learn_profiles
+from solvara.llm.licenses import scan_licenses
 from solvara.llm.line_templates import drop_recurring_lines
 from solvara.llm.quality_rules import clean_lines
 from solvara.llm.simhash import near_duplicates
+from solvara.llm.stages import judge_quality, lay_out_sequences, mix_languages
 from solvara.operators.layout import use_all_cores
 
 
@@ -20,6 +23,11 @@ def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
 
+def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's domain posteriors, and the rate and number of copies that give the target mix."""
+    return mix_languages(_documents_on_all_cores(spark, data_dir), read_labels(spark, data_dir))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template occurs in three documents or more."""
     return drop_recurring_lines(read_documents(spark, data_dir))
@@ -32,6 +40,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the documents labelled good, and whether it is kept."""
+    return judge_quality(_documents_on_all_cores(spark, data_dir), read_labels(spark, data_dir))
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the smallest id among its near copies."""
     groups = near_duplicates(_documents_on_all_cores(spark, data_dir))
@@ -43,6 +56,21 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(_documents_on_all_cores(spark, data_dir))
 
 
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model of the corpus. A tenth is held out from learning."""
+    return score_documents(_documents_on_all_cores(spark, data_dir), held_out=_fold(10) == 0)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its coverage and span."""
+    return scan_licenses(_documents_on_all_cores(spark, data_dir))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a sequence of 2,048 tokens."""
+    return lay_out_sequences(_documents_on_all_cores(spark, data_dir))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of identical texts, of which the one with the largest id is kept."""
     return exact_duplicates(read_documents(spark, data_dir), keep="largest")
