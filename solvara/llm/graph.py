@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solvara.llm.skew import spread_join
+from solvara.operators.skew import spread_join
 from solvara.sources.scratch import store
 
 LINKS_PER_TASK = 1_000_000

@@ -24,8 +24,8 @@ from solvara.functions import draws
 from solvara.llm.batches import BLOCK_BYTES, split_words
 from solvara.llm.corpus import sample_ids, texts
 from solvara.llm.count_join import MAX_FAN_OUT, MESSAGES, CountJoin
-from solvara.llm.skew import spread_join
 from solvara.llm.token_blocks import Block, NGrams, read_blocks, store_blocks, with_answers
+from solvara.operators.skew import spread_join
 from solvara.sources.scratch import store
 
 _SHAPES = (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from solvara.functions.arrays import count_at_most
 from solvara.llm.corpus import texts
-from solvara.llm.skew import spread_join, with_group_figures
+from solvara.operators.skew import spread_join, with_group_figures
 from solvara.sources.scratch import store
 
 _VARIABLE = r"[0-9@]|://"

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from solvara.llm.corpus import texts
 from solvara.llm.graph import connected_components
-from solvara.llm.skew import spread_join, with_group_figures
 from solvara.operators.layout import shuffle_tasks
+from solvara.operators.skew import spread_join, with_group_figures
 from solvara.sources.scratch import store
 from solvara.sources.tables import small_frame
 
