@@ -1,11 +1,15 @@
 """Euclidean distances between bounded blocks of vectors, for use inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
-import pyarrow as pa
 
 # Bounds the rounding error of a distance computed by matrix product, relative to the squared lengths.
 _ROUNDING = 1e-12
 _PAIRS_AT_ONCE = 2**19
+_LLOYD_STEPS = 6
+# Stands in for an infinite radius, and can be squared.
+_UNBOUNDED = 1e150
 
 
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -45,30 +49,80 @@ def closest(
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
-def cells_in_reach(queries: np.ndarray, radii: np.ndarray, centres: np.ndarray, home: int, most: int) -> pa.Array:
-    """For each query of the cell ``home``, the cells that may hold a point within its radius.
-
-    A cell lies wholly beyond the plane halfway between its centre and the home centre, so it is out of
-    reach if that plane is. Of the others the ``most`` nearest are listed, or all if the radius is
-    infinite, as it is for a query that has not found enough neighbours yet.
-    """
-    offsets = centres - centres[home]
-    separations = np.sqrt(_lengths(offsets))
-    slack = _ROUNDING * _lengths(offsets).max()
-    lists = []
+def nearest_centres(rows: np.ndarray, centres: np.ndarray, place: int = 0) -> np.ndarray:
+    """For each row, the index of the nearest centre, or of that at a later ``place`` by distance."""
     step = max(1, _PAIRS_AT_ONCE // len(centres))
-    for start in range(0, len(queries), step):
-        chunk, radius = queries[start : start + step] - centres[home], radii[start : start + step, None]
-        farther_by = separations**2 - 2 * chunk @ offsets.T
-        bounded = np.isfinite(radius)
-        within = farther_by <= 2 * separations * np.where(bounded, radius, 0) * (1 + 1e-9) + slack
-        if most < len(centres):
-            within &= farther_by <= np.partition(farther_by, most - 1, axis=1)[:, [most - 1]]
-        within |= ~bounded
-        within[:, home] = True
-        ends = np.concatenate([[0], np.cumsum(within.sum(axis=1))]).astype(np.int32)
-        lists.append(pa.ListArray.from_arrays(ends, np.nonzero(within)[1].astype(np.int32)))
-    return pa.concat_arrays(lists)
+    chunks = (squared_distances(rows[start : start + step], centres) for start in range(0, len(rows), step))
+    found = [chunk.argpartition(place, axis=1)[:, place].copy() if place else chunk.argmin(axis=1) for chunk in chunks]
+    return np.concatenate(found)
+
+
+def cluster_centres(sample: np.ndarray, rows_per_centre: int, seed: int) -> np.ndarray:
+    """K-means centres, one for so many distinct rows of the sample. The order of the rows does not matter."""
+    sample = np.random.default_rng(seed).permutation(np.unique(sample, axis=0))
+    centres = sample[::rows_per_centre]
+    for _ in range(_LLOYD_STEPS):
+        homes = nearest_centres(sample, centres)
+        _, sizes = np.unique(homes, return_counts=True)
+        centres = np.add.reduceat(sample[homes.argsort(kind="stable")], sizes.cumsum() - sizes) / sizes[:, None]
+    return centres
+
+
+class Nearest:
+    """The ``count`` nearest members that each query has met so far, by distance and then by key."""
+
+    def __init__(self, queries: np.ndarray, count: int, n_keys: int) -> None:
+        self.queries = queries
+        self.distances = np.full((len(queries), count), np.inf)
+        self.keys = np.zeros((len(queries), count, n_keys), np.int64)
+
+    @property
+    def radii(self) -> np.ndarray:
+        """How far from each query a further member may be and still count."""
+        return self.distances[:, -1]
+
+    def compare(self, keys: np.ndarray, members: np.ndarray, asking: np.ndarray | None = None) -> None:
+        """Let the ``asking`` queries (default: all) meet a block of members, which come in order of their keys."""
+        asking = np.arange(len(self.queries)) if asking is None else asking
+        _, count, n_keys = self.keys.shape
+        query, member, distance = closest(self.queries[asking], members, count, self.radii[asking])
+        changed = asking[np.flatnonzero(np.bincount(query))]
+        query = np.concatenate([np.repeat(changed, count), asking[query]])
+        distance = np.concatenate([self.distances[changed].ravel(), distance])
+        keys = np.concatenate([self.keys[changed].reshape(-1, n_keys), keys[member]])
+        order = np.lexsort((*keys.T[::-1], distance, query))
+        best = order[query[order].searchsorted(changed)[:, None] + np.arange(count)]
+        self.distances[changed], self.keys[changed] = distance[best], keys[best]
+
+    def visits(
+        self, asking: np.ndarray, centres: np.ndarray, most: int | None, extents: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Cells around ``centres``, each with those of the ``asking`` queries that still have to visit it.
+
+        Every query first visits its home, the cell of its nearest centre. The other cells follow, nearest
+        first, and each is judged by the radii as they have shrunk by then. A cell lies wholly beyond the
+        plane halfway between its centre and the home's, and within its extent of its centre. With
+        ``most``, a query visits no more than that many of its nearest cells.
+        """
+        origin = np.median(centres, axis=0)
+        queries, centres = self.queries[asking] - origin, centres - origin
+        lengths, homes = _lengths(queries), nearest_centres(queries, centres)
+        to_home, to_farthest = _lengths(queries - centres[homes]), np.inf
+        if most is not None and most < len(centres):
+            to_farthest = _lengths(queries - centres[nearest_centres(queries, centres, most - 1)])
+        for cell in np.flatnonzero(np.bincount(homes)):
+            yield cell, asking[homes == cell]
+        slack = _ROUNDING * (lengths + _lengths(centres).max())
+        for cell in _lengths(centres - np.median(centres[homes[::64]], axis=0)).argsort():
+            radii = np.minimum(self.radii[asking], _UNBOUNDED) * (1 + 1e-9)
+            to_cell = lengths + _lengths(centres[cell]) - 2 * (queries @ centres[cell]) - slack
+            apart = np.sqrt(_lengths(centres - centres[cell]))[homes]
+            needed = (homes != cell) & (to_cell <= to_farthest)
+            needed &= to_cell - to_home <= (2 * apart + _ROUNDING * radii) * radii
+            if extents is not None:
+                needed &= to_cell <= (radii + extents[cell]) ** 2
+            if needed.any():
+                yield cell, asking[needed]
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:

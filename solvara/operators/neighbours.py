@@ -3,44 +3,26 @@
 Rows have unique integer keys and an array ``features``. Distances are computed in bounded blocks inside
 tasks, and only a block's few best matches ever leave it; no table of all pairs exists at any time.
 
-A small set is broadcast as a single block. A large one is divided into cells around k-means centres
-(Lu, Shen, Chen and Ooi, VLDB 2012). Each row first searches its own cell, which bounds how far its
-neighbours can be, and then visits only the cells that reach within that bound. In many dimensions most
-cells do, so exact search stays close to quadratic in arithmetic. Approximate search visits just the
-nearest of those cells: as many as an exactly searched sample shows to be enough.
+A small set is broadcast as a single block. A large one is stored once as blocks of nearby rows, which
+tasks read as far as their queries need them; see ``solvara.operators.cell_index``. Both give the same rows.
 """
 
 import logging
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from solvara.functions import draws
-from solvara.functions.arrays import constant_array, to_matrix
-from solvara.functions.distances import cells_in_reach, closest, squared_distances
-from solvara.operators.layout import first_rows, fixed_layout, training_tasks
-from solvara.schema import N_RATIOS
-from solvara.sources.scratch import materialize
+from solvara.functions.distances import Nearest
+from solvara.operators.cell_index import CellIndex, keys_and_features, match_rows
+from solvara.operators.layout import first_rows
 
 log = logging.getLogger(__name__)
 
 N_NEIGHBOURS = 5
 BROADCAST_ROWS = 32_768
-BLOCK_ROWS = 16_384
-CELL_ROWS = 8_192
-MAX_CELLS = 16_384
-MAX_TASKS = 65_536
 _SLOW_EXACT_ROWS = 1_000_000
-_TRAINING_ROWS_PER_CELL = 128
-_CALIBRATION_ROWS = 512
-_CHUNK_ROWS = 512
 
 
 def nearest_neighbours(
@@ -55,16 +37,30 @@ def nearest_neighbours(
     if recall is None and n_points > _SLOW_EXACT_ROWS:
         log.warning("An exact search among %d rows takes nearly quadratic time; consider setting a recall.", n_points)
     points = points.select(*keys, "features")
+    types = [dtype for _, dtype in points.dtypes[:-1]]
+    names = [*keys, "rank", *neighbour_keys(keys), "distance"]
+    schema = ", ".join(map(" ".join, zip(names, [*types, "int", *types, "double"])))
     # Ties go to the lower key, so among identical rows only the first k + 1 can be anybody's neighbour.
-    candidates = _first_of_identical(points, keys, k + 1)
     if n_points <= (BROADCAST_ROWS if recall is None else k + 1):
-        matches = _search_broadcast(points, candidates, keys, k + 1)
-    else:
-        matches = _CellSearch(materialize(candidates), keys, k + 1, recall).search(points)
-    other_keys = neighbour_keys(keys)
-    is_other = F.array(*keys) != F.array(*other_keys)
-    ranked = first_rows(matches.where(is_other), keys, ["distance", *other_keys], k)
-    return ranked.select(*keys, "rank", *other_keys, "distance")
+        candidates = _first_of_identical(points, keys, k + 1).toArrow().sort_by([(key, "ascending") for key in keys])
+        block = points.sparkSession.sparkContext.broadcast(candidates)
+
+        def search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for queries in map(pa.table, batches):
+                nearest = Nearest(keys_and_features(queries, keys)[1], k + 1, len(keys))
+                nearest.compare(*keys_and_features(block.value, keys))
+                yield from match_rows(queries, keys, nearest).rename_columns(names).to_batches()
+
+        return points.mapInArrow(search_block, schema)
+
+    index = CellIndex(points, keys, n_points, lambda placed: _first_of_identical(placed, keys, k + 1))
+    cells, reach = index.cells, None if recall is None else index.reach_for(recall, k + 1)
+
+    def search_cells(queries: pa.Table) -> pa.Table:
+        nearest = cells.search(keys_and_features(queries, keys)[1], k + 1, reach)
+        return match_rows(queries, keys, nearest).rename_columns(names)
+
+    return index.nearby_groups().applyInArrow(search_cells, schema)
 
 
 def neighbour_keys(keys: Sequence[str]) -> list[str]:
@@ -77,161 +73,3 @@ def _first_of_identical(points: DataFrame, keys: Sequence[str], n: int) -> DataF
     # Grouping by a 128-bit hash is many times faster than sorting by the arrays themselves.
     halves = {f"hash{half}": F.xxhash64(F.lit(half), "features") for half in range(2)}
     return first_rows(points.withColumns(halves), list(halves), keys, n).select(*points.columns)
-
-
-def _match_schema(points: DataFrame, keys: Sequence[str]) -> StructType:
-    types = [points.schema[key].dataType for key in keys]
-    columns = zip([*keys, *neighbour_keys(keys), "distance"], [*types, *types, DoubleType()])
-    return StructType([StructField(name, data_type) for name, data_type in columns])
-
-
-def _matches(queries: pa.Table, block: pa.Table, keys: Sequence[str], count: int) -> pa.Table:
-    """The ``count`` closest rows of a block for each query, within its ``radius`` if it has one."""
-    block = block.sort_by([(key, "ascending") for key in keys])
-    radii = queries["radius"].to_numpy() if "radius" in queries.column_names else None
-    query, member, distance = closest(to_matrix(queries["features"]), to_matrix(block["features"]), count, radii)
-    columns = [*(queries[key].take(query) for key in keys), *(block[key].take(member) for key in keys), distance]
-    return pa.table(columns, names=[*keys, *neighbour_keys(keys), "distance"])
-
-
-def _search_broadcast(points: DataFrame, candidates: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    context = points.sparkSession.sparkContext
-    block = context.broadcast(candidates.toArrow())
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _matches(pa.Table.from_batches([batch]), block.value, keys, count).to_batches()
-
-    return points.mapInArrow(search, _match_schema(points, keys))
-
-
-class _CellSearch:
-    """Candidates divided into cells, and oversized cells into blocks of about ``BLOCK_ROWS`` at most."""
-
-    def __init__(self, candidates: DataFrame, keys: Sequence[str], count: int, recall: float | None) -> None:
-        self._keys, self._count = keys, count
-        self._context = candidates.sparkSession.sparkContext
-        n_candidates = candidates.count()
-        # Exact search visits most cells, so few large ones shuffle least; approximate search skips more
-        # of the data the smaller they are.
-        cell_rows = CELL_ROWS if recall is None else min(CELL_ROWS, 4 * math.isqrt(n_candidates))
-        centres = self._fit_centres(candidates, n_candidates, min(math.ceil(n_candidates / cell_rows), MAX_CELLS))
-        self._n_cells = len(centres)
-        self._centres = self._context.broadcast(centres)
-        self._members = materialize(candidates.withColumn("cell", self._home_cell()))
-        self._blocks = self._parts_per_cell(self._members)
-        self._max_visits = self._n_cells if recall is None else self._visits_needed(recall)
-
-    def search(self, points: DataFrame) -> DataFrame:
-        """The best matches of every point in every block that it has to visit."""
-        keys, count = self._keys, self._count
-        visits = materialize(self._plan_visits(points)).withColumn("cell", F.explode("cells")).drop("cells")
-        every_block = F.explode(F.sequence(F.lit(0), _per_cell(self._blocks) - 1))
-        return self._visit_blocks(
-            visits.withColumn("block", every_block),
-            self._parts_per_cell(visits),
-            lambda queries, block: _matches(queries, block, keys, count),
-            _match_schema(points, keys),
-        )
-
-    def _fit_centres(self, candidates: DataFrame, n_candidates: int, n_cells: int) -> np.ndarray:
-        n_wanted = min(n_candidates, _TRAINING_ROWS_PER_CELL * n_cells)
-        drawn = candidates.where(draws.uniform("centres", *self._keys) < n_wanted / n_candidates)
-        # Spark ML's k-means fails if two of the rows that it starts from are equal.
-        distinct = _first_of_identical(drawn, self._keys, 1)
-        training = fixed_layout(distinct, self._keys, training_tasks(n_wanted, N_RATIOS))
-        n_cells = min(n_cells, training.count())
-        if n_cells < 2:
-            return np.array([candidates.first().features])
-        kmeans = KMeans(k=n_cells, initMode="random", maxIter=6, solver="block", seed=draws.SEED)
-        model = kmeans.fit(training.select(array_to_vector("features").alias("features")))
-        return np.unique(model.clusterCenters(), axis=0)
-
-    def _home_cell(self) -> Column:
-        centres = self._centres
-
-        def nearest_centre(lists: pa.Array) -> pa.Array:
-            chunks = np.array_split(to_matrix(lists), math.ceil(len(lists) / _CHUNK_ROWS))
-            cells = [squared_distances(chunk, centres.value).argmin(axis=1) for chunk in chunks]
-            return pa.array(np.concatenate(cells), pa.int32())
-
-        return F.arrow_udf(nearest_centre, "INT")("features")
-
-    def _parts_per_cell(self, rows: DataFrame) -> np.ndarray:
-        """Into how many parts of ``BLOCK_ROWS`` the rows of each cell must be cut."""
-        parts = np.ones(self._n_cells, dtype=int)
-        for cell, n_rows in rows.groupBy("cell").count().collect():
-            parts[cell] = math.ceil(n_rows / BLOCK_ROWS)
-        return parts
-
-    def _visits_needed(self, recall: float) -> int:
-        """How many of its nearest cells hold that share of a row's true neighbours, judged on a sample."""
-        keys, count = self._keys, self._count
-        sample = self._members.orderBy(draws.key_hash("calibration", *keys)).limit(_CALIBRATION_ROWS)
-        queries = to_matrix(sample.toArrow()["features"])
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                batch = batch.sort_by("cell")
-                query, member, distance = closest(queries, to_matrix(batch["features"]), count)
-                yield pa.record_batch({"query": query, "cell": batch["cell"].take(member), "distance": distance})
-
-        matches = self._members.mapInArrow(search, "query BIGINT, cell INT, distance DOUBLE")
-        true = first_rows(matches, ["query"], ["distance", "cell"], count).where(F.col("rank") > 1).toArrow()
-        place_of_cell = squared_distances(queries, self._centres.value).argsort(axis=1).argsort(axis=1)
-        places = place_of_cell[true["query"].to_numpy(), true["cell"].to_numpy()]
-        return int(np.quantile(places, recall, method="higher")) + 1
-
-    def _plan_visits(self, points: DataFrame) -> DataFrame:
-        """Each point with the ``radius`` that one block of its own cell proves, and the ``cells`` within it."""
-        keys, count, centres, max_visits = self._keys, self._count, self._centres, self._max_visits
-
-        def plan(queries: pa.Table, block: pa.Table) -> pa.Table:
-            features = to_matrix(queries["features"])
-            radii = np.full(len(features), np.inf)
-            if block.num_rows >= count:
-                radii = closest(features, to_matrix(block["features"]), count)[2][count - 1 :: count]
-            cells = cells_in_reach(features, radii, centres.value, queries["cell"][0].as_py(), max_visits)
-            return queries.select([*keys, "features"]).append_column("radius", [radii]).append_column("cells", cells)
-
-        points = materialize(points.withColumn("cell", self._home_cell()))
-        schema = StructType([StructField(field.name, field.dataType) for field in points.drop("cell").schema])
-        return self._visit_blocks(
-            points.withColumn("block", self._own_block()),
-            np.ceil(self._parts_per_cell(points) / self._blocks).astype(int),
-            plan,
-            schema.add("radius", DoubleType()).add("cells", ArrayType(IntegerType())),
-            skip_empty_blocks=False,
-        )
-
-    def _own_block(self) -> Column:
-        return draws.choice(_per_cell(self._blocks), "block", *self._keys)
-
-    def _visit_blocks(
-        self,
-        visitors: DataFrame,
-        slices: np.ndarray,
-        work: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType,
-        skip_empty_blocks: bool = True,
-    ) -> DataFrame:
-        """Run ``work`` on each block with its visitors, cut into ``slices`` per cell to bound both sides."""
-        group = ["cell", "block", "slice"]
-        visitors = visitors.withColumn("slice", draws.choice(_per_cell(slices), "slice", *self._keys))
-        blocks = self._members.withColumn("block", self._own_block()).withColumn(
-            "slice", F.explode(F.sequence(F.lit(0), _per_cell(slices) - 1))
-        )
-
-        def visit(queries: pa.Table, block: pa.Table) -> pa.Table:
-            if queries.num_rows == 0 or (skip_empty_blocks and block.num_rows == 0):
-                return pa.table({})
-            return work(queries, block)
-
-        # The work lies in the arithmetic, which sizing the tasks by their bytes would not see.
-        tasks = int(min(self._blocks @ slices, MAX_TASKS))
-        visitors, blocks = (side.repartition(tasks, *group).groupBy(*group) for side in (visitors, blocks))
-        return visitors.cogroup(blocks).applyInArrow(visit, schema)
-
-
-def _per_cell(numbers: np.ndarray) -> Column:
-    return constant_array(numbers, "int")[F.col("cell")]

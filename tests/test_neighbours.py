@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from solvara.operators import neighbours
+from solvara.operators import cell_index, neighbours
 from solvara.plans import features
 from solvara.sources.scratch import materialize
 from solvara.sources.tables import small_frame
@@ -35,10 +35,11 @@ def awkward_points():
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    """Make a few hundred points take the way that millions take."""
+    """Make a few hundred points take the way that billions take: stored blocks under two levels of cells."""
     monkeypatch.setattr(neighbours, "BROADCAST_ROWS", 10)
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 80)
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(cell_index, "CELL_ROWS", 40)
+    monkeypatch.setattr(cell_index, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(cell_index, "MIN_CELLS_PER_REGION", 2)
 
 
 def test_broadcast_search_is_exact(spark):
@@ -49,6 +50,15 @@ def test_search_in_cells_is_exact(spark, small_blocks):
     assert search(spark, awkward_points()) == brute_force(awkward_points())
 
 
+def test_both_levels_grow_with_the_root_of_the_cells_and_each_row_is_stored_once(spark, small_blocks):
+    points = np.random.default_rng(0).normal(size=(4000, 5))
+    rows = small_frame(spark, enumerate(points), "id BIGINT, features ARRAY<DOUBLE>")
+    cells = cell_index.CellIndex(rows, ["id"], len(points), lambda placed: placed).cells
+    assert len(cells.region_centres) == 10 and 90 < sum(len(cells.cell_centres(n)) for n in range(10)) < 120
+    blocks = spark.read.parquet(f"{cells.folder}/blocks")
+    assert blocks.selectExpr("sum(length(features))").first()[0] == points.nbytes
+
+
 def test_identical_points_in_cells(spark, small_blocks):
     points = np.ones((200, 3))
     assert search(spark, points) == brute_force(points)
@@ -61,7 +71,10 @@ def test_few_points_get_all_the_others(spark, count, recall):
     assert search(spark, points, recall=recall) == brute_force(points)
 
 
-def test_approximate_search_reaches_its_recall_and_repeats(spark):
+@pytest.mark.parametrize("levels", [1, 2])
+def test_approximate_search_reaches_its_recall_and_repeats(spark, request, levels):
+    if levels == 2:
+        request.getfixturevalue("small_blocks")
     points = np.random.default_rng(1).normal(size=(3000, 12))
     found = search(spark, points, recall=0.9)
     fifth = np.sort(plain.distances(points), axis=1)[:, 4]
