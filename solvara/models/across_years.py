@@ -1,11 +1,13 @@
 """Validation across time: everything is learned from some yearly extracts and judged on another."""
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solvara.functions.arrays import constant_array
 from solvara.models.held_out import LinearTrial, PartSplit, held_out_scores
 from solvara.models.linear import PENALTY
 from solvara.operators.components import principal_axes
@@ -17,36 +19,44 @@ from solvara.sources.tables import small_frame
 
 PENALTIES = (0.1, 0.01, 0.001)
 COMPONENT_COUNTS = (5, 10, 20)
+YEARS_AT_ONCE = 64
 
 
-def year_splits(statements: DataFrame) -> list[PartSplit]:
-    """Each year of the labelled statements held out in turn, from a single pass."""
-    moments = measure_parts(statements, ["year_no", "label"])
-    return [PartSplit.of(year_no, moments) for year_no in sorted({year for year, _ in moments})]
+def hold_out_years(statements: DataFrame, years: Sequence[int]) -> tuple[DataFrame, list[PartSplit]]:
+    """The statements with a ``part`` for each given year and part 0 for all others, and each year's split."""
+    statements = statements.withColumn("part", F.array_position(constant_array(years, "int"), F.col("year_no")))
+    moments = measure_parts(statements, ["part", "label"])
+    return statements, [PartSplit.of(part, moments) for part in range(1, len(years) + 1)]
 
 
-def last_year_split(statements: DataFrame) -> PartSplit:
-    """The latest year held out against the earlier ones."""
-    moments = measure_parts(statements, ["year_no", "label"])
-    return PartSplit.of(max((year for year, _ in moments), default=None), moments)
+def hold_out_last_year(statements: DataFrame) -> tuple[DataFrame, PartSplit]:
+    """Like ``hold_out_years``, for the latest year against all earlier ones."""
+    statements, (split,) = hold_out_years(statements, [statements.agg(F.max("year_no")).first()[0] or 0])
+    return statements, split
 
 
 def compare_penalties(statements: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:
-    """The held-out ROC area of a logistic model on all ratios, for each year and penalty."""
-    trials = [LinearTrial(split, penalty) for split in year_splits(statements) for penalty in penalties]
-    rows = [
-        (trial.split.part, trial.penalty, trial.split.n_train, trial.split.n_test, trial.split.test[1].n_rows, auc)
-        for trial, auc in zip(trials, _held_out_areas(statements, trials))
-    ]
+    """The held-out ROC area of a logistic model on all ratios, for each year and penalty.
+
+    The models of ``YEARS_AT_ONCE`` years share their passes, so any number of years takes bounded memory.
+    """
+    years = sorted(row.year_no for row in statements.select("year_no").distinct().collect())
+    rows = []
+    for wave in itertools.batched(years, YEARS_AT_ONCE):
+        parted, splits = hold_out_years(statements, wave)
+        trials = [LinearTrial(split, penalty) for split in splits for penalty in penalties]
+        for trial, auc in zip(trials, _held_out_areas(parted, trials)):
+            split = trial.split
+            rows.append((wave[split.part - 1], trial.penalty, split.n_train, split.n_test, split.test[1].n_rows, auc))
     schema = "year_no INT, penalty DOUBLE, n_train BIGINT, n_test BIGINT, n_test_bankrupt BIGINT, auc DOUBLE"
     return small_frame(statements.sparkSession, rows, schema)
 
 
 def compare_feature_sets(statements: DataFrame) -> DataFrame:
     """The last year's ROC area with all ratios, the best ten by ANOVA, and 5, 10 or 20 whitened components."""
-    split = last_year_split(statements)
+    statements, split = hold_out_last_year(statements)
     scaling = split.scaling
-    earlier = statements.where(F.col("year_no") != split.part).select(scaling.scaled().alias("features"))
+    earlier = statements.where(F.col("part") != split.part).select(scaling.scaled().alias("features"))
     principal = principal_axes(earlier, scaling.scaled_means)
     deviations = np.sqrt(principal.variances)
     whitened = np.divide(principal.axes, deviations, out=np.zeros_like(principal.axes), where=deviations > 0)
@@ -64,6 +74,6 @@ def compare_feature_sets(statements: DataFrame) -> DataFrame:
 
 def _held_out_areas(statements: DataFrame, trials: Sequence[LinearTrial]) -> list[float | None]:
     """Each trial's exact ROC area on its held-out year; None if either side lacks a class."""
-    scores = materialize(held_out_scores(statements, "year_no", trials))
+    scores = materialize(held_out_scores(statements, "part", trials))
     areas = dict(evaluate_scores(scores, ["trial"]).select("trial", "auc").collect())
     return [areas[index] if trial.split.is_learnable else None for index, trial in enumerate(trials)]

@@ -24,7 +24,6 @@ from solvara.functions.draws import SEED
 from solvara.models.held_out import LinearTrial, PartSplit, held_out_scores
 from solvara.models.tree_nodes import read_nodes
 from solvara.operators.components import N_COMPONENTS
-from solvara.operators.layout import training_tasks
 from solvara.operators.moments import measure_parts
 
 type Setting = Mapping[str, float | int | str]
@@ -66,10 +65,6 @@ class Classifier(ABC):
     def estimator(self, setting: Setting) -> Estimator:
         """The Spark ML estimator for one setting."""
 
-    def tasks(self, n_rows: int) -> int:
-        """Over how many tasks a training set of this size should be spread."""
-        return training_tasks(n_rows, N_COMPONENTS)
-
     def fit(self, rows: DataFrame, setting: Setting) -> Model:
         """Fit one setting."""
         label = F.expr("double(label)").alias("label", metadata=_TWO_CLASSES)
@@ -118,9 +113,6 @@ class LogisticRegression(Classifier):
     def estimator(self, setting: Setting) -> Estimator:
         return classification.LogisticRegression(maxIter=100, regParam=setting["penalty"])
 
-    def tasks(self, n_rows: int) -> int:
-        return _gradient_tasks(n_rows)
-
     def group_by_fit(self, trials: Sequence[Trial]) -> list[list[Trial]]:
         return [list(trials)] if trials else []
 
@@ -167,15 +159,6 @@ class Perceptron(Classifier):
             seed=SEED,
         )
 
-    def tasks(self, n_rows: int) -> int:
-        return _gradient_tasks(n_rows)
-
-    def fit(self, rows: DataFrame, setting: Setting) -> Model:
-        # Training magnifies differences in the last bit of its input, such as another order of summing
-        # leaves in the components, into different networks. Four decimals of a deviation are plenty.
-        rounded = F.expr("transform(features, value -> rint(value * 1e4) / 1e4)")
-        return super().fit(rows.withColumn("features", rounded), setting)
-
     def _covering(self, setting: Setting) -> Setting:
         # L-BFGS finds its own step sizes, so one fit serves them all.
         return {**setting, "step_size": self.grid["step_size"][0]} if setting["solver"] == "l-bfgs" else setting
@@ -237,12 +220,6 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.select("*", array_to_vector("features").alias("vector", metadata=_TEN_FEATURES))
 
 
-def _gradient_tasks(n_rows: int) -> int:
-    # Spark ML adds up gradients in the order in which they arrive. With two or eight tasks only two sums
-    # are left by then, whose order does not matter, so that a fit repeats exactly.
-    return 2 if n_rows <= 100_000 else max(8, training_tasks(n_rows, N_COMPONENTS))
-
-
 def _score_forests(model: Model, rows: DataFrame, sizes: Sequence[tuple[int, int]]) -> DataFrame:
     """Add ``scores``: the mean vote of a model's first trees, for each given number of trees and depth."""
     nodes = read_nodes(rows.sparkSession, model)

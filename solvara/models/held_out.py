@@ -5,6 +5,7 @@ One pass measures all parts, and a few more fit the models of all parts and pena
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ from solvara.operators.moments import Moments, Scaling, pool
 from solvara.schema import N_RATIOS
 from solvara.sources.tables import small_frame
 
-_LOG_ODDS = """
+# Of a row with ``ratios`` that has been joined to a fitted ``intercept``, ``centre`` and ``weights``.
+LOG_ODDS = """
 aggregate(
     transform(ratios, (value, i) -> coalesce((value - centre[i]) * weights[i], 0)),
     intercept,
@@ -28,13 +30,13 @@ aggregate(
 class PartSplit:
     """One held-out part against all other parts, with the moments of each class on either side."""
 
-    part: int | None
+    part: int
     other_parts: Sequence[int]
     train: Sequence[Moments]
     test: Sequence[Moments]
 
     @classmethod
-    def of(cls, part: int | None, moments: Mapping[tuple, Moments], width: int = N_RATIOS) -> "PartSplit":
+    def of(cls, part: int, moments: Mapping[tuple, Moments], width: int = N_RATIOS) -> "PartSplit":
         """Pool the moments per ``(part, label)`` into the two sides."""
 
         def side(held_out: bool) -> list[Moments]:
@@ -63,7 +65,7 @@ class PartSplit:
         """Whether the other parts hold both classes."""
         return all(self.train_sizes.values())
 
-    @property
+    @cached_property
     def scaling(self) -> Scaling:
         """Filling and scaling learned without the held-out part."""
         return pool(self.train).scaling()
@@ -88,7 +90,8 @@ def held_out_scores(rows: DataFrame, part: str, trials: Sequence[LinearTrial]) -
     """The ``label`` and log-odds ``score`` of each held-out row under each ``trial``, counted from 0.
 
     ``rows`` is materialized and has ``label``, ``ratios`` and the integer column named by ``part``. A trial
-    that has only one class to learn from scores all its rows 0.
+    that has only one class to learn from scores all its rows 0. Each trial's weights, a kilobyte, are
+    broadcast; callers with an open number of parts take them in waves.
     """
     rows = rows.select(F.col(part).alias("part"), "label", "ratios")
     regressions = [trial.regression() for trial in trials]
@@ -100,4 +103,4 @@ def held_out_scores(rows: DataFrame, part: str, trials: Sequence[LinearTrial]) -
         models.append((index, trial.split.part, fitted[0], regression.centre, regression.basis @ fitted[1:]))
     schema = "trial INT, part INT, intercept DOUBLE, centre ARRAY<DOUBLE>, weights ARRAY<DOUBLE>"
     scored = rows.join(F.broadcast(small_frame(rows.sparkSession, models, schema)), "part")
-    return scored.selectExpr("trial", "label", f"{_LOG_ODDS} AS score")
+    return scored.selectExpr("trial", "label", f"{LOG_ODDS} AS score")

@@ -1,6 +1,7 @@
 """Turning statements into what the classifiers read: fill, scale, balance, and reduce to ten components."""
 
 import threading
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvara.operators.components import N_COMPONENTS, principal_axes, project
-from solvara.operators.layout import fixed_layout
+from solvara.operators.layout import fixed_layout, training_tasks
 from solvara.operators.moments import Moments, Scaling, measure_parts, pool
 from solvara.operators.neighbours import N_NEIGHBOURS
 from solvara.operators.oversampling import balance
@@ -59,11 +60,14 @@ class Preparation:
 class TrainingSet:
     """Rows to learn from (key, ``copy_no``, ``label``, ``fold``, ``features``) and how they were made."""
 
-    def __init__(self, rows: DataFrame, class_sizes: Mapping[int, int], preparation: Preparation) -> None:
+    def __init__(
+        self, rows: DataFrame, class_sizes: Mapping[int, int], preparation: Preparation, component_seconds: float
+    ) -> None:
         self.rows = rows
         self.class_sizes = class_sizes
         self.preparation = preparation
-        self._layouts: dict[int, DataFrame] = {}
+        self.component_seconds = component_seconds
+        self._laid_out: DataFrame | None = None
         self._lock = threading.Lock()
 
     @property
@@ -71,13 +75,18 @@ class TrainingSet:
         """The number of rows, synthetic ones included."""
         return sum(self.class_sizes.values())
 
-    def for_fitting(self, tasks: int) -> DataFrame:
+    @property
+    def tasks(self) -> int:
+        """Over how many tasks every classifier spreads these rows. It depends on their number alone."""
+        return training_tasks(self.n_rows, N_COMPONENTS)
+
+    def for_fitting(self) -> DataFrame:
         """``label``, ``fold`` and ``features``, materialized once in a layout that makes seeded fits repeat."""
         with self._lock:
-            if tasks not in self._layouts:
+            if self._laid_out is None:
                 rows = self.rows.select(*_ROW_KEY, "label", "fold", "features")
-                self._layouts[tasks] = fixed_layout(rows, _ROW_KEY, tasks).drop(*_ROW_KEY)
-            return self._layouts[tasks]
+                self._laid_out = fixed_layout(rows, _ROW_KEY, self.tasks).drop(*_ROW_KEY)
+            return self._laid_out
 
 
 def build_training_set(
@@ -97,9 +106,11 @@ def build_training_set(
         class_sizes = dict.fromkeys(class_sizes, max(class_sizes.values()))
     else:
         rows = rows.withColumn("copy_no", F.lit(None).cast("bigint"))
+    started = time.monotonic()
     axes = principal_axes(rows, scaling.scaled_means).axes[:, :N_COMPONENTS]
+    component_seconds = time.monotonic() - started
     reduced = rows.withColumns({"features": project("features", axes), "fold": fold_of(_ROW_KEY)})
-    return TrainingSet(reduced, class_sizes, Preparation(scaling, axes))
+    return TrainingSet(reduced, class_sizes, Preparation(scaling, axes), component_seconds)
 
 
 @dataclass(frozen=True)

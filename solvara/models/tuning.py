@@ -8,7 +8,7 @@ folds run side by side, each result can be stored as it finishes, and the area i
 import math
 import operator
 import statistics
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Model
@@ -53,13 +53,20 @@ class GridSearch:
     """The search over one classifier's settings on the folds of a training set.
 
     With a ``journal`` folder, the results of every fit are stored there as soon as they exist, and a later
-    search on the same set and folder fits only what is missing.
+    search on the same set and folder fits only what is missing. ``after_fit`` is told of every such fit.
     """
 
-    def __init__(self, classifier: Classifier, training: TrainingSet, journal: str | None = None) -> None:
+    def __init__(
+        self,
+        classifier: Classifier,
+        training: TrainingSet,
+        journal: str | None = None,
+        after_fit: Callable[[], None] = lambda: None,
+    ) -> None:
         self.classifier = classifier
+        self._after_fit = after_fit
         self._training = training
-        self._tasks = classifier.tasks(training.n_rows)
+        self._tasks = training.tasks
         self._spark = training.rows.sparkSession
         self._cores = self._spark.sparkContext.defaultParallelism
         self._journal = journal
@@ -118,14 +125,12 @@ class GridSearch:
             if (describe(setting), fold) not in self._results
         ]
 
-    def _rows(self) -> DataFrame:
-        return self._training.for_fitting(self._tasks)
-
     def _fit(self, setting: Setting) -> TunedModel:
-        return TunedModel(self.classifier, setting, self.classifier.fit(self._rows(), setting))
+        return TunedModel(self.classifier, setting, self.classifier.fit(self._training.for_fitting(), setting))
 
     def _validate(self, trials: Sequence[Trial]) -> None:
-        metric, scores = self.classifier.metric, self.classifier.validation_scores(self._rows(), trials)
+        metric = self.classifier.metric
+        scores = self.classifier.validation_scores(self._training.for_fitting(), trials)
         if metric == "auc":
             measured = evaluate_scores(scores, ["trial"])
         else:
@@ -139,6 +144,7 @@ class GridSearch:
             path = f"{self._journal}/{results[0].setting},fold={results[0].fold}.json"
             write_json(self._spark, path, [asdict(result) for result in results])
         self._remember(results)
+        self._after_fit()
 
     def _remember(self, results: Sequence[FoldResult]) -> None:
         self._results.update({(result.setting, result.fold): result for result in results})

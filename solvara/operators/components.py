@@ -7,30 +7,41 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from solvara.functions.arrays import map_matrix, to_matrix
-from solvara.operators.sums import sum_over_batches
+from solvara.operators.sums import EXACT_ROWS, carry, from_digits, sum_over_batches, to_digits
 
 N_COMPONENTS = 10
 NEGLIGIBLE = 1e-9
+_FRACTION_BITS = 52
+_N_DIGITS = 4
 
 
-def covariance(rows: DataFrame, centre: np.ndarray) -> np.ndarray:
-    """The sample covariance matrix of ``features`` from one pass; all zero below two rows.
+def covariance(rows: DataFrame, centre: np.ndarray, factors: np.ndarray | float = 1.0) -> np.ndarray:
+    """The sample covariance matrix of ``features`` times ``factors``, from one pass; all zero below two rows.
 
-    ``centre`` is any point near the mean. Products are summed around it, which avoids the cancellation
-    that sums of raw squares suffer when a mean is large against its spread.
+    ``centre`` is any point near the mean, and the factors should bring the deviations near 1. The
+    differences from the centre are then taken as fixed-point numbers, whose products add up exactly.
     """
-    size = len(centre) + 1
+    size, n_places = len(centre) + 1, 2 * _N_DIGITS - 1
+    upper = np.triu_indices(size)
 
     def add_products(total: np.ndarray, batch: pa.RecordBatch) -> None:
         design = np.ones((batch.num_rows, size))
-        design[:, 1:] = to_matrix(batch["features"]) - centre
-        total += design.T @ design
-
-    products = sum_over_batches(rows.select("features"), (size, size), add_products)
-    n_rows, sums = products[0, 0], products[0, 1:]
-    if n_rows < 2:
+        design[:, 1:] = (to_matrix(batch["features"]) - centre) * factors
+        for chunk in np.split(design, range(EXACT_ROWS, len(design), EXACT_ROWS)):
+            digits = np.hstack(to_digits(np.rint(chunk * 2.0**_FRACTION_BITS), _N_DIGITS))
+            products = (digits.T @ digits).reshape(_N_DIGITS, size, _N_DIGITS, size)
+            by_place = np.zeros((n_places, total.shape[1]))
+            for left, right in np.ndindex(_N_DIGITS, _N_DIGITS):
+                by_place[left + right] += products[left, :, right][upper]
+            total += carry(by_place)
+
+    products = np.zeros((size, size), object)
+    summed = sum_over_batches(rows.select("features"), (n_places + 2, len(upper[0])), add_products)
+    products[upper] = products.T[upper] = from_digits(summed)
+    one, n_rows, sums = 4**_FRACTION_BITS, products[0, 0], products[0, 1:]
+    if n_rows <= one:
         return np.zeros((len(centre), len(centre)))
-    return (products[1:, 1:] - np.outer(sums, sums) / n_rows) / (n_rows - 1)
+    return ((n_rows * products[1:, 1:] - np.outer(sums, sums)) / (n_rows * (n_rows - one))).astype(float)
 
 
 @dataclass(frozen=True)

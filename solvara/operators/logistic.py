@@ -8,7 +8,7 @@ L-BFGS needs around a hundred, and one pass serves all models that are being fit
 import itertools
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,11 @@ class Regression:
     penalty: float
     parts: Collection[int] = (0,)
 
+    @cached_property
+    def units(self) -> np.ndarray:
+        """Factors that bring the centred ratios to the size of the features, so that their squares stay finite."""
+        return np.abs(self.basis).max(axis=1)
+
 
 def fit_regressions(rows: DataFrame, regressions: Sequence[Regression]) -> list[np.ndarray]:
     """Per regression, its intercept followed by its features' weights.
@@ -48,19 +53,23 @@ def fit_regressions(rows: DataFrame, regressions: Sequence[Regression]) -> list[
     """
 
     def sums_at(trials: Mapping[int, np.ndarray]) -> np.ndarray:
-        learners: dict[int, list] = {}
-        for slot, (index, weights) in enumerate(trials.items()):
+        models = [(regressions[index].centre, regressions[index].units, weights) for index, weights in trials.items()]
+        learners: dict[int, list[int]] = {}
+        for slot, index in enumerate(trials):
             for part in regressions[index].parts:
-                learners.setdefault(part, []).append((slot, regressions[index].centre, weights))
+                learners.setdefault(part, []).append(slot)
 
         def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            batch = batch.sort_by("part")
-            parts, starts = np.unique(batch["part"].to_numpy(), return_index=True)
-            ratios = np.split(to_matrix(batch["ratios"]), starts[1:])
-            labels = np.split(batch["label"].to_numpy(), starts[1:])
-            for part, part_ratios, part_labels in zip(parts.tolist(), ratios, labels):
-                for slot, centre, weights in learners.get(part, ()):
-                    total[slot] += _loss_sums(part_ratios, part_labels, centre, weights)
+            ratios, labels, parts = to_matrix(batch["ratios"]), batch["label"].to_numpy(), batch["part"].to_numpy()
+            by_part = np.argsort(parts, kind="stable")
+            present, starts = np.unique(parts[by_part], return_index=True)
+            learned: dict[int, list[np.ndarray]] = {}
+            for part, own in zip(present.tolist(), np.split(by_part, starts[1:])):
+                for slot in learners.get(part, ()):
+                    learned.setdefault(slot, []).append(own)
+            for slot, pieces in learned.items():
+                own, (centre, units, weights) = np.concatenate(pieces), models[slot]
+                total[slot] += _loss_sums((ratios[own] - centre) * units, labels[own], weights)
 
         size = len(regressions[0].centre) + 1
         return sum_over_batches(rows.select("part", "label", "ratios"), (len(trials), size + 2, size), add)
@@ -86,7 +95,8 @@ def fit_per_part(rows: DataFrame, regression: Regression, one_task_rows: int = O
 
     def fit_in_task(part: pa.Table) -> pa.Table:
         ratios, labels = to_matrix(part["ratios"]), part["label"].to_numpy()
-        weights = _minimise([regression], lambda trials: [_loss_sums(ratios, labels, regression.centre, trials[0])])
+        ratios = (ratios - regression.centre) * regression.units
+        weights = _minimise([regression], lambda trials: [_loss_sums(ratios, labels, trials[0])])
         return pa.table({"part": part["part"][:1], "weights": weights})
 
     is_small = F.col("n_rows") <= one_task_rows
@@ -100,10 +110,10 @@ def fit_per_part(rows: DataFrame, regression: Regression, one_task_rows: int = O
     return sizes.join(reduce(DataFrame.unionByName, fitted), "part")
 
 
-def _loss_sums(ratios: np.ndarray, labels: np.ndarray, centre: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _loss_sums(centred: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Stacked sums over rows: first their count and log loss, then the loss's gradient, then its Hessian."""
     design = np.ones((len(labels), len(weights)))
-    np.subtract(ratios, centre, out=design[:, 1:])
+    design[:, 1:] = centred
     design[np.isnan(design)] = 0.0
     margins = design @ weights
     softplus = np.logaddexp(0.0, margins)
@@ -121,7 +131,8 @@ class _Newton:
     def __init__(self, regression: Regression) -> None:
         n_ratios, n_features = regression.basis.shape
         self._to_ratios = np.zeros((n_ratios + 1, n_features + 1))
-        self._to_ratios[0, 0], self._to_ratios[1:, 1:] = 1.0, regression.basis
+        self._to_ratios[0, 0] = 1.0
+        self._to_ratios[1:, 1:] = regression.basis / np.where(regression.units > 0, regression.units, 1.0)[:, None]
         self._penalties = np.r_[0.0, np.full(n_features, regression.penalty)]
         self._best, self._step, self._loss = np.zeros(n_features + 1), np.zeros(n_features + 1), np.inf
 

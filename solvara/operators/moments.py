@@ -1,17 +1,37 @@
 """Per-ratio counts, means and spreads from one pass, and the filling and scaling learned from them."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solvara.functions.arrays import constant_array
+from solvara.functions.arrays import constant_array, to_matrix
 from solvara.operators.statements import to_cells
+from solvara.operators.sums import DIGIT_BITS, EXACT_ROWS, carry, from_digits, to_digits
 from solvara.schema import N_RATIOS
 
-MAX_PARTS = 1_000
+_MANTISSA_BITS = 3 * DIGIT_BITS
+_LOWEST_EXPONENT = -1073
+# Every double is a whole multiple of one over this.
+_UNITS = 2 ** (_MANTISSA_BITS - _LOWEST_EXPONENT)
+_SUM_DIGITS = [f"sum{place}" for place in range(5)]
+_SQUARE_DIGITS = [f"square{place}" for place in range(7)]
+_ADDED_UP = ["n_rows", "n_values", *_SUM_DIGITS, *_SQUARE_DIGITS]
+
+_TOO_LARGE_TO_SQUARE = 1e140
+_SHRINK = 2.0**-600
+
+
+def without_overflow(aggregate: str) -> Column:
+    """``avg`` or ``stddev_samp`` of the column ``value``. Huge values are divided by a power of two first."""
+    shrunk = F.call_function(aggregate, F.col("value") * _SHRINK) / _SHRINK
+    return F.when(F.max(F.abs("value")) > _TOO_LARGE_TO_SQUARE, shrunk).otherwise(F.call_function(aggregate, "value"))
 
 
 def value_summary() -> list[Column]:
@@ -20,13 +40,13 @@ def value_summary() -> list[Column]:
     If all values are equal, the mean is exactly that value and the sample deviation exactly 0, so that
     rounding noise is never mistaken for variation and scaled up.
     """
-    varies = "min(value) < max(value)"
+    n_values, lowest, highest = F.count("value"), F.min("value"), F.max("value")
     return [
-        F.expr("count(value) AS n_values"),
-        F.expr(f"if({varies}, avg(value), min(value)) AS mean"),
-        F.expr(f"CASE WHEN {varies} THEN stddev_samp(value) WHEN count(value) > 1 THEN 0 END AS deviation"),
-        F.expr("min(value) AS lowest"),
-        F.expr("max(value) AS highest"),
+        n_values.alias("n_values"),
+        F.when(lowest < highest, without_overflow("avg")).otherwise(lowest).alias("mean"),
+        F.when(lowest < highest, without_overflow("stddev_samp")).when(n_values > 1, 0.0).alias("deviation"),
+        lowest.alias("lowest"),
+        highest.alias("highest"),
     ]
 
 
@@ -76,12 +96,13 @@ def fill_gaps(ratios: str, fillers: np.ndarray) -> Column:
 class Moments:
     """The present values of each ratio in ``n_rows`` rows, summarised so that parts can be pooled.
 
-    ``squares`` sums the squared differences from ``means``. An empty ratio has mean 0.
+    ``sums`` and ``squares`` add up the values and their squares exactly, as Python integers in a tiny unit.
+    So nothing overflows or cancels, and what is derived from them does not depend on the order of the rows.
     """
 
     n_rows: int
     n_values: np.ndarray
-    means: np.ndarray
+    sums: np.ndarray
     squares: np.ndarray
     lowest: np.ndarray
     highest: np.ndarray
@@ -91,66 +112,123 @@ class Moments:
         """The number of gaps in each ratio."""
         return self.n_rows - self.n_values
 
+    @cached_property
+    def means(self) -> np.ndarray:
+        """The means, with 0 for a ratio that has no values."""
+        return (self.sums / (np.maximum(self.n_values, 1).astype(object) * _UNITS)).astype(float)
+
     @property
     def known_means(self) -> np.ndarray:
         """The means, with NaN for a ratio that has no values."""
         return np.where(self.n_values > 0, self.means, np.nan)
 
-    @property
+    @cached_property
     def deviations(self) -> np.ndarray:
         """The sample deviations of the present values; 0 without two distinct ones."""
-        return np.sqrt(self.squares / np.maximum(self.n_values - 1, 1))
+        n = self.n_values.astype(object)
+        variances = (n * self.squares - self.sums**2) // np.maximum(n * (n - 1), 1)
+        return np.array([math.isqrt(variance) / _UNITS for variance in variances])
 
-    def filled_squares(self, fillers: np.ndarray) -> np.ndarray:
-        """What ``squares`` would be if the gaps held the given values."""
-        return self.squares + (self.means - fillers) ** 2 * self.n_values * (self.n_missing / max(self.n_rows, 1))
+    def filled(self, fillers: np.ndarray) -> "Moments":
+        """What the moments would be if the gaps held the given values."""
+        whole = np.array([int(Fraction(filler) * _UNITS) for filler in fillers], object)
+        added, used = whole * self.n_missing.astype(object), np.where(self.n_missing > 0, fillers, np.nan)
+        return pool([self, Moments(0, self.n_missing, added, added * whole, used, used)])
 
     def scaling(self, fillers: np.ndarray | None = None) -> Scaling:
         """Fill with ``fillers`` (default: these rows' means) and scale these rows to sample deviation 1."""
-        if too_large := np.flatnonzero(~np.isfinite(self.squares)).tolist():
-            raise OverflowError(f"The ratios at positions {too_large} (from 0) hold values too large to be squared.")
         fillers = self.means if fillers is None else fillers
-        return Scaling(fillers, np.sqrt(self.filled_squares(fillers) / max(self.n_rows - 1, 1)))
+        return Scaling(fillers, self.filled(fillers).deviations)
 
 
 def pool(parts: Iterable[Moments], width: int = N_RATIOS) -> Moments:
-    """The moments of several disjoint sets of rows together (Chan, Golub and LeVeque, 1979).
-
-    No sets at all give the moments of no rows of ``width`` ratios.
-    """
+    """The moments of several disjoint sets of rows together. No sets give those of no rows of ``width`` ratios."""
     parts = list(parts)
-    width = len(parts[0].means) if parts else width
-    n_values = sum((part.n_values for part in parts), np.zeros(width, dtype=np.int64))
-    lowest = np.min([np.full(width, np.inf), *(part.lowest for part in parts)], axis=0)
-    highest = np.max([np.full(width, -np.inf), *(part.highest for part in parts)], axis=0)
-    means = sum((part.means * (part.n_values / np.maximum(n_values, 1)) for part in parts), np.zeros(width))
-    means = np.where(lowest == highest, lowest, means)
-    squares = sum((part.squares + part.n_values * (part.means - means) ** 2 for part in parts), np.zeros(width))
-    return Moments(sum(part.n_rows for part in parts), n_values, means, squares, lowest, highest)
+    width = len(parts[0].sums) if parts else width
+    return Moments(
+        n_rows=sum(part.n_rows for part in parts),
+        n_values=sum((part.n_values for part in parts), np.zeros(width, np.int64)),
+        sums=sum((part.sums for part in parts), np.zeros(width, object)),
+        squares=sum((part.squares for part in parts), np.zeros(width, object)),
+        lowest=np.fmin.reduce([np.full(width, np.inf), *(part.lowest for part in parts)]),
+        highest=np.fmax.reduce([np.full(width, -np.inf), *(part.highest for part in parts)]),
+    )
 
 
 def measure_parts(rows: DataFrame, by: Sequence[str]) -> dict[tuple, Moments]:
-    """The moments of ``ratios`` for each combination of a few coarse columns, such as year and label."""
-    limit = MAX_PARTS * N_RATIOS
-    summaries = summarise_ratios(rows, by).orderBy(*by, "position").limit(limit + 1).collect()
-    if len(summaries) > limit:
-        raise ValueError(f"{', '.join(by)} divides the rows into more than {MAX_PARTS} parts.")
-    parts: dict[tuple, list] = {}
-    for summary in summaries:
-        parts.setdefault(summary[: len(by)], []).append(summary)
+    """The moments of ``ratios`` for each combination of columns with few values, such as fold and label.
+
+    Values of equal binary exponent are added up as whole numbers, so a few dozen rows per ratio come back.
+    """
+    by = list(by)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in _split(pa.table(batch), by):
+                for start in range(0, part.num_rows, EXACT_ROWS):
+                    figures = _tally_by_exponent(to_matrix(part["ratios"][start : start + EXACT_ROWS]))
+                    key = {name: pa.repeat(part[name][0], len(figures["position"])) for name in by}
+                    yield pa.record_batch(key | figures)
+
+    rows = rows.select(*by, "ratios")
+    columns = [*map(" ".join, rows.dtypes[:-1]), *(f"{name} BIGINT" for name in ["position", "exponent", *_ADDED_UP])]
+    totals = (
+        rows.mapInArrow(tally, ", ".join([*columns, "lowest DOUBLE", "highest DOUBLE"]))
+        .groupBy(*by, "position", "exponent")
+        .agg(*(F.sum(name) for name in _ADDED_UP), F.min("lowest"), F.max("highest"))
+        .toDF(*by, "position", "exponent", *_ADDED_UP, "lowest", "highest")
+    )
+    return {key: _combine_exponents(part) for key, part in _split(totals.toArrow(), by)}
+
+
+def _split(table: pa.Table, by: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    if not by:
+        yield from [((), table)] if table.num_rows else []
+        return
+    numbered = table.select(by).append_column("row", [np.arange(table.num_rows)])
+    groups = numbered.group_by(by, use_threads=False).aggregate([("row", "list")])
+    for key, own in zip(groups.select(by).to_pylist(), groups["row_list"]):
+        yield tuple(key.values()), table.take(own.values)
+
+
+def _tally_by_exponent(values: np.ndarray) -> dict[str, np.ndarray]:
+    width, present = values.shape[1], ~np.isnan(values)
+    mantissas, exponents = np.frexp(np.where(present, values, 0.0))
+    least = exponents.min()
+    slots = ((exponents - least) * width + np.arange(width)).ravel()
+    n_rows = np.bincount(slots)
+    used = np.flatnonzero(n_rows)
+
+    def add_up(*terms: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount(slots, term.ravel())[used] for term in terms]
+
+    low, middle, high = to_digits(mantissas * 2.0**_MANTISSA_BITS, 3)
+    squares = add_up(low * low, 2 * low * middle, 2 * low * high + middle * middle, 2 * middle * high, high * high)
+    totals = [n_rows[used], *add_up(present), *carry(add_up(low, middle, high)), *carry(squares)]
     return {
-        key: Moments(
-            n_rows=ratios[0].n_rows,
-            n_values=np.array([ratio.n_values for ratio in ratios]),
-            means=np.array([ratio.mean or 0.0 for ratio in ratios]),
-            squares=np.array([np.square(ratio.deviation or 0.0) * max(ratio.n_values - 1, 0) for ratio in ratios]),
-            lowest=np.array([ratio.lowest if ratio.n_values else np.inf for ratio in ratios]),
-            highest=np.array([ratio.highest if ratio.n_values else -np.inf for ratio in ratios]),
-        )
-        for key, ratios in parts.items()
+        "position": used % width,
+        "exponent": used // width + least,
+        **{name: total.astype(np.int64) for name, total in zip(_ADDED_UP, totals, strict=True)},
+        "lowest": np.fmin.reduce(values, initial=np.inf)[used % width],
+        "highest": np.fmax.reduce(values, initial=-np.inf)[used % width],
     }
 
 
+def _combine_exponents(totals: pa.Table) -> Moments:
+    totals = totals.sort_by("position")
+    column = {name: totals[name].to_numpy() for name in totals.column_names}
+    starts = np.flatnonzero(np.diff(column["position"], prepend=-1))
+    shifts = (column["exponent"] - _LOWEST_EXPONENT).astype(object)
+    return Moments(
+        n_rows=int(np.add.reduceat(column["n_rows"], starts)[0]),
+        n_values=np.add.reduceat(column["n_values"], starts),
+        sums=np.add.reduceat(from_digits([column[name] for name in _SUM_DIGITS]) << shifts, starts),
+        squares=np.add.reduceat(from_digits([column[name] for name in _SQUARE_DIGITS]) << 2 * shifts, starts),
+        lowest=np.minimum.reduceat(column["lowest"], starts),
+        highest=np.maximum.reduceat(column["highest"], starts),
+    )
+
+
 def measure(rows: DataFrame, width: int = N_RATIOS) -> Moments:
     """The moments of ``ratios``, an array of ``width`` elements, over all rows."""
     return pool(measure_parts(rows, []).values(), width)

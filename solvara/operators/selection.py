@@ -1,6 +1,8 @@
 """Ranking the ratios by how well each separates bankrupt from surviving firms."""
 
+import sys
 from collections.abc import Sequence
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,11 +24,15 @@ def anova_f_values(classes: Sequence[Moments]) -> np.ndarray:
     """
     if any(part.n_rows == 0 for part in classes):
         return np.full(N_RATIOS, np.nan)
-    overall = pool(classes)
-    between = sum((part.n_values * (part.means - overall.means)) ** 2 / part.n_rows for part in classes)
-    within = sum(part.filled_squares(overall.means) for part in classes)
+    means = pool(classes).means
+    filled = [part.filled(means) for part in classes]
+    overall = pool(filled)
+    of_class_means = sum(part.sums**2 * Fraction(1, part.n_rows) for part in filled)
+    between = of_class_means - overall.sums**2 * Fraction(1, overall.n_rows)
+    within = overall.squares - of_class_means
     freedom = (overall.n_rows - len(classes)) / (len(classes) - 1)
-    return np.divide(between * freedom, within, out=np.full(N_RATIOS, np.nan), where=within > 0)
+    ratios = [min(among / inside, sys.float_info.max) if inside else np.nan for among, inside in zip(between, within)]
+    return np.array(ratios, float) * freedom
 
 
 def ranks(merits: np.ndarray) -> np.ndarray:

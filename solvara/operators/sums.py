@@ -1,12 +1,21 @@
-"""Sums of fixed-size arrays, such as Gram matrices and gradients, over any number of rows."""
+"""Sums of fixed-size arrays, such as Gram matrices and gradients, over any number of rows.
 
-from collections.abc import Callable, Iterator
+A sum of doubles depends on the order of its terms, and so on how Spark happened to lay out the rows. Where
+that matters, numbers are split into small whole *digits* first. Doubles add and multiply those without
+rounding, which makes the sum exact and the same on every run and every cluster.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+DIGIT_BITS = 18
+# So many products of two digits add up without rounding.
+EXACT_ROWS = 2**15
+
 
 def sum_over_batches(
     frame: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None]
@@ -29,3 +38,26 @@ def sum_over_batches(
     result = np.zeros(shape)
     result.flat[summed["element"].to_numpy()] = summed["amount"].to_numpy()
     return result
+
+
+def to_digits(whole: np.ndarray, n_digits: int) -> list[np.ndarray]:
+    """Whole numbers, held in doubles, as signed digits of ``DIGIT_BITS`` bits; the lowest comes first."""
+    digits = []
+    for _ in range(n_digits - 1):
+        higher = np.rint(whole * 2.0**-DIGIT_BITS)
+        digits.append(whole - higher * 2.0**DIGIT_BITS)
+        whole = higher
+    return [*digits, whole]
+
+
+def carry(sums: Sequence[np.ndarray]) -> np.ndarray:
+    """Sums of digits by place, made small again by carrying into two further places."""
+    digits = np.zeros((len(sums) + 2, *sums[0].shape))
+    for place, amounts in enumerate(sums):
+        digits[place : place + 3] += to_digits(amounts, 3)
+    return digits
+
+
+def from_digits(digits: Sequence[np.ndarray]) -> np.ndarray:
+    """The numbers that digits, or sums of digits, stand for, as Python integers."""
+    return sum(amounts.astype(np.int64).astype(object) << DIGIT_BITS * place for place, amounts in enumerate(digits))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from solvara.functions.arrays import numbered_columns
 from solvara.jobs.balancing import store_balanced
 from solvara.jobs.scoring import prepare_filings, store_preparation
-from solvara.models.across_years import last_year_split
+from solvara.models.across_years import hold_out_last_year
 from solvara.models.history import read_history, read_statements
 from solvara.operators.components import N_COMPONENTS, NEGLIGIBLE, covariance, project
 from solvara.operators.missing import fill_with_means
@@ -50,9 +50,8 @@ def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_deviation_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn filling and scaling from the earlier years, and apply them also to the held-out last year."""
-    statements = read_statements(spark, data_dir)
-    split = last_year_split(statements)
-    held_out = (F.col("year_no") == split.part).alias("held_out")
+    statements, split = hold_out_last_year(read_statements(spark, data_dir))
+    held_out = (F.col("part") == split.part).alias("held_out")
     return statements.select(*STATEMENT_KEY, "label", held_out, split.scaling.scaled().alias("features"))
 
 
@@ -66,28 +65,28 @@ def minority_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _minority_neighbours(spark, data_dir, RECALL)
 
 
-def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+def smote_oversample(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the scaled statements balanced by synthetic minority rows, and return the synthetic ones."""
-    return _synthetic_rows(spark, data_dir, recall=None)
+    return _synthetic_rows(spark, data_dir, work_dir, recall=None)
 
 
-def smote_oversample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def smote_oversample_approx(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Like ``smote_oversample``, with approximate neighbours, for a minority of millions."""
-    return _synthetic_rows(spark, data_dir, RECALL)
+    return _synthetic_rows(spark, data_dir, work_dir, RECALL)
 
 
 def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give covariance and correlation of each pair of mean-filled ratios, showing their redundancy."""
     history = read_history(spark, data_dir)
     filled = history.statements.select(history.scaling.filled().alias("features"))
-    matrix = covariance(filled, history.scaling.means)
-    deviations = np.sqrt(matrix.diagonal())
+    correlations = covariance(filled, history.scaling.means, history.scaling.factors).clip(-1, 1).tolist()
+    deviations = history.scaling.deviations.tolist()
     rows = [
         (
             a + 1,
             b + 1,
-            matrix[a, b] if history.moments.n_rows > 1 else None,
-            matrix[a, b] / deviations[a] / deviations[b] if deviations[a] and deviations[b] else None,
+            correlations[a][b] * deviations[a] * deviations[b] if history.moments.n_rows > 1 else None,
+            correlations[a][b] if deviations[a] and deviations[b] else None,
         )
         for a, b in zip(*np.triu_indices(N_RATIOS))
     ]
@@ -126,9 +125,9 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduced.select(*STATEMENT_KEY, "label", *numbered_columns("features", "pc", N_COMPONENTS))
 
 
-def prepare_new_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_new_filings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the filling, scaling and reduction learned from the history, and apply them to new filings."""
-    path = run_folder(spark, "preparation")
+    path = work_dir or run_folder(spark, "preparation")
     store_preparation(read_table(spark, data_dir, "yearly_ratios"), path)
     return prepare_filings(read_table(spark, data_dir, "filings"), path)
 
@@ -140,7 +139,8 @@ def _minority_neighbours(spark: SparkSession, data_dir: str, recall: float | Non
     return nearest_neighbours(minority, STATEMENT_KEY, history.class_sizes[label], recall=recall)
 
 
-def _synthetic_rows(spark: SparkSession, data_dir: str, recall: float | None) -> DataFrame:
-    balanced = store_balanced(read_table(spark, data_dir, "yearly_ratios"), run_folder(spark, "balancing"), recall)
+def _synthetic_rows(spark: SparkSession, data_dir: str, work_dir: str | None, recall: float | None) -> DataFrame:
+    folder = work_dir or run_folder(spark, "balancing")
+    balanced = store_balanced(read_table(spark, data_dir, "yearly_ratios"), folder, recall)
     base_key = [F.col(key).alias(f"base_{key}") for key in STATEMENT_KEY]
     return balanced.where("is_synthetic").select("label", *base_key, *NEIGHBOUR_KEY, "gap", "features")

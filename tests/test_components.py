@@ -7,11 +7,13 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, Imputer, StandardScaler, VectorAssembler
 
-from solvara.models.history import read_statements
+from solvara.models.history import History, moments_by_class, read_statements
 from solvara.operators.statements import ratio_columns
-from solvara.plans import features
+from solvara.plans import explanation, features, profiling
 from solvara.schema import RATIOS
+from solvara.sources.tables import read_table
 from tests import made_up, plain
+from tests.comparing import assert_same_rows
 
 
 def test_variances_loadings_and_projections(spark, data_dir):
@@ -68,10 +70,30 @@ def test_a_ratio_without_values_stays_null_and_is_named(spark, tmp_path, caplog)
     assert "attr9" in caplog.text
 
 
-@pytest.mark.filterwarnings("ignore::RuntimeWarning")
-def test_a_value_too_large_to_be_squared_is_reported(spark, tmp_path):
-    rows = made_up.statements(20, bankrupt=5)
-    folder = made_up.write_tables(tmp_path, yearly_ratios=[rows[0] | {"attr3": "1e200"}, *rows[1:]])
-    with pytest.raises(OverflowError, match=r"positions \[2\]"):
-        features.pca_projection(spark, folder)
-    assert features.mean_impute(spark, folder).count() == 20
+def test_a_value_too_large_to_be_squared_changes_nothing_but_the_scale(spark, tmp_path):
+    def tables(name, exponent):
+        rows = made_up.statements(40, bankrupt=12)
+        rows = [row | {"attr3": f"{n + 1}e{exponent + 100 * (n == 0)}" if n != 5 else "?"} for n, row in enumerate(rows)]
+        return made_up.write_tables(tmp_path / name, yearly_ratios=rows)
+
+    usual, huge = tables("usual", 0), tables("huge", 100)
+    for analysis in (features.pca_projection, explanation.feature_ranking_anova, explanation.logistic_coefficients):
+        assert_same_rows(analysis(spark, huge).collect(), analysis(spark, usual).collect())
+    for analysis, columns in [
+        (profiling.ratio_summary_by_class, ["label", "mean / {0}", "deviation / {0}"]),
+        (profiling.class_density_curves, ["label", "point", "x / {0}", "density * bandwidth"]),
+    ]:
+        found, expected = (
+            analysis(spark, folder).where("attr = 'attr3'").selectExpr(*(each.format(unit) for each in columns))
+            for folder, unit in [(huge, 1e100), (usual, 1.0)]
+        )
+        assert_same_rows(found.collect(), expected.collect())
+
+
+def test_means_deviations_and_axes_are_the_same_to_the_last_bit_in_any_layout(spark, tiny_dir):
+    extracts = read_table(spark, tiny_dir, "yearly_ratios")
+    first = History.of(extracts)
+    shuffled = first.statements.repartition(17, "id")
+    second = History(shuffled, moments_by_class(shuffled))
+    for figures in (lambda h: h.scaling.means, lambda h: h.scaling.deviations, lambda h: h.principal_axes().axes):
+        assert figures(first).tolist() == figures(second).tolist()

@@ -1,6 +1,7 @@
 """The building blocks that spread hot keys over tasks give the same results as the plain ways."""
 
 import itertools
+import statistics
 
 import numpy as np
 import pytest
@@ -77,3 +78,10 @@ def test_pooled_moments_equal_those_of_all_rows(spark):
         assert moments.n_missing.tolist() == [0, 0, 90, 45]
         assert moments.means[1:3].tolist() == [0.1, 0.0]
         np.testing.assert_allclose(moments.deviations, [values.std(ddof=1), 0, 0, values[1::2].std(ddof=1)], rtol=1e-6)
+
+
+def test_moments_are_exact_over_the_whole_range_of_doubles(spark):
+    columns = [[1e308, 1.5e308, -3.0], [5e-324, 1e-320, 2e-322], [1e200, 1.0, -1e200], [0.1, 0.1 + 2e-17, 0.0]]
+    moments = measure(small_frame(spark, zip(np.transpose(columns)), "ratios ARRAY<DOUBLE>").repartition(2), width=4)
+    assert moments.means.tolist() == list(map(statistics.mean, columns))
+    assert moments.deviations.tolist() == list(map(statistics.stdev, columns))

@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from solvara.models import across_years
 from solvara.operators.logistic import Regression, fit_per_part
 from solvara.plans import explanation
+from solvara.plans.features import unit_deviation_scale
 from solvara.schema import RATIOS
 from solvara.sources.tables import small_frame
 from tests import made_up, plain
@@ -46,7 +48,8 @@ def test_a_part_too_large_for_one_task_gets_the_same_model(spark):
         assert row.weights == pytest.approx(plain.logistic(ratios[own], labels[own]), abs=1e-6)
 
 
-def test_each_year_is_judged_by_a_model_of_the_others(spark, data_dir):
+def test_each_year_is_judged_by_a_model_of_the_others(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(across_years, "YEARS_AT_ONCE", 3)
     statements = plain.statements(data_dir)
     labels, expected = statements["class"], []
     for year_no in np.unique(statements["year_no"]):
@@ -90,3 +93,12 @@ def test_no_area_if_the_only_bankruptcy_is_on_one_side(spark, tmp_path):
 def test_no_statements_give_no_areas(spark, empty_dir):
     assert explanation.leave_one_year_out(spark, empty_dir).collect() == []
     assert {row[2:] for row in explanation.feature_set_comparison(spark, empty_dir).collect()} == {(0, 0, None)}
+
+
+def test_the_number_of_years_is_open(spark, tmp_path):
+    rows = [row | {"year_no": number} for number, row in enumerate(made_up.statements(1100, bankrupt=100))]
+    folder = made_up.write_tables(tmp_path, yearly_ratios=rows)
+    ratios, found = plain.statements(folder).ratios, sorted(unit_deviation_scale(spark, folder).collect())
+    assert [row.held_out for row in found] == [False] * 1099 + [True]
+    np.testing.assert_allclose([row.features for row in found], plain.scaled(ratios, ratios[:-1]))
+    assert {row[2:4] for row in explanation.feature_set_comparison(spark, folder).collect()} == {(1099, 1)}

@@ -16,6 +16,9 @@ from solvara.models.classifiers import (
 from solvara.models.history import read_statements
 from solvara.models.preparation import Holdout
 from solvara.models.tuning import GridSearch
+from solvara.operators import layout
+from solvara.session import concurrently
+from solvara.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +43,7 @@ def own_fit_scores(classifier, rows, trial):
     ids=lambda value: getattr(value, "name", ""),
 )
 def test_a_shared_fit_scores_as_each_setting_fitted_alone(training, classifier, tolerance):
-    rows = training.for_fitting(classifier.tasks(training.n_rows))
+    rows = training.for_fitting()
     (trials,) = classifier.group_by_fit([Trial(setting, fold=1) for setting in classifier.settings])
     shared = classifier.validation_scores(rows, trials).collect()
     for index, trial in enumerate(trials):
@@ -50,7 +53,7 @@ def test_a_shared_fit_scores_as_each_setting_fitted_alone(training, classifier,
 
 
 def test_the_first_trees_of_a_forest_vote_as_a_smaller_forest(training):
-    forest, rows = RandomForest(trees=[2, 5], depth=[4]), training.for_fitting(2)
+    forest, rows = RandomForest(trees=[2, 5], depth=[4]), training.for_fitting()
     shared = forest.validation_scores(rows, [Trial(setting, fold=0) for setting in forest.settings])
     trees = forest.fit(rows.where("fold != 0"), forest.settings[1]).trees[:2]
     votes = [forest.score(tree.setFeaturesCol("vector"), rows.where("fold = 0")).select("score") for tree in trees]
@@ -78,7 +81,7 @@ def test_fold_metrics_equal_those_of_spark_ml_evaluators(training, classifier, e
     best = search.best_setting()
     assert search.mean_value(best) == max(map(search.mean_value, classifier.settings))
     result = search.results(best)[2]
-    scored = own_fit_scores(classifier, training.for_fitting(2), Trial(best, result.fold))
+    scored = own_fit_scores(classifier, training.for_fitting(), Trial(best, result.fold))
     assert result.n_valid == scored.count()
     assert result.value == pytest.approx(evaluator().evaluate(scored.selectExpr("*", "double(score > 0.5) prediction")))
 
@@ -99,3 +102,17 @@ def test_ties_go_to_the_setting_listed_first(training):
 def test_an_unknown_parameter_is_refused():
     with pytest.raises(ValueError, match="no parameter trees"):
         DecisionTree(trees=[3])
+
+
+def test_whole_runs_agree_to_the_last_bit_in_many_tasks(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(layout, "VALUES_PER_TASK", 280)
+
+    def run(partitions):
+        holdout = Holdout.of(materialize(read_statements(spark, tiny_dir).repartition(partitions)))
+        prepared = holdout.training_set()
+        assert prepared.tasks >= 16
+        models = [GridSearch(each, prepared).refit() for each in (Perceptron(), BoostedTrees(depth=[4], rounds=[5]))]
+        return [sorted(model.score(holdout.test_set(prepared.preparation)).collect()) for model in models]
+
+    first, second = concurrently(spark, run, [1, 5])
+    assert first == second
