@@ -1,4 +1,4 @@
-"""Density histograms and quantiles of ratios in long form: ``position`` and a non-null ``value``.
+"""Density histograms and quantiles of ratios in long form: ``position`` and ``value``.
 
 The histograms read their input twice or more, so it should come from a materialized frame.
 """
@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvara.functions.arrays import constant_array
-from solvara.operators.layout import Lookup, for_sketching
+from solvara.operators.layout import Lookup, with_sketch_share
 from solvara.operators.ordered import exact_quantiles
+from solvara.sources.scratch import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 # A KLL sketch is exact up to this many values. Beyond, a rank is off by less than 0.0002 in 99 cases of 100.
 SKETCH_SIZE = 16_384
 
+_GAP_BIN = -1
+
 
 def _sturges_bins() -> Column:
     """``ceil(log2(n)) + 1`` for two or more values, by counting bits, which no rounding can upset."""
@@ -83,34 +86,50 @@ def histograms_by_class(values: DataFrame) -> DataFrame:
 
 
 def approximate_quantiles(values: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Per ratio and ``percent``, one of its values that has very nearly that rank."""
-    pairs = F.inline(F.arrays_zip(constant_array(percents, "int"), "quantiles")).alias("percent", "value")
-    return _sketch(values, percents).select("*", pairs).select("position", "percent", "n_values", "value")
+    """Per ``label`` 0 or 1, ratio and ``percent``, one of the values that has very nearly that rank."""
+    # Both classes are sketched under one key: with 128 or more keys in a task, Spark would sort every cell.
+    sketches = [F.kll_sketch_agg_double(F.expr(f"if(label = {label}, value, NULL)"), SKETCH_SIZE) for label in (0, 1)]
+    merged = (
+        with_sketch_share(values)
+        .groupBy("position", "share")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select("position", F.posexplode("sketches").alias("label", "sketch"))
+        .groupBy("label", "position")
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
+    )
+    quantiles = F.kll_sketch_get_quantile_double("sketch", constant_array(percent / 100 for percent in percents))
+    pairs = F.when(F.col("n_values") > 0, F.arrays_zip(constant_array(percents, "int"), quantiles))
+    found = merged.select("*", F.inline(pairs).alias("percent", "value"))
+    return found.select("label", "position", "percent", "n_values", "value")
 
 
-def population_stability(values: DataFrame, group: str) -> DataFrame:
-    """Per ratio and value of ``group``: ``n_values``, and how far their distribution lies from everyone's.
+def population_stability(cells: DataFrame, group: str) -> DataFrame:
+    """Per ratio and value of ``group``: ``n_values``, and how far its cells' distribution lies from everyone's.
 
-    The measure, ``psi``, is the population stability index over the ratio's approximate overall deciles.
-    A group that has no value in a decile counts as having half a value there, which keeps it finite.
+    The measure, ``psi``, is the population stability index over the ratio's exact overall deciles, with its
+    gaps as an eleventh bin. A group that has no cell in a bin counts as having half a cell there, which
+    keeps the index finite.
     """
-    deciles = Lookup(_sketch(values, range(10, 100, 10)).drop("n_values"), ["position"])
-    decile = F.expr(" + ".join(f"int(value > quantiles[{index}])" for index in range(9))).alias("decile")
-    counts = deciles.join(values).groupBy("position", group, decile).agg(F.count("*").alias("n"))
-    sizes = counts.groupBy("position", group).agg(F.sum("n").alias("n_values"))
-    overall_share = F.expr("sum(n) / sum(sum(n)) OVER (PARTITION BY position)")
-    usual = counts.groupBy("position", "decile").agg(overall_share.alias("usual"))
+    shares = {f"decile{number}": number / 10 for number in range(1, 10)}
+    present = cells.where(F.col("value").isNotNull())
+    deciles = Lookup(exact_quantiles(present, ["position"], shares).drop("n_values"), ["position"])
+    decile = F.expr(" + ".join(f"int(value > {name})" for name in shares)).alias("bin")
+    gaps = cells.where(F.col("value").isNull()).select("position", group, F.lit(_GAP_BIN))
+    counts = materialize(
+        deciles.join(present).select("position", group, decile).union(gaps).groupBy("position", group, "bin").count()
+    )
+    sizes = counts.groupBy("position", group).agg(
+        F.expr("sum(count) AS n_cells"), F.expr(f"sum(if(bin = {_GAP_BIN}, 0, count)) AS n_values")
+    )
+    overall_share = F.expr("sum(count) / sum(sum(count)) OVER (PARTITION BY position)")
+    usual = counts.groupBy("position", "bin").agg(overall_share.alias("usual"))
+    # The few terms are added in sorted order, so that reruns agree to the last bit.
+    terms = "sort_array(collect_list((share - usual) * ln(share / usual)))"
     return (
         sizes.join(usual, "position")
-        .join(counts, ["position", group, "decile"], "left")
-        .withColumn("share", F.expr("coalesce(n, 0.5D) / n_values"))
+        .join(counts, ["position", group, "bin"], "left")
+        .withColumn("share", F.expr("coalesce(count, 0.5D) / n_cells"))
         .groupBy(group, "position", "n_values")
-        .agg(F.expr("sum((share - usual) * ln(share / usual)) AS psi"))
+        .agg(F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term) AS psi"))
     )
-
-
-def _sketch(values: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per ratio, its exact ``n_values`` and the array of its approximate ``quantiles``."""
-    sketch = F.kll_sketch_agg_double("value", SKETCH_SIZE)
-    quantiles = F.kll_sketch_get_quantile_double(sketch, constant_array(percent / 100 for percent in percents))
-    return for_sketching(values).groupBy("position").agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ LOOKUP_REPLICAS = 128
 COPIES_PER_RUN = 10_000
 VALUES_PER_TASK = 1_500_000
 MAX_TRAINING_TASKS = 65_536
-MAX_SKETCHING_TASKS = 4_096
+SKETCH_SHARES = 512
 
 
 def use_all_cores(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,18 +51,18 @@ class Lookup:
         row_bytes = f"octet_length(string(struct(*))) + {8 * len(table.columns)}"
         self._is_small = (self.table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= broadcast_bytes
 
-    def join(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the table, with the table's other columns."""
+    def join(self, rows: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+        """The rows with the table's other columns."""
         if self._is_small:
-            return rows.join(F.broadcast(self.table), self._keys)
+            return rows.join(F.broadcast(self.table), self._keys, how)
         replicas = self.table.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_REPLICAS - 1))))
         salted = rows.withColumn("replica", F.spark_partition_id() % LOOKUP_REPLICAS)
-        return salted.join(replicas.hint("merge"), [*self._keys, "replica"]).drop("replica")
+        return salted.join(replicas.hint("merge"), [*self._keys, "replica"], how).drop("replica")
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in a bounded number of tasks, since all tasks' sketches of a group are merged in one place."""
-    return rows.coalesce(MAX_SKETCHING_TASKS)
+def with_sketch_share(rows: DataFrame) -> DataFrame:
+    """Add a ``share`` by which sketches are merged first, so that no task merges those of all the others."""
+    return rows.withColumn("share", F.spark_partition_id() % SKETCH_SHARES)
 
 
 def first_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], n: int) -> DataFrame:

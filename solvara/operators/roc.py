@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from solvara.functions.arrays import constant_array, count_at_most
 from solvara.functions.metrics import COUNTS, THRESHOLD, rates
-from solvara.operators.layout import Lookup, for_sketching
+from solvara.operators.layout import Lookup, with_sketch_share
 from solvara.operators.ordered import running_totals, sum_before, tally_in_ranges
 
 OUTLINE_STEPS = 500
 SKETCH_SIZE = 2_048
+_POINTS_PER_STEP = 4
 
 
 def _class_counts() -> list[Column]:
@@ -140,11 +141,16 @@ def outline_curves(scores: DataFrame, groups: Sequence[str], steps: int = OUTLIN
     is one exact segment and any other segment rises by about ``1 / steps`` at most. The area is then off
     by no more than half of that. Two scans suffice, and nothing is sorted.
     """
-    shares = constant_array(step / steps for step in range(1, steps))
+    n_points = _POINTS_PER_STEP * steps
+    points = F.percentile_approx("score", constant_array((n + 0.5) / n_points for n in range(n_points)), 5 * n_points)
+    quantiles = F.percentile("score", constant_array(step / steps for step in range(1, steps)), F.col("weight"))
     cuts = (
-        for_sketching(scores.where(F.col("label") == 1))
+        with_sketch_share(scores.where(F.col("label") == 1))
+        .groupBy(*groups, "share")
+        .agg(points.alias("points"), F.count("*").alias("weight"))
+        .withColumn("score", F.explode("points"))
         .groupBy(*groups)
-        .agg(F.array_distinct(F.percentile_approx("score", shares, 20 * steps)).alias("cuts"))
+        .agg(F.array_distinct(F.sort_array(quantiles)).alias("cuts"))
     )
     on_cut = F.get("cuts", F.col("passed") - 1).eqNullSafe(F.col("score"))
     segments = (

@@ -14,7 +14,7 @@ from solvara.operators.histograms import (
 )
 from solvara.operators.missing import missing_by_cause, missing_by_group
 from solvara.operators.moments import fill_gaps, measure, summarise_ratios
-from solvara.operators.statements import clean, has_outcome, labelled_keys, name_ratios, present_cells
+from solvara.operators.statements import clean, has_outcome, labelled_keys, name_ratios, present_cells, to_cells
 from solvara.schema import NAMED_RATIOS
 from solvara.sources.scratch import materialize, run_folder
 from solvara.sources.tables import read_table
@@ -33,9 +33,9 @@ def missing_by_year_and_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_by_group(_labelled_rows(spark, data_dir), "year_no", "label")
 
 
-def screen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_columns(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find the ratios that are empty, constant or too sparse, and store the table without them."""
-    return screen(read_table(spark, data_dir, "yearly_ratios"), run_folder(spark, "screening"))
+    return screen(read_table(spark, data_dir, "yearly_ratios"), work_dir or run_folder(spark, "screening"))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,20 +56,13 @@ def ratio_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate each ratio's median, quartiles and tails by class, since outliers dominate its mean."""
-    rows = _labelled_rows(spark, data_dir)
-
-    def of_class(label: int) -> DataFrame:
-        quantiles = approximate_quantiles(present_cells(rows.where(F.col("label") == label)))
-        return quantiles.select(F.lit(label).alias("label"), "*")
-
-    # One class at a time: with 128 or more sketches in a task, Spark falls back to sorting every cell.
-    return name_ratios(of_class(0).union(of_class(1)))
+    return name_ratios(approximate_quantiles(present_cells(_labelled_rows(spark, data_dir), "label")))
 
 
 def yearly_ratio_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each year's distribution of each ratio lies from that of all years stacked."""
+    """Measure how far each year's distribution of each ratio, gaps included, lies from that of all years stacked."""
     rows = materialize(clean(read_table(spark, data_dir, "yearly_ratios")).select("year_no", "ratios"))
-    return name_ratios(population_stability(present_cells(rows, "year_no"), "year_no"))
+    return name_ratios(population_stability(to_cells(rows, "year_no"), "year_no"))
 
 
 def bankrupt_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

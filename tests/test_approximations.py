@@ -5,11 +5,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from solvara.operators import layout
+from solvara.operators.histograms import SKETCH_SIZE, approximate_quantiles
 from solvara.operators.roc import class_sketches, outline_curves, sketched_areas
 from solvara.plans import evaluation, profiling
 from solvara.schema import RATIOS
 from solvara.sources.tables import small_frame
 from tests import made_up, plain
+from tests.comparing import plan_of
 
 SCORE_SHAPES = {
     "smooth": lambda signal: 1 / (1 + np.exp(-signal)),
@@ -45,6 +48,17 @@ def test_quantiles_have_nearly_the_right_rank(spark, data_dir):
         assert (values <= row.value).sum() >= (share - 0.001) * len(values) - 1
 
 
+def test_quantiles_of_far_more_values_than_a_sketch_holds_keep_their_bound(spark, monkeypatch):
+    monkeypatch.setattr(layout, "SKETCH_SHARES", 3)
+    n_values = 50 * SKETCH_SIZE
+    values = spark.range(0, 2 * n_values, 1, 12).selectExpr("0 position", "id % 2 label", "double(id DIV 2) value")
+    quantiles = approximate_quantiles(values)
+    rows = quantiles.collect()
+    assert len(rows) == 14 and "Coalesce" not in plan_of(quantiles)
+    assert all(row.n_values == n_values for row in rows)
+    assert 1 < max(abs(row.value + 1 - row.percent / 100 * n_values) for row in rows) < 0.001 * n_values
+
+
 def test_binned_densities_are_within_a_hundredth_of_the_peak(spark, data_dir):
     expected = {key: values for key, values in values_by_class(data_dir).items() if len(set(values)) > 1}
     curves = profiling.all_density_curves_approx(spark, data_dir).toPandas().sort_values("point")
@@ -101,17 +115,22 @@ def test_stability_index_follows_its_formula(spark, awkward_dir):
     rows = plain.all_rows(awkward_dir)
     expected = {}
     for name, column in zip(RATIOS, rows.ratios.T):
-        values, years = column[~np.isnan(column)], rows["year_no"][~np.isnan(column)]
-        deciles = np.searchsorted(np.quantile(values, np.arange(1, 10) / 10, method="inverted_cdf"), values)
-        usual = np.bincount(deciles, minlength=10) / len(values)
-        for year_no in set(years):
-            counts = np.bincount(deciles[years == year_no], minlength=10)[usual > 0]
-            shares = np.maximum(counts, 0.5) / counts.sum()
+        bins = np.where(np.isnan(column), 10, np.searchsorted(np.nanquantile(column, np.arange(1, 10) / 10), column))
+        usual = np.bincount(bins, minlength=11) / len(column)
+        for year_no in set(rows["year_no"]):
+            counts = np.bincount(bins[rows["year_no"] == year_no], minlength=11)
+            shares = np.maximum(counts[usual > 0], 0.5) / counts.sum()
             index = (shares - usual[usual > 0]) @ np.log(shares / usual[usual > 0])
-            expected[year_no, name] = pytest.approx((counts.sum(), index))
+            expected[year_no, name] = pytest.approx((counts[:10].sum(), index))
     assert {row[:2]: row[2:] for row in profiling.yearly_ratio_stability(spark, awkward_dir).collect()} == expected
 
 
+def test_a_ratio_missing_throughout_a_year_stands_out_and_reruns_agree(spark, sample_dir):
+    found, again = (sorted(profiling.yearly_ratio_stability(spark, sample_dir).collect()) for _ in range(2))
+    assert found == again and len(found) == 5 * len(RATIOS)
+    assert max(found, key=lambda row: row.psi)[:3] == (1, "attr21", 0)
+
+
 def test_stability_index_finds_the_ratio_that_moved(spark, tmp_path):
     rows = [row | {"attr3": "50"} if row["year_no"] == 2 else row for row in made_up.statements(600, bankrupt=30)]
     found = profiling.yearly_ratio_stability(spark, made_up.write_tables(tmp_path, yearly_ratios=rows)).collect()
