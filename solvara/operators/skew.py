@@ -1,17 +1,18 @@
 """Joins and group figures that stay spread over the cluster when one key holds most of the rows.
 
 Rows are salted by a second column, and each key is served only to the salts that occur with it. A rare
-key therefore costs one row, and a hot key one row per salt. Nothing is broadcast, and nobody has to
-know which keys are hot. Both functions read their rows twice, so pass a stored or cheap frame.
+key therefore costs one row, and a hot key one row per salt. Nobody has to know which keys are hot. All
+functions read their rows twice, so pass stored or cheap frames.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solvara.operators.layout import shuffle_tasks
+from solvara.operators.layout import Lookup, shuffle_tasks
 
+ROWS_PER_SHARE = 2_048
 _SALT = "_salt"
 
 
@@ -43,3 +44,25 @@ def with_group_figures(
     group = Window.partitionBy(key)
     whole = parts.withColumns({name: combine(name).over(group) for name, (_, combine) in figures.items()})
     return salted.join(whole if having is None else whole.where(having), [key, _SALT]).drop(_SALT)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join in which a key may have any number of rows on either side.
+
+    The rows of each key are counted first. A side with more than ``ROWS_PER_SHARE`` is cut into shares of that
+    size by its ``spread_by`` column, and every two shares meet on their own. No other row is copied.
+    """
+    sides = {"left": left, "right": right}
+    marked = [side.select(*keys, F.lit(name).alias("side")) for name, side in sides.items()]
+    shares = [F.ceil(F.count_if(F.col("side") == name) / ROWS_PER_SHARE).alias(f"{name}_shares") for name in sides]
+    counted = DataFrame.union(*marked).groupBy(*keys).agg(*shares)
+    hot = Lookup(counted.where("left_shares > 1 OR right_shares > 1"), keys)
+
+    def salted(name: str, other: str, column: str) -> DataFrame:
+        own_share = F.expr(f"pmod(xxhash64({column}), coalesce({name}_shares, 1)) AS {name}_share")
+        every_share = F.expr(f"explode(sequence(0, coalesce({other}_shares, 1) - 1)) AS {other}_share")
+        has_partners = hot.join(sides[name], "left").where(f"{other}_shares IS DISTINCT FROM 0")
+        return has_partners.select(*sides[name].columns, own_share, every_share)
+
+    left, right = salted("left", "right", spread_by[0]), salted("right", "left", spread_by[1])
+    return left.join(right.hint("merge"), [*keys, "left_share", "right_share"]).drop("left_share", "right_share")

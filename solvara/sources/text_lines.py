@@ -1,51 +1,61 @@
 """Delivered text files as a table of ``(file_name, line_no, line_text)``.
 
-A file is known by its name: the same name in another subfolder is a repeated delivery and is read once.
+A file is known by its name: the same name in another subfolder is a repeated delivery and is read once. A
+large file may be delivered as a folder ``file_name=<name>`` of parts, which follow each other in the order
+of their names, shorter names first. That is how Spark writes a sorted table divided by ``file_name``.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solvara.operators.layout import Lookup
+from solvara.operators.ordered import sum_before
 from solvara.sources.scratch import materialize
 
+# The path of a whole delivery, and its name.
+_DELIVERY = r"\A(.*/file_name=(?=[^/]*/[^/]*\z)([^/]*)|.*/([^/]*))"
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all files in a folder and its subfolders."""
-    return number_lines(with_origin(spark.read.text(folder, recursiveFileLookup=True)))
 
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The numbered lines of all files at these paths, subfolders included."""
+    text = spark.read.text(list(_literal(paths)), recursiveFileLookup=True)
+    lines = text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text"))
+    return _number_lines(lines)
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Each line of a batch or streaming text source, with the file and the split that it came from."""
-    # Spark reports names percent-encoded, but leaves a plus sign as it is.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(
-        name.alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+
+def with_delivery(files: DataFrame) -> DataFrame:
+    """Add the ``delivery``, a file or a folder of parts, to which each ``file_path`` belongs, and its ``file_name``."""
+    # Spark reports paths percent-encoded, but leaves a plus sign as it is.
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    whole, folder_name, own_name = (F.regexp_extract(path, _DELIVERY, group) for group in (1, 2, 3))
+    return files.withColumns({"delivery": whole, "file_name": F.concat(folder_name, own_name)})
+
+
+def _literal(paths: Iterable[str]) -> Iterable[str]:
+    """The paths with the characters escaped that Spark would take for wildcards."""
+    return (re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths)
 
 
-def number_lines(lines: DataFrame, skip: DataFrame | None = None) -> DataFrame:
-    """Number the lines that ``with_origin`` gave from 1 within each file.
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines from 1 within each file.
 
     A large file is read in many splits. Each numbers its own lines, and only the splits' line counts
-    are brought together, so the lines themselves are never sorted. Files whose ``file_name`` is in
-    ``skip`` are left out.
+    are brought together, so the lines themselves are never sorted.
     """
     lines = materialize(lines.withColumn("read_no", F.monotonically_increasing_id()))
-    earlier_splits = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("n_lines").over(earlier_splits), F.lit(0))
-    split_key = ["file_name", "file_path", "split_start"]
+    in_file = Window.partitionBy("file_name")
+    split_key = ["file_path", "file_block_start"]
+    lines_before = sum_before("n_lines", ["file_name"], [F.length("file_path"), *split_key])
     splits = (
         lines.groupBy(*split_key)
         .agg(F.count("*").alias("n_lines"), F.min("read_no").alias("first_read_no"))
-        .withColumn("first_path", F.min("file_path").over(Window.partitionBy("file_name")))
-        .where(F.col("file_path") == F.col("first_path"))
-        .select(*split_key, (lines_before + 1 - F.col("first_read_no")).alias("offset"))
+        .transform(with_delivery)
+        .withColumn("first_delivery", F.min("delivery").over(in_file))
+        .where(F.col("delivery") == F.col("first_delivery"))
+        .select(*split_key, "file_name", (lines_before + 1 - F.col("first_read_no")).alias("offset"))
     )
-    if skip is not None:
-        splits = splits.join(skip.select("file_name"), "file_name", "left_anti")
     numbered = Lookup(splits, split_key).join(lines)
     return numbered.select("file_name", (F.col("read_no") + F.col("offset")).alias("line_no"), "line_text")

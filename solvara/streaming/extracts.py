@@ -1,15 +1,19 @@
 """Loading CSV files as they land in a folder, each exactly once, with a ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from solvara.operators.extracts import accepted_rows, file_ledger, judge_lines, rejected_lines
 from solvara.session import concurrently
-from solvara.sources.text_lines import number_lines, with_origin
-from solvara.sources.versions import Versions, read_parquet, write_parquet
+from solvara.sources.batches import BatchedTables
+from solvara.sources.text_lines import read_lines, with_delivery
+from solvara.sources.versions import read_parquet, write_parquet
 from solvara.streaming import runner
 from solvara.streaming.runner import FEED_OPTIONS, FILES_PER_BATCH, RunOptions
 
+_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def start_loading(
     spark: SparkSession,
@@ -20,30 +24,40 @@ def start_loading(
 ) -> StreamingQuery:
     """Append each new file to the tables ``statements``, ``quarantine`` (its bad lines) and ``ledger``.
 
-    Files must land whole. The three tables of a batch are committed together, and the ledger is counted
-    from the stored rows, so they always agree. A file whose name is in the ledger is never loaded again.
+    A file, or a folder of its parts, must land whole. The stream only notices what has landed; a batch then
+    reads each new delivery entirely, so parts are never torn apart and a file whose name is in the ledger is
+    not even opened. The three tables of a batch are committed together, and the ledger is counted from the
+    stored rows, so they always agree.
     """
-    batches = Versions(spark, f"{output_dir}/table")
+    loaded = _loaded_tables(spark, output_dir)
 
-    def store(batch: DataFrame, number: int) -> None:
-        committed = batches.committed()
-        if number in committed:
+    def store(noticed: DataFrame, number: int) -> None:
+        done = loaded.numbers()
+        if number in done:
+            return
+        if done:
+            noticed = noticed.join(loaded.read("ledger"), "file_name", "left_anti")
+        # At most ``files_per_batch`` paths.
+        deliveries = [row[1] for row in noticed.groupBy("file_name").agg(F.min("delivery")).collect()]
+        if not deliveries:
             return
-        lines = number_lines(batch, skip=read_loaded(spark, output_dir, "ledger") if committed else None)
+        lines = read_lines(spark, *deliveries)
         judged = judge_lines(lines)
         tables = {"statements": accepted_rows(judged), "quarantine": rejected_lines(judged)}
-        with batches.writing(number) as folder:
+        with loaded.adding(number) as folder:
             concurrently(spark, lambda name: write_parquet(tables[name], f"{folder}/{name}"), tables)
             stored = (read_parquet(spark, f"{folder}/{name}") for name in tables)
             write_parquet(file_ledger(lines, *stored), f"{folder}/ledger")
 
-    text = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **FEED_OPTIONS).text(landing_dir)
-    return runner.start_batches(with_origin(text), store, output_dir, options)
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, **FEED_OPTIONS)
+    files = reader.schema(_FILE_LISTING).load(landing_dir).select("_metadata.file_path")
+    return runner.start_batches(with_delivery(files), store, output_dir, options)
 
 
 def read_loaded(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     """All that has been loaded so far into ``statements``, ``quarantine`` or ``ledger``."""
-    folders = Versions(spark, f"{output_dir}/table").committed().values()
-    if not folders:
-        raise FileNotFoundError(f"No file has been loaded into {output_dir} yet.")
-    return read_parquet(spark, *(f"{folder}/{table}" for folder in folders))
+    return _loaded_tables(spark, output_dir).read(table)
+
+
+def _loaded_tables(spark: SparkSession, output_dir: str) -> BatchedTables:
+    return BatchedTables(spark, f"{output_dir}/table", reread=["ledger"])

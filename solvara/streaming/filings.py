@@ -7,23 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from solvara.functions import draws
 from solvara.functions.arrays import constant_array
 from solvara.functions.cells import count_missing
 from solvara.functions.metrics import prediction
 from solvara.models.linear import LinearModel
 from solvara.operators.filings import clean_filings, latest_filings
-from solvara.operators.moments import Moments
+from solvara.operators.moments import Moments, without_overflow
+from solvara.operators.skew import many_to_many_join
 from solvara.operators.statements import has_outcome, name_ratios, to_cells
 from solvara.schema import STATEMENT_KEY
+from solvara.sources.batches import BatchedTables
+from solvara.sources.scratch import materialize
+from solvara.sources.tables import small_frame
 from solvara.sources.upserts import UpsertTable
-from solvara.sources.versions import Versions
+from solvara.sources.versions import Versions, read_parquet, write_parquet
 from solvara.streaming import runner
 from solvara.streaming.runner import RunOptions, first_deliveries
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 MATCH_WINDOW = "INTERVAL 180 DAYS"
-MATCH_SALTS = 4
 SCORES_SCHEMA = "filing_id BIGINT, year_no INT, id BIGINT, probability DOUBLE, prediction INT"
 
 _MONITOR_KEY = ("month", "attr")
@@ -74,7 +76,7 @@ def start_monitoring(
         .agg(
             F.count("*").alias("n_filings"),
             F.count_if(F.col("value").isNull()).alias("n_missing"),
-            F.avg("value").alias("mean"),
+            without_overflow("avg").alias("mean"),
         )
     )
     usual, deviation = (constant_array(values)[F.col("position")] for values in (history.means, history.deviations))
@@ -106,37 +108,65 @@ def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_matching(
-    filings: DataFrame,
-    outcomes: DataFrame,
-    output_dir: str,
-    options: RunOptions = RunOptions(),
-    salts: int = MATCH_SALTS,
+    filings: DataFrame, outcomes: DataFrame, output_dir: str, options: RunOptions = RunOptions()
 ) -> StreamingQuery:
     """Append each pair of a filing and an outcome report of its statement within 180 days of its arrival.
 
-    Either may come first. Each side of a statement is cut into ``salts`` shares, and every two shares meet
-    in a task of their own, so a flood on either side is spread. The state grows by the same factor, and the
-    number must stay the same for the life of the job.
+    Either may come first. Each is stored once, in the table ``arrivals``, and a batch pairs its own with
+    the stored ones of the same statements. Arrivals and pairs are committed together. The stream's own
+    state holds only the ids seen.
     """
-    every_share = F.explode(constant_array(range(salts), "int"))
-    filed = first_deliveries(filings.select("filing_id", *STATEMENT_KEY, "received_at"), "filing_id").select(
-        "*", draws.choice(salts, "salt", "filing_id").alias("filing_share"), every_share.alias("outcome_share")
-    )
-    reported = first_deliveries(outcomes.where(has_outcome("class")), "outcome_id").select(
-        "*", every_share.alias("filing_share"), draws.choice(salts, "salt", "outcome_id").alias("outcome_share")
+    spark = filings.sparkSession
+    tables = _match_tables(spark, output_dir)
+    filed = filings.select("filing_id", *STATEMENT_KEY, F.col("received_at").alias("time"))
+    reported = outcomes.where(has_outcome("class")).selectExpr(
+        "outcome_id", *STATEMENT_KEY, "reported_at AS time", "class AS label"
     )
-    pairs = (
-        filed.join(reported, [*STATEMENT_KEY, "filing_share", "outcome_share"])
-        .where(F.abs(F.col("reported_at") - F.col("received_at")) <= F.expr(MATCH_WINDOW))
-        .select("filing_id", "outcome_id", *STATEMENT_KEY, F.col("class").alias("label"))
+    arrivals = first_deliveries(filed, "filing_id").unionByName(
+        first_deliveries(reported, "outcome_id"), allowMissingColumns=True
     )
-    return runner.start_appending(pairs, output_dir, options)
+
+    def store(batch: DataFrame, number: int) -> None:
+        done = tables.numbers()
+        if number in done:
+            return runner.pass_over(batch)
+        with tables.adding(number) as folder:
+            write_parquet(batch, f"{folder}/arrivals")
+            new = read_parquet(spark, f"{folder}/arrivals")
+            rows = new.withColumn("is_new", F.lit(True))
+            if done:
+                touched = materialize(new.select(*STATEMENT_KEY).distinct())
+                earlier = tables.read("arrivals").join(touched, list(STATEMENT_KEY), "left_semi")
+                rows = rows.unionByName(materialize(earlier).withColumn("is_new", F.lit(False)))
+            write_parquet(_new_pairs(rows), f"{folder}/pairs")
+
+    return runner.start_batches(arrivals, store, output_dir, options)
 
 
 def read_matches(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The table of ``start_matching``."""
+    """The pairs of ``start_matching``."""
+    tables = _match_tables(spark, output_dir)
     schema = "filing_id BIGINT, outcome_id BIGINT, year_no INT, id BIGINT, label INT"
-    return runner.read_appended(spark, output_dir, schema)
+    return tables.read("pairs") if tables.numbers() else small_frame(spark, [], schema)
+
+
+def _match_tables(spark: SparkSession, output_dir: str) -> BatchedTables:
+    return BatchedTables(spark, f"{output_dir}/table", reread=["arrivals"])
+
+
+def _new_pairs(rows: DataFrame) -> DataFrame:
+    """New filings with any outcomes, and earlier filings with new outcomes. Earlier pairs are not formed again."""
+    filed = rows.where("filing_id IS NOT NULL").selectExpr(
+        "filing_id", *STATEMENT_KEY, "time AS received_at", "is_new AS filing_is_new"
+    )
+    reported = rows.where("outcome_id IS NOT NULL").selectExpr(
+        "outcome_id", *STATEMENT_KEY, "time", "label", "explode(array_distinct(array(true, !is_new))) AS filing_is_new"
+    )
+    return (
+        many_to_many_join(filed, reported, [*STATEMENT_KEY, "filing_is_new"], spread_by=("filing_id", "outcome_id"))
+        .where(F.abs(F.col("time") - F.col("received_at")) <= F.expr(MATCH_WINDOW))
+        .select("filing_id", "outcome_id", *STATEMENT_KEY, "label")
+    )
 
 
 def _new_filings(filings: DataFrame) -> DataFrame:

@@ -80,11 +80,15 @@ def start_batches(
     return _start(stream, stream.writeStream.outputMode("update").foreachBatch(store), output_dir, options)
 
 
+def pass_over(batch: DataFrame) -> None:
+    """Compute and discard a batch that was stored before an interruption, or the stream's state would not advance."""
+    batch.write.format("noop").mode("append").save()
+
+
 def upsert_batch(table: UpsertTable, batch: DataFrame, number: int) -> None:
     """Apply a batch to a table unless it was applied before an interruption."""
     if table.has_batch(number):
-        # The stream's state advances only if the batch is computed.
-        batch.write.format("noop").mode("append").save()
+        pass_over(batch)
     else:
         table.upsert(batch, number)
 

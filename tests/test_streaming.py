@@ -14,6 +14,8 @@ from solvara.operators.moments import measure
 from solvara.operators.score_log import judged_scores
 from solvara.operators.statements import labelled_statements
 from solvara.schema import RATIOS
+from solvara.sources import batches
+from solvara.sources.batches import BatchedTables
 from solvara.sources.tables import read_table
 from solvara.streaming import extracts, filings, scores
 from solvara.streaming.runner import RunOptions, read_feed
@@ -87,7 +89,10 @@ def test_filings_are_scored_with_the_stored_model(spark, awkward_dir, replay, tm
 
 
 def test_filings_and_outcomes_match_whichever_comes_first(spark, awkward_dir, replay):
-    found = filings.read_matches(spark, replay(filings.start_matching, ["filings", "outcomes"])).collect()
+    folder = replay(filings.start_matching, ["filings", "outcomes"])
+    stored = BatchedTables(spark, f"{folder}/table").read("arrivals").agg(F.count("filing_id")).first()[0]
+    assert stored == len(plain.filings(awkward_dir).rows)
+    found = filings.read_matches(spark, folder).collect()
     expected = {
         (filing["filing_id"], outcome["outcome_id"], filing["year_no"], filing["id"], outcome["class"])
         for filing in plain.filings(awkward_dir).rows
@@ -133,6 +138,23 @@ def test_a_file_is_loaded_once_however_often_it_lands(spark, tmp_path):
     assert [row[:3] for row in quarantine] == [("a-1year.csv", 4, "id"), ("b.csv", 2, "class")]
 
 
+def test_a_folder_of_parts_is_one_file_even_if_batches_notice_it_piecemeal(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "GATHER_EVERY", 2)
+    parts = tmp_path / "landing" / "file_name=big [1]+%41-2year.csv"
+    parts.mkdir(parents=True)
+    # The line with a bad id is made up for the test.
+    for name, text in {"part-8": "id,class\n1,0\n", "part-9": "2,1\n", "part-10": "3,0\nx,0\n"}.items():
+        (parts / name).write_text(text)
+    for name in ("a.csv", "b.csv"):
+        (parts.parent / name).write_text("id,class\n1,1\n")
+    extracts.start_loading(spark, str(parts.parent), f"{tmp_path}/output", files_per_batch=1).awaitTermination()
+    ledger, quarantine = (extracts.read_loaded(spark, f"{tmp_path}/output", name) for name in ("ledger", "quarantine"))
+    name = parts.name.removeprefix("file_name=")
+    assert sorted(row[:4] for row in ledger.collect()) == [("a.csv", 1, 0, 1), ("b.csv", 1, 0, 1), (name, 3, 1, 1)]
+    assert quarantine.collect() == [(name, 5, "id", "x,0")]
+    assert len({path.rpartition("/")[0] for path in ledger.inputFiles()}) == 2
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path):
     keys = ["spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore.providerClass"]
     before = list(map(spark.conf.get, keys))
