@@ -1,6 +1,7 @@
 """The command line: one command for each job, and ``analyse`` for the ready-made analyses."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -11,7 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from solvara.jobs import balancing, exploration, loading, merging, retraining, scoring, screening, study, training_sets
+from solvara.jobs import (
+    backtest,
+    balancing,
+    cleaning_rules,
+    exploration,
+    loading,
+    merging,
+    recalibration,
+    retraining,
+    scoring,
+    screening,
+    study,
+    training_sets,
+)
 from solvara.models.classifiers import classifier_named, study_classifiers
 from solvara.models.preparation import TooFewRows
 from solvara.operators.moments import measure
@@ -54,10 +68,11 @@ _ARGUMENTS = {
     "output": {"help": "folder for the results"},
     "study": {"help": "output folder of a study"},
     "model": {"help": "output folder of fit-linear"},
+    "maps": {"help": "output folder of fit-rates"},
     "table": {"help": "folder of a published table"},
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of the names listed below"},
     "--of": {"choices": _READERS, "help": "the table is the output folder of this command"},
-    "--output": {"help": "publish the result as a table in this folder"},
+    "--output": {"help": "publish the result in this folder, and keep side tables and progress under work/ in it"},
     "--models": {
         "nargs": "+",
         "choices": [classifier.name for classifier in study_classifiers()],
@@ -108,6 +123,33 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return scoring.score_filings(read_table(spark, args.tables, "filings"), args.study, args.output)
 
 
+def _explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Name the three ratios that raise each filing's score most under a study's best model."""
+    return scoring.explain_filings(read_table(spark, args.tables, "filings"), args.study, args.output)
+
+
+def _compare_cleaning(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run the study with only a plain 0 as a gap, and with all zeros kept."""
+    classifiers = [classifier_named(name) for name in args.models]
+    return cleaning_rules.compare_cleaning_rules(spark, args.extracts, args.output, classifiers, args.recall)
+
+
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replay filings and outcomes with monthly retraining, and judge each month's scores."""
+    tables = (read_table(spark, args.tables, name) for name in ("yearly_ratios", "filings", "outcomes"))
+    return backtest.backtest(*tables, args.output)["monthly_quality"].orderBy("month")
+
+
+def _fit_rates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store each logged model's map from score to observed bankruptcy rate."""
+    return recalibration.store_rate_maps(read_table(spark, args.tables, "score_log"), args.output)
+
+
+def _recalibrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Correct the table score_log with the maps of fit-rates."""
+    return publish(recalibration.recalibrate(read_table(spark, args.tables, "score_log"), args.maps), args.output)
+
+
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rerun a study with filings and outcomes merged in, and promote its best model if it wins."""
     tables = (read_table(spark, args.tables, name) for name in ("yearly_ratios", "filings", "outcomes"))
@@ -133,7 +175,10 @@ def _fit_linear(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made analysis on the input tables."""
-    result = ANALYSES[args.analysis](spark, args.tables)
+    analysis = ANALYSES[args.analysis]
+    offered = {"work_dir": args.output and f"{args.output}/work", "recall": args.recall}
+    options = {name: offered[name] for name in inspect.signature(analysis).parameters if name in offered}
+    result = analysis(spark, args.tables, **options)
     return publish(result, args.output) if args.output else result
 
 
@@ -195,11 +240,16 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "prepare": (_prepare, ["extracts", "output", "--recall", "--rows"]),
     "study": (_study, ["extracts", "output", "--models", "--recall", "--rows"]),
     "score": (_score, ["tables", "study", "output", "--rows"]),
+    "explain": (_explain, ["tables", "study", "output", "--rows"]),
+    "compare-cleaning": (_compare_cleaning, ["extracts", "output", "--models", "--recall", "--rows"]),
+    "backtest": (_backtest, ["tables", "output", "--rows"]),
+    "fit-rates": (_fit_rates, ["tables", "output", "--rows"]),
+    "recalibrate": (_recalibrate, ["tables", "maps", "output", "--rows"]),
     "retrain": (_retrain, ["tables", "study", "--models", "--recall", "--rows"]),
     "load": (_load, ["extracts", "output", "--rows"]),
     "merge": (_merge, ["tables", "output", "--rows"]),
     "fit-linear": (_fit_linear, ["tables", "output"]),
-    "analyse": (_analyse, ["analysis", "tables", "--output", "--rows"]),
+    "analyse": (_analyse, ["analysis", "tables", "--output", "--recall", "--rows"]),
     "show": (_show, ["table", "--of", "--rows"]),
     "stream-load": (_stream_load, ["feed", "output", "--interval"]),
     "stream-clean": (_stream_clean, ["feed", "output", "--interval"]),

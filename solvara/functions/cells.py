@@ -58,12 +58,12 @@ def parse_ratios(cells: Column) -> Column:
     return F.transform(values, lambda value: F.when(is_finite(value) & (value != 0), value))
 
 
-def parse_ratios_literally(cells: Column) -> Column:
+def parse_ratios_literally(cells: Column, sentinels: Sequence[str] = SENTINELS) -> Column:
     """An array of text cells as 32-bit floats, where only the exact sentinel texts mean "unknown".
 
     Other spellings of zero, such as ``0.0``, stay zero. Unreadable cells still become null.
     """
-    values = F.transform(cells, lambda text: F.when(~text.isin(*SENTINELS), decimal_value(text, "float")))
+    values = F.transform(cells, lambda text: F.when(~text.isin(*sentinels), decimal_value(text, "float")))
     return F.transform(values, lambda value: F.when(is_finite(value), value))
 
 

@@ -51,12 +51,13 @@ def retrain(
     marked = _mark_trial(merged, sets_of_model(spark, study_dir, champion), seed=max(promoted.committed()))
     statements = publish(marked, f"{study_dir}/history")
     study = Study(prepare_statements(statements.where(~F.col("in_trial")), study_dir, recall), classifiers)
-    challenger = study.train()[0].model_folder
+    best = study.train()[0]
 
     trial = statements.where("in_trial")
-    old, new = concurrently(spark, lambda folder: _assess(study_dir, folder, trial), [champion, challenger])
+    old, new = concurrently(spark, lambda folder: _assess(study_dir, folder, trial), [champion, best.model_folder])
     wins = new["auc"] is not None and new["auc"] > old["auc"]
     if wins:
+        study.promote(best)
         study.conclude()
     rows = [{"role": "champion", **old, "in_use": not wins}, {"role": "challenger", **new, "in_use": wins}]
     return publish(small_frame(spark, rows, _DECISION), f"{study_dir}/promotion")

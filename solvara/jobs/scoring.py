@@ -7,6 +7,7 @@ from solvara.functions.arrays import numbered_columns
 from solvara.functions.cells import count_missing
 from solvara.functions.metrics import prediction
 from solvara.jobs.study import best_models
+from solvara.models.effects import greatest_effects
 from solvara.models.history import History
 from solvara.models.linear import fit_linear_model
 from solvara.models.preparation import Preparation
@@ -59,3 +60,11 @@ def score_filings(filings: DataFrame, study_dir: str, output_dir: str) -> DataFr
         prediction("probability"),
     )
     return publish(scores, f"{output_dir}/scores")
+
+
+def explain_filings(filings: DataFrame, study_dir: str, output_dir: str) -> DataFrame:
+    """Publish and return ``reasons``: the three ratios that raise each filing's score most under the best model."""
+    spark = filings.sparkSession
+    model = ScoringModel.load(spark, best_models(spark, study_dir).latest())
+    rows = distinct_filings(filings).select("filing_id", *STATEMENT_KEY, F.lit(model.name).alias("model"), "ratios")
+    return publish(greatest_effects(rows, "filing_id", model), f"{output_dir}/reasons")

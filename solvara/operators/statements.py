@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvara.functions import draws
-from solvara.functions.cells import count_missing, parse_ratios, parse_ratios_literally, ratio_cells, ratio_name
+from solvara.functions.cells import (
+    SENTINELS,
+    count_missing,
+    parse_ratios,
+    parse_ratios_literally,
+    ratio_cells,
+    ratio_name,
+)
 from solvara.operators.layout import COPIES_PER_RUN, repeat_rows, shuffle_tasks, use_all_cores
 from solvara.operators.ordered import running_totals, shuffled_positions, tally_in_ranges
 from solvara.schema import N_RATIOS, RATIOS, STATEMENT_KEY
@@ -28,16 +35,22 @@ def clean(extracts: DataFrame, names: Sequence[str] = RATIOS) -> DataFrame:
     )
 
 
-def clean_literally(extracts: DataFrame) -> DataFrame:
-    """Like ``clean``, in single precision and with only the exact texts ``0`` and ``?`` as sentinels."""
-    parsed = use_all_cores(extracts, STATEMENT_KEY).withColumn("ratios", parse_ratios_literally(ratio_cells()))
+def clean_literally(extracts: DataFrame, sentinels: Sequence[str] = SENTINELS) -> DataFrame:
+    """Like ``clean``, in single precision and with only exact texts, such as ``0`` and ``?``, as sentinels."""
+    ratios = parse_ratios_literally(ratio_cells(), sentinels)
+    parsed = use_all_cores(extracts, STATEMENT_KEY).withColumn("ratios", ratios)
     zeros = F.size(F.filter("ratios", lambda value: value == 0))
     return parsed.select(*STATEMENT_KEY, F.col("class").alias("label"), zeros.alias("n_zeros_kept"), "ratios")
 
 
 def distinct_statements(extracts: DataFrame, names: Sequence[str] = RATIOS) -> DataFrame:
-    """One clean row per statement. Rows that share a key are re-sent copies, so any of them will do."""
-    return clean(extracts, names).dropDuplicates(list(STATEMENT_KEY))
+    """One clean row per statement."""
+    return drop_copies(clean(extracts, names))
+
+
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """One row per statement. Rows that share a key are re-sent copies, so any of them will do."""
+    return rows.dropDuplicates(list(STATEMENT_KEY))
 
 
 def labelled_statements(extracts: DataFrame, names: Sequence[str] = RATIOS) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ready-made analyses. Each takes a session and the folder of input tables, and returns a DataFrame.
 
-Those that store something on the way do so in a new folder of the cluster's shared scratch space. To
-choose that folder, call the job in ``solvara.jobs`` that they are built on.
+Those that store something on the way take a ``work_dir`` for it, and resume from what an earlier run left
+there. Without one they use a new folder of the cluster's shared scratch space. Those that balance the
+classes take a ``recall`` for approximate neighbours; without one the neighbours are exact.
 """

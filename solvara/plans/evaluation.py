@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solvara.functions.metrics import COUNTS, confusion_counts, prediction, rates
+from solvara.jobs.recalibration import recalibrate, store_rate_maps
 from solvara.operators.classes import with_sector_name
 from solvara.operators.roc import areas_with_errors, best_thresholds, evaluate_scores, full_curves, outline_curves
 from solvara.operators.score_log import (
@@ -14,6 +15,7 @@ from solvara.operators.score_log import (
     sweep_thresholds,
     valid_scores,
 )
+from solvara.sources.scratch import run_folder
 from solvara.sources.tables import read_table
 
 _MODEL = ["model_name"]
@@ -53,6 +55,13 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration(_scores(spark, data_dir), _MODEL)
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store each model's order-keeping map from score to observed bankruptcy rate, and apply it to its scores."""
+    log, folder = read_table(spark, data_dir, "score_log"), work_dir or run_folder(spark, "recalibration")
+    store_rate_maps(log, folder)
+    return recalibrate(log, folder)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's full ROC and precision-recall curves, with one point per distinct score."""
     return full_curves(_scores(spark, data_dir), _MODEL)

@@ -21,14 +21,14 @@ def infer_extract_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(read_table(spark, data_dir, "extract_lines"))
 
 
-def load_yearly_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_yearly_extracts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load files of differing layouts into one validated table stored by year, and read it back."""
-    return load_lines(read_table(spark, data_dir, "extract_lines"), run_folder(spark, "load"))
+    return load_lines(read_table(spark, data_dir, "extract_lines"), work_dir or run_folder(spark, "load"))
 
 
-def quarantine_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_extract_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Set aside each line that cannot be loaded, with its place and reason, for its sender to repair."""
-    return quarantine(judge_lines(read_table(spark, data_dir, "extract_lines")), run_folder(spark, "load"))
+    return quarantine(judge_lines(read_table(spark, data_dir, "extract_lines")), work_dir or run_folder(spark, "load"))
 
 
 def stack_and_number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +46,10 @@ def clean_ratios_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_literally(read_table(spark, data_dir, "yearly_ratios"))
 
 
-def merge_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_filings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the clean history, upsert each statement's latest filing into it, and read it back."""
     extracts, filings = (read_table(spark, data_dir, name) for name in ("yearly_ratios", "filings"))
-    return merge_into_history(extracts, filings, run_folder(spark, "statements"))
+    return merge_into_history(extracts, filings, work_dir or run_folder(spark, "statements"))
 
 
 def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,13 @@ import contextlib
 import io
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from solvara.schema import TABLES
-
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 
@@ -25,8 +24,8 @@ def plan_of(frame: DataFrame) -> str:
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Execute SQL with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection.execute(sql)
 
 

@@ -5,6 +5,8 @@ import shutil
 import pytest
 
 from solvara.cli import main
+from solvara.models.classifiers import DecisionTree
+from solvara.plans import modelling
 from solvara.plans.catalogue import ANALYSES
 from solvara.streaming.filings import read_scores
 from tests import plain
@@ -33,6 +35,22 @@ def test_an_analysis_can_be_published_and_shown_again(tiny_dir, tmp_path, capsys
     assert "percent" in printed and capsys.readouterr().out == printed
 
 
+def test_a_search_with_an_output_folder_resumes_without_fitting(awkward_dir, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(modelling, "study_classifiers", lambda: [DecisionTree(depth=[1, 2], bins=[4])])
+    command = ["analyse", "resumable_grid_search", awkward_dir, "--output", str(tmp_path), "--recall", "0.9"]
+    assert main(command) == 0
+    printed = capsys.readouterr().out
+    monkeypatch.setattr(DecisionTree, "fit", lambda *_: pytest.fail("A stored fit was repeated."))
+    assert main(command) == 0
+    assert "depth=2" in printed and capsys.readouterr().out == printed
+
+
+def test_scores_are_corrected_with_stored_maps(tiny_dir, tmp_path, capsys):
+    assert main(["fit-rates", tiny_dir, f"{tmp_path}/maps"]) == 0
+    assert main(["recalibrate", tiny_dir, f"{tmp_path}/maps", f"{tmp_path}/corrected"]) == 0
+    assert "calibrated" in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_and_ends(spark, tiny_dir, tmp_path, capsys):
     (tmp_path / "feed").mkdir()
     shutil.copy(f"{tiny_dir}/filings.parquet", tmp_path / "feed")
