@@ -72,8 +72,8 @@ def test_a_ratio_without_values_stays_null_and_is_named(spark, tmp_path, caplog)
 
 def test_a_value_too_large_to_be_squared_changes_nothing_but_the_scale(spark, tmp_path):
     def tables(name, exponent):
-        rows = made_up.statements(40, bankrupt=12)
-        rows = [row | {"attr3": f"{n + 1}e{exponent + 100 * (n == 0)}" if n != 5 else "?"} for n, row in enumerate(rows)]
+        cells = [f"1e{exponent + 100}", "?", *(f"{n}e{exponent}" for n in range(2, 40))]
+        rows = [row | {"attr3": cell} for row, cell in zip(made_up.statements(40, bankrupt=12), cells)]
         return made_up.write_tables(tmp_path / name, yearly_ratios=rows)
 
     usual, huge = tables("usual", 0), tables("huge", 100)

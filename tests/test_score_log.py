@@ -38,7 +38,7 @@ def test_calibration_bands_equal_a_histogram(spark, data_dir):
         bands = np.minimum(scores * 10, 9).astype(int)
         for band in set(bands):
             score, label = scores[bands == band], labels[bands == band]
-            expected[name, band] = pytest.approx((len(score), score.mean(), label.mean(), np.mean((score - label) ** 2)))
+            expected[name, band] = pytest.approx((len(score), *np.mean([score, label, (score - label) ** 2], axis=1)))
     assert {row[:2]: row[2:] for row in evaluation.score_calibration(spark, data_dir).collect()} == expected
 
 
