@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvara.llm.batches import number_values
-from solvara.sources.scratch import store
 
 MAX_FAN_OUT = 4096
 MESSAGES = "shard BIGINT, sender BIGINT, asks BOOLEAN, keys BINARY, counts BINARY"
@@ -72,12 +71,11 @@ class CountJoin:
         )
 
     def answers(self, messages: DataFrame, n_senders: int | None = None) -> DataFrame:
-        """The answer to every message that asks, with its ``sender``."""
+        """The answer to every message that asks, with its ``sender``. Messages must come from stored tables."""
         n_groups = math.ceil((n_senders or self.n_senders) / self.fan_out)
         grouped = messages.withColumn("group", F.pmod(F.xxhash64("sender"), F.lit(n_groups)))
         if n_groups == 1:
             return grouped.groupBy("shard").applyInArrow(lambda group: self._answer(group, None), _ANSWERS)
-        grouped = store(grouped)
         passed_on = grouped.groupBy("shard", "group").applyInArrow(lambda group: self._pass_on(group), MESSAGES)
         returned = self.answers(passed_on, n_groups).withColumn("origin", F.expr(f"shard DIV {self.fan_out}"))
         both = grouped.groupBy("shard", "group").cogroup(returned.groupBy("origin", "sender"))

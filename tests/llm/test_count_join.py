@@ -10,6 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from solvara.llm.count_join import CountJoin, pack, unpack
+from solvara.sources.scratch import store
+from tests.comparing import plan_of
 
 
 @settings(deadline=None)
@@ -31,7 +33,9 @@ def test_every_sender_gets_the_totals_of_its_keys_at_any_number_of_levels(spark,
 
     join = CountJoin(len(keys), width=2, max_fan_out=max_fan_out)
     messages = [join.messages(sender, keys[sender], counts[sender], asks=sender != 5) for sender in keys]
-    answers = join.answers(spark.createDataFrame(pa.Table.from_batches(messages))).toArrow()
+    answered = join.answers(store(spark.createDataFrame(pa.Table.from_batches(messages))))
+    answers = answered.toArrow()
+    assert ("ReusedExchange" in plan_of(answered)) == (fan_out < len(keys))
     assert join.fan_out == fan_out and 5 not in answers["sender"].to_pylist()
     for sender in keys.keys() - {5}:
         totals, n_counted = join.totals(keys[sender], answers.filter(pc.field("sender") == sender))
