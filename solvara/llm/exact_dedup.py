@@ -46,7 +46,7 @@ def exact_duplicates(
     """
     preference = {"smallest": F.asc, "largest": F.desc}[keep]("doc_id")
     n_ranges = n_ranges or shuffle_tasks(docs)
-    content = (normalise(F.col("text")) if normalise else F.col("text")).cast("binary")
+    content = F.coalesce(normalise(F.col("text")) if normalise else "text", F.lit("")).cast("binary")
     lead = F.format_string("%s %016x", F.hex(F.substring("content", 1, _LEADING_BYTES)), F.xxhash64("content"))
     rows = (
         texts(docs)

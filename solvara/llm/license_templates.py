@@ -41,7 +41,7 @@ _COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 _COMMONS_NAMES = {
-    f"CC-{short}-{version}": ["{{" + f"CC {short} {version}" + "}}", "a Creative Commons {{" + f"{full} {version}" + "}}"]
+    f"CC-{short}-{version}": ["{{CC %s %s}}" % (short, version), "a Creative Commons {{%s %s}}" % (full, version)]
     for short, full in _COMMONS_TERMS.items()
     for version in ("3.0", "4.0")
 }
@@ -53,7 +53,7 @@ _SHORT_NOTICES = [
     for verb in ("Licensed", "Released", "Distributed", "This work is licensed")
 ]
 
-_TAGS = [Template(license, "tag", "SPDX-License-Identifier: {{" + license + "}}") for license in _NAMES | _COMMONS_NAMES]
+_TAGS = [Template(license, "tag", "SPDX-License-Identifier: {{%s}}" % license) for license in _NAMES | _COMMONS_NAMES]
 
 # The published texts and file headers.
 _GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU

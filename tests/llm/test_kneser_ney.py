@@ -63,7 +63,8 @@ def test_perplexities_follow_the_formula(spark, order):
 
 
 def test_unknown_words_are_told_apart_by_shape_alone():
-    tokens, text_nos, _ = Vocabulary(("known",)).tokenize(pa.array(["known rare odd odd Odd ODD odd$$ odd. rare", "rare"]))
+    texts = pa.array(["known rare odd odd Odd ODD odd$$ odd. rare", "rare"])
+    tokens, text_nos, _ = Vocabulary(("known",)).tokenize(texts)
     assert text_nos.tolist() == [0] * 9 + [1]
     assert tokens[1] == tokens[2] == tokens[8] == tokens[9] and len(set(tokens)) == 7
 
