@@ -8,7 +8,7 @@ from solvara.operators.classes import class_shares
 from solvara.operators.density import density_curves
 from solvara.operators.histograms import adaptive_histograms
 from solvara.operators.moments import Moments, fill_gaps, measure_parts, pool
-from solvara.operators.statements import clean, name_ratios, present_cells, ratio_columns
+from solvara.operators.statements import clean, name_ratios, present_cells, ratio_columns, store_by_label
 from solvara.schema import EXTRACT_COLUMNS, NAMED_RATIOS, RATIOS
 from solvara.sources.scratch import materialize
 from solvara.sources.tables import small_frame
@@ -28,7 +28,7 @@ def explore(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, D
     * ``class_shares``: each class's count and percentage
     * ``histograms``: the density histograms that go with the curves
     """
-    rows = materialize(clean(read_yearly_csv(spark, input_dir)))
+    rows = store_by_label(clean(read_yearly_csv(spark, input_dir)))
     moments, missing = _measure_gaps(rows)
     filled = rows.withColumn("ratios", fill_gaps("ratios", moments.known_means))
     bankrupt = filled.where(F.col("label") == 1).select(F.array(*ratio_columns(NAMED_RATIOS)).alias("ratios"))

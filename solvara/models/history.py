@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solvara.operators.components import PrincipalAxes, principal_axes
 from solvara.operators.moments import Moments, Scaling, measure_parts, pool
-from solvara.operators.statements import labelled_statements
+from solvara.operators.statements import labelled_statements, store_by_label
 from solvara.schema import RATIOS, STATEMENT_KEY
-from solvara.sources.scratch import materialize
 from solvara.sources.tables import read_table
 
 
@@ -30,7 +29,7 @@ class History:
     @classmethod
     def of(cls, extracts: DataFrame, names: Sequence[str] = RATIOS) -> "History":
         """The history held in raw yearly extracts, restricted to the named ratios."""
-        statements = materialize(labelled_statements(extracts, names))
+        statements = store_by_label(labelled_statements(extracts, names))
         return cls(statements, moments_by_class(statements, len(names)))
 
     @property
@@ -64,4 +63,4 @@ def read_history(spark: SparkSession, data_dir: str, names: Sequence[str] = RATI
 
 def read_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The materialized labelled statements in a folder of input tables, not yet measured."""
-    return materialize(labelled_statements(read_table(spark, data_dir, "yearly_ratios")))
+    return store_by_label(labelled_statements(read_table(spark, data_dir, "yearly_ratios")))

@@ -17,6 +17,7 @@ from solvara.functions.cells import (
 from solvara.operators.layout import COPIES_PER_RUN, repeat_rows, shuffle_tasks, use_all_cores
 from solvara.operators.ordered import running_totals, shuffled_positions, tally_in_ranges
 from solvara.schema import N_RATIOS, RATIOS, STATEMENT_KEY
+from solvara.sources.scratch import store
 
 TRAIN_SHARE = 0.75
 N_FOLDS = 4
@@ -58,6 +59,11 @@ def labelled_statements(extracts: DataFrame, names: Sequence[str] = RATIOS) -> D
     return distinct_statements(extracts.where(has_outcome("class")), names)
 
 
+def store_by_label(rows: DataFrame) -> DataFrame:
+    """Keep clean rows as Parquet with each file in order of ``label``, so that a pass over one class skips the rest."""
+    return store(rows.sortWithinPartitions("label"))
+
+
 def labelled_keys(extracts: DataFrame, *kept: str) -> DataFrame:
     """Key, label and the kept columns of the labelled statements, without reading their ratios."""
     labelled = extracts.where(has_outcome("class"))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from solvara.models.history import read_history
 from solvara.operators import statements
 from solvara.plans import evaluation, features, ingest, profiling
 from solvara.sources.tables import read_table
@@ -59,6 +60,11 @@ def test_copies_are_dropped_before_the_shuffle_and_cells_parsed_once(spark, tiny
     assert columns_read(plan) == {"year_no", "id", "sector_id", "class", "attr2"}
 
 
+def test_a_pass_over_the_stored_minority_reads_only_its_rows_and_columns(spark, tiny_dir):
+    plan = plan_of(read_history(spark, tiny_dir).scaled().where("label = 1"))
+    assert "EqualTo(label,1)" in plan and columns_read(plan) == {"year_no", "id", "label", "ratios"}
+
+
 def test_a_model_is_never_sorted_by_score_in_one_task(spark, tiny_dir):
     windows = re.findall(r"windowspecdefinition\((.*?)score#\d+ ASC", plan_of(evaluation.roc_curve(spark, tiny_dir)))
     assert windows and all("range_no" in partition for partition in windows)
