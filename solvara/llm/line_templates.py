@@ -11,6 +11,8 @@ Voting takes the place of Drain's one-by-one clustering, so the result does not
 a leaf never has to fit one task. Only hashes of lines are shuffled; texts move once, to be rebuilt.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from solvara.llm.corpus import texts
 from solvara.operators.skew import spread_join, with_group_figures
 from solvara.sources.scratch import store
 
-_VARIABLE = r"[0-9@]|://"
+_OTHER_SPACES = "\t\v\f\r"
 _ROW_KEY = ["doc_id", "text_hash"]
 
 
@@ -36,7 +38,10 @@ def drop_recurring_lines(
     line. Repeated rows count as one document and get repeated results.
     """
     rows = texts(docs).withColumn("text_hash", F.hash("text"))
-    lines = store(_parse(rows, depth, n_fields))
+    parsed = store(_parse(rows, depth, n_fields))
+    # A template lies within one leaf, so the many lines in smaller leaves need no further look.
+    is_large = F.col("n_lines") >= min_documents
+    lines = store(with_group_figures(parsed, "leaf", "doc_id", {"n_lines": (F.count("*"), F.sum)}, having=is_large))
     generalised = store(_generalise(lines, min_documents, depth, similarity))
     templated = spread_join(lines.select(*_ROW_KEY, "line_no", "line"), generalised, "line", spread_by="doc_id")
     recurring = with_group_figures(
@@ -53,20 +58,22 @@ def drop_recurring_lines(
 def _parse(rows: DataFrame, depth: int, n_fields: int) -> DataFrame:
     """For each line with a token: hashes of the masked ``line``, of its ``leaf`` and of each of its ``fields``."""
     raw, tokens = F.col("raw"), F.col("tokens")
-    masked = F.regexp_replace(raw, rf"(?<!\S)(?=\S*?(?:{_VARIABLE}))\S++", "<*>")
+    masked = F.regexp_replace(raw, r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S++", "<*>")
     # A line of variables alone, such as a row of figures, has no wording by which to match another.
-    is_maskable = raw.rlike(_VARIABLE) & masked.rlike(r"[^\s<*>]")
+    is_maskable = (raw.contains("://") | raw.rlike("[0-9@]")) & masked.rlike(r"[^ <*>]")
+    # Splitting at one plain character is much cheaper than at a pattern.
+    spaced = reduce(lambda text, other: F.replace(text, F.lit(other), F.lit(" ")), _OTHER_SPACES, F.col("text"))
     tokenised = (
-        rows.select(*_ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-        .where(raw.rlike(r"\S"))
-        .withColumn("tokens", F.array_remove(F.split(F.when(is_maskable, masked).otherwise(raw), r"\s+"), ""))
+        rows.select(*_ROW_KEY, F.posexplode_outer(F.split(spaced, "\n")).alias("line_no", "raw"))
+        .where(F.trim(raw) != "")
+        .withColumn("tokens", F.array_remove(F.split(F.when(is_maskable, masked).otherwise(raw), " "), ""))
         .withColumn("n_rest", F.greatest(F.size(tokens) - depth, F.lit(0)).cast("bigint"))
         .withColumn("width", F.least("n_rest", F.lit(n_fields)).cast("int"))
     )
 
     def field(_: Column, number: Column) -> Column:
-        start, end = (F.floor(edge * F.col("n_rest") / F.col("width")).cast("int") for edge in (number, number + 1))
-        return F.hash(F.slice(tokens, start + depth + 1, end - start))
+        start, end = ((edge * F.col("n_rest") / F.col("width")).cast("int") + depth for edge in (number, number + 1))
+        return F.hash(F.transform(F.sequence(start, end - 1), lambda position: F.get(tokens, position)))
 
     return tokenised.select(
         *_ROW_KEY,
@@ -78,15 +85,8 @@ def _parse(rows: DataFrame, depth: int, n_fields: int) -> DataFrame:
 
 
 def _generalise(lines: DataFrame, min_documents: int, depth: int, similarity: float) -> DataFrame:
-    """The ``template`` of each distinct ``line`` that shares enough fields with other lines of its leaf."""
-    in_varied_leaves = with_group_figures(
-        lines.select("leaf", "line", "fields", "doc_id"),
-        key="leaf",
-        spread_by="doc_id",
-        figures={"n": (F.count("*"), F.sum), "low": (F.min("line"), F.min), "high": (F.max("line"), F.max)},
-        having=(F.col("n") >= min_documents) & (F.col("low") != F.col("high")),
-    )
-    voters = store(in_varied_leaves.groupBy("leaf", "line", "fields").count())
+    """The ``template`` of each distinct ``line`` that has enough recurring fields."""
+    voters = store(lines.groupBy("leaf", "line", "fields").count())
     # The path to the leaf votes as one more field, on which all its lines agree.
     needed = F.greatest(F.ceil(F.round((F.size("fields") + depth) * similarity, 6)) - depth, F.lit(0)) + 1
     votes = voters.select(
