@@ -17,7 +17,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvara.functions import draws
@@ -229,18 +229,14 @@ def _interpolate(grams: NGrams, figures: np.ndarray, discounts: np.ndarray, n_to
 def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """``n_documents`` and the ``quantile`` of perplexity for each ``lang``, and for all (``is_overall``).
 
-    Perplexities are rounded up to a thousandth of a bit and tallied, so every row counts, reruns agree,
-    and a language is a few thousand tallies however many documents it has.
+    Perplexities are rounded up to a thousandth of a bit. Each task then tallies a few thousand distinct values
+    per language at most, however many documents it has; every row counts, and reruns agree.
     """
     stepped = scored.dropna(subset="perplexity").withColumn("step", F.ceil(F.log2("perplexity") * _STEPS_PER_BIT))
-    tallies = stepped.groupingSets([["lang", "step"], ["step"]], "lang", "step").agg(
-        (F.grouping("lang") == 1).alias("is_overall"), F.count("*").alias("n")
-    )
-    language = Window.partitionBy("is_overall", "lang")
-    reached = F.sum("n").over(language.orderBy("step")) >= quantile * F.sum("n").over(language)
-    first_reached = F.min(F.when(F.col("reached"), F.col("step")))
-    return (
-        tallies.withColumn("reached", reached)
-        .groupBy("is_overall", "lang")
-        .agg(F.sum("n").alias("n_documents"), F.pow(2.0, first_reached / _STEPS_PER_BIT).alias("quantile"))
+    step = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step)")
+    figures = stepped.rollup("lang").agg(
+        (F.grouping("lang") == 1).alias("is_overall"),
+        F.count("*").alias("n_documents"),
+        F.pow(2.0, step / _STEPS_PER_BIT).alias("quantile"),
     )
+    return figures.select("is_overall", "lang", "n_documents", "quantile")
