@@ -37,12 +37,15 @@ _SHAPES = (
     r"""[^\p{L}\p{M}\p{N}.,;:!?'’"()-]|[!?][!?]""",
 )
 _REPEAT_BIT = len(_SHAPES)
+# Repeated more often in a row, even a word of the vocabulary counts only by its shape.
+_NATURAL_REPEATS = 3
 _FIRST_WORD = 1 + 2 ** (_REPEAT_BIT + 1)
 # Of an n-gram: its adjusted count. Of it as a history: its followers' total, and how many have 1, 2 or more.
 _FIGURES = ("count", "total", "n_once", "n_twice", "n_more")
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _TRAINING_SHARE = 2 / 3
 _MIN_CALIBRATION_DOCUMENTS = 50
+_ODD_WORD_BITS = 20
 _MODEL_ROWS_PER_SENDER = 500_000
 _STEPS_PER_BIT = 1000
 
@@ -73,7 +76,10 @@ class Vocabulary:
         known = pc.index_in(distinct, pa.array(self.words, distinct.type)).fill_null(-1).to_numpy()[positions]
         has = (pc.match_substring_regex(distinct, shape).cast(pa.int32()).to_numpy() for shape in _SHAPES)
         shapes = sum(matches << bit for bit, matches in enumerate(has))[positions]
-        shapes[1:][(positions[1:] == positions[:-1]) & (text_nos[1:] == text_nos[:-1])] += 1 << _REPEAT_BIT
+        repeats = 1 + np.flatnonzero((positions[1:] == positions[:-1]) & (text_nos[1:] == text_nos[:-1]))
+        shapes[repeats] += 1 << _REPEAT_BIT
+        later = repeats[_NATURAL_REPEATS:]
+        known[later[later - repeats[:-_NATURAL_REPEATS] == _NATURAL_REPEATS]] = -1
         return np.where(known >= 0, _FIRST_WORD + known, 1 + shapes), text_nos, []
 
 
@@ -98,7 +104,8 @@ def classify_quality(
     The model learns from two thirds of the documents named in ``trusted_ids``, or from a sample of
     ``max_training_documents`` of those. All other trusted documents show how perplexing good unseen text is:
     a language's threshold is their ``quantile`` times ``tolerance``. So what is rejected depends on how much
-    junk there is, and is no fixed share of the corpus.
+    junk there is, and is no fixed share of the corpus. Every text is also allowed one wholly unexpected word,
+    which raises the threshold noticeably only for texts of a few words.
 
     A null language, or one with under 50 such documents, gets the threshold of all languages together. With
     none at all the threshold is infinite. A text without words has no perplexity and is rejected. A
@@ -112,7 +119,8 @@ def classify_quality(
     quantiles = store(language_quantiles(unseen, quantile))
     overall = quantiles.where("is_overall").first()
     reliable = quantiles.where(~F.col("is_overall") & (F.col("n_documents") >= _MIN_CALIBRATION_DOCUMENTS))
-    threshold = tolerance * F.coalesce("quantile", F.lit(overall["quantile"] if overall else math.inf))
+    usual = F.coalesce("quantile", F.lit(overall["quantile"] if overall else math.inf))
+    threshold = tolerance * usual * F.pow(2.0, _ODD_WORD_BITS / F.col("n_tokens"))
     return spread_join(scored, reliable.select("lang", "quantile"), "lang", spread_by="doc_id").select(
         *scored.columns,
         threshold.alias("threshold"),

@@ -69,6 +69,11 @@ def test_unknown_words_are_told_apart_by_shape_alone():
     assert tokens[1] == tokens[2] == tokens[8] == tokens[9] and len(set(tokens)) == 7
 
 
+def test_a_known_word_loses_its_token_in_a_long_stutter():
+    tokens, _, _ = Vocabulary(("the",)).tokenize(pa.array(["the " * 6, "the " * 4, "odd odd"]))
+    assert tokens.tolist() == [*[tokens[0]] * 4, *[tokens[-1]] * 2, *[tokens[0]] * 4, *tokens[-2:]]
+
+
 def test_quantiles_cover_each_language_and_all_together(spark):
     rng = np.random.default_rng(0)
     values = {"a": rng.lognormal(4, 1, 500), "tied": np.full(30, 7.0), None: rng.lognormal(6, 1, 50)}
