@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from solvara.operators.layout import first_rows
 from solvara.schema import TABLES
+from solvara.session import temporary_settings
 from solvara.sources.upserts import UpsertTable
 
 FILES_PER_BATCH = 1_000
@@ -121,15 +122,6 @@ def _start(stream: DataFrame, writer: DataStreamWriter, output_dir: str, options
     settings = {key: value for key, value in _STATE_DEFAULTS.items() if conf.get(key, None) is None}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    previous = {key: conf.get(key, None) for key in settings}
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    try:
-        for key, value in settings.items():
-            conf.set(key, value)
+    with temporary_settings(stream.sparkSession, settings):
         return writer.trigger(**trigger).option("checkpointLocation", f"{output_dir}/progress").start()
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                conf.unset(key)
-            else:
-                conf.set(key, value)
