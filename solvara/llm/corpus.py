@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvara.functions import draws
+from solvara.session import temporary_settings
+from solvara.sources.scratch import store
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
+ARROW_BATCH_BYTES = 2 * 2**20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +29,17 @@ def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return identified.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *others)
 
 
+def store_text_pass(frame: DataFrame) -> DataFrame:
+    """Store what Python tasks make of texts, and send them the texts in batches of ``ARROW_BATCH_BYTES``.
+
+    Spark's usual batch of 10,000 rows holds tens of megabytes of documents. Each task has several copies of
+    it outside the heap, and neither the JVM nor a reused Python worker gives that memory back.
+    """
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES)}
+    with temporary_settings(frame.sparkSession, settings):
+        return store(frame)
+
+
 def sample_ids(rows: DataFrame, size: int, purpose: str) -> DataFrame:
     """``size`` of the distinct ``doc_id`` values, or all if there are fewer; the same ones on every run."""
     ids = rows.select("doc_id").dropna()

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from solvara.functions import draws
 from solvara.functions.arrays import to_matrix
-from solvara.llm.corpus import texts
+from solvara.llm.corpus import store_text_pass, texts
 from solvara.llm.domain_classifier import DomainClassifier
 from solvara.operators.sums import sum_over_batches
-from solvara.sources.scratch import store
 
 # The scarcest domain is asked for a little less than all it can give, which would take every doubtful document too.
 _HEADROOM = 0.95
@@ -55,7 +54,7 @@ def mix_to_targets(
     without words has the rate 0. Repeated rows each count, and get the same result.
     """
     predicted = texts(docs).select("doc_id", classifier.predict("text").alias("predicted"))
-    members = store(predicted.select("doc_id", "predicted.*"))
+    members = store_text_pass(predicted.select("doc_id", "predicted.*"))
     domains = classifier.domains
     sizes = _expected_tokens(members, len(domains), lambda posteriors: 1.0)
     named = weights(dict(zip(domains, sizes, strict=True))) if callable(weights) else weights

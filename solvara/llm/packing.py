@@ -19,10 +19,9 @@ from pyspark.sql.types import StructType
 from solvara.functions import draws
 from solvara.llm.batches import in_blocks
 from solvara.llm.bin_completion import pack_bins
-from solvara.llm.corpus import texts
+from solvara.llm.corpus import store_text_pass, texts
 from solvara.llm.token_ids import ID_BYTES, Encoder
 from solvara.operators.layout import shuffle_tasks
-from solvara.sources.scratch import store
 
 SEQUENCE_LENGTH = 2048
 PIECES_PER_GROUP = 16_384
@@ -70,7 +69,7 @@ def pack_pieces(
     first if only the layout is wanted. A repeated piece is packed once. Pieces of equal length are placed
     in order of their ids, and the result does not depend on partitioning.
     """
-    pieces = store(pieces.drop("sequence_id", "offset").distinct())
+    pieces = store_text_pass(pieces.drop("sequence_id", "offset").distinct())
     n_groups = max(1, math.ceil(pieces.count() / pieces_per_group))
     first_id = draws.choice(n_groups, "packing", "doc_id", "piece").cast("bigint") * _SEQUENCES_PER_GROUP
 

@@ -19,11 +19,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvara.llm.corpus import texts
+from solvara.llm.corpus import store_text_pass, texts
 from solvara.llm.graph import connected_components
 from solvara.operators.layout import shuffle_tasks
 from solvara.operators.skew import spread_join, with_group_figures
-from solvara.sources.scratch import store
 from solvara.sources.tables import small_frame
 
 BITS = 64
@@ -40,7 +39,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     ``component_id`` is the smallest id that links lead to. Texts without a word have the fingerprint 0,
     which links like any other. Repeated rows get repeated results.
     """
-    prints = store(texts(docs).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
+    prints = store_text_pass(texts(docs).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     components = connected_components(anchor_links(prints, max_distance)).withColumnRenamed("node", "fingerprint")
     labelled = spread_join(prints, components, "fingerprint", spread_by="doc_id")
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvara.llm.batches import in_blocks, number_values
+from solvara.llm.corpus import store_text_pass
 from solvara.llm.count_join import pack, unpack
-from solvara.sources.scratch import store
 
 END = 0
 
@@ -56,7 +56,7 @@ def store_blocks(rows: DataFrame, tokenize: Tokenizer, block_bytes: int) -> Data
             yield pa.record_batch({"documents": documents, "n_tokens": [len(tokens)], **packed})
 
     schema = f"documents ARRAY<{described.schema.simpleString()}>, n_tokens BIGINT, tokens BINARY, words BINARY"
-    return store(rows.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id()))
+    return store_text_pass(rows.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id()))
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Block]:
