@@ -10,7 +10,7 @@ group of copies fills several ranges. Only a text that is itself a splitter can
 tiny sort of one row per range joins its parts again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,7 @@ from solvara.sources.scratch import store
 
 _LEADING_BYTES = 24
 _SAMPLES_PER_RANGE = 32
+_ID_ORDERS = {"smallest": F.asc, "largest": F.desc}
 
 
 def fold_case_and_space(text: Column) -> Column:
@@ -44,26 +45,58 @@ def exact_duplicates(
     A repeated row counts as a copy, and only one of its occurrences is kept. ``n_ranges`` defaults to the
     session's shuffle partitions and has no influence on the result.
     """
-    preference = {"smallest": F.asc, "largest": F.desc}[keep]("doc_id")
-    n_ranges = n_ranges or shuffle_tasks(docs)
-    content = F.coalesce(normalise(F.col("text")) if normalise else "text", F.lit("")).cast("binary")
-    lead = F.format_string("%s %016x", F.hex(F.substring("content", 1, _LEADING_BYTES)), F.xxhash64("content"))
-    rows = (
-        texts(docs)
-        .select("doc_id", content.alias("content"), F.lit(1).alias("group_size"))
-        .withColumn("lead", lead)
-        .withColumn("place", F.concat("lead", F.hex(F.xxhash64("doc_id"))))
+    preference = [_ID_ORDERS[keep]("doc_id")]
+    rows = texts(docs).select("doc_id", _content(normalise).alias("content"), F.lit(1).alias("group_size"))
+    narrow = _sort_in_ranges(rows, preference, n_ranges).withColumns(
+        {"text_sha256": F.sha2("content", 256), "content": F.when(F.col("lead").isNotNull(), F.col("content"))}
     )
-    splitters = constant_array(_sample_splitters(rows, n_ranges), "string")
-    ranged = rows.withColumn("range_no", count_at_most(splitters, F.col("place"), n_ranges)).drop("place")
-    compared = _compare_neighbours(ranged.repartitionById(n_ranges, "range_no"), "range_no", preference)
+    return _join_split_groups(store(_summarise_runs(narrow, "range_no")), preference)
 
-    below, above = (F.get(splitters, F.col("range_no") + side).startswith(F.col("lead")) for side in (-1, 0))
-    is_split = F.col("kept") & (below | above)
-    narrow = compared.withColumns(
-        {"text_sha256": F.sha2("content", 256), **{name: F.when(is_split, F.col(name)) for name in ("content", "lead")}}
+
+def drop_exact_duplicates(
+    docs: DataFrame,
+    normalise: Callable[[Column], Column] | None = None,
+    keep: Literal["smallest", "largest"] = "smallest",
+    n_ranges: int | None = None,
+) -> DataFrame:
+    """The rows that ``exact_duplicates`` marks as kept, unchanged and with all their columns.
+
+    Whole rows go through the sort, so the texts are shuffled once and nothing is joined back to them. Of
+    rows with the same id and equal texts, the same one stays on every run. Rows without an id go.
+    """
+    content, text = _content(normalise), F.col("text")
+    # A text that equals its content need not travel beside it.
+    is_content = text.cast("binary").eqNullSafe(content)
+    row = F.struct("*").withField("text", F.when(~is_content, text))
+    rows = docs.dropna(subset="doc_id").select(
+        "doc_id", content.alias("content"), F.struct(row.alias("row"), is_content.alias("is_content")).alias("load")
     )
-    return _join_split_groups(store(_summarise_runs(narrow, "range_no")), preference)
+    preference = [_ID_ORDERS[keep]("doc_id"), F.xxhash64(F.col("load").cast("string"))]
+    firsts = _sort_in_ranges(rows, preference, n_ranges).where("kept")
+    rejoined = _compare_neighbours(firsts.where(F.col("lead").isNotNull()), "lead", preference).where("kept")
+    kept = firsts.where(F.col("lead").isNull()).unionByName(rejoined)
+    restored = F.when(F.col("load.is_content"), F.col("content").cast("string")).otherwise(F.col("load.row.text"))
+    return kept.select(F.col("load.row").withField("text", restored).alias("row")).select("row.*")
+
+
+def _content(normalise: Callable[[Column], Column] | None) -> Column:
+    text = F.coalesce("text", F.lit(""))
+    return (F.coalesce(normalise(text), F.lit("")) if normalise else text).cast("binary")
+
+
+def _sort_in_ranges(rows: DataFrame, preference: Sequence[Column], n_ranges: int | None) -> DataFrame:
+    """Add each row's ``range_no``, its ``run_no`` there, and whether it is the first of its run (``kept``).
+
+    Such a first row also has a ``lead`` if its run may go on in another range, whose part then has the same.
+    """
+    n_ranges = n_ranges or shuffle_tasks(rows)
+    lead = F.format_string("%s %016x", F.hex(F.substring("content", 1, _LEADING_BYTES)), F.xxhash64("content"))
+    placed = rows.withColumn("lead", lead).withColumn("place", F.concat("lead", F.hex(F.xxhash64("doc_id"))))
+    splitters = constant_array(_sample_splitters(placed, n_ranges), "string")
+    ranged = placed.withColumn("range_no", count_at_most(splitters, F.col("place"), n_ranges)).drop("place")
+    compared = _compare_neighbours(ranged.repartitionById(n_ranges, "range_no"), "range_no", preference)
+    below, above = (F.get(splitters, F.col("range_no") + side).startswith(F.col("lead")) for side in (-1, 0))
+    return compared.withColumn("lead", F.when(F.col("kept") & (below | above), F.col("lead")))
 
 
 def _sample_splitters(rows: DataFrame, n_ranges: int) -> list[str]:
@@ -73,9 +106,9 @@ def _sample_splitters(rows: DataFrame, n_ranges: int) -> list[str]:
     return sorted({places[step * len(places) // n_ranges] for step in range(1, n_ranges)}) if places else []
 
 
-def _compare_neighbours(rows: DataFrame, within: str, preference: Column) -> DataFrame:
+def _compare_neighbours(rows: DataFrame, within: str, preference: Sequence[Column]) -> DataFrame:
     """Sort by content, number the runs of equal neighbours, and mark the first row of each as ``kept``."""
-    in_order = Window.partitionBy(within).orderBy("content", preference)
+    in_order = Window.partitionBy(within).orderBy("content", *preference)
     marked = rows.withColumn("kept", ~F.col("content").eqNullSafe(F.lag("content").over(in_order)))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return marked.withColumn("run_no", F.count_if("kept").over(so_far))
@@ -87,7 +120,7 @@ def _summarise_runs(rows: DataFrame, within: str) -> DataFrame:
     return rows.withColumns({"keep_id": keep_id, "group_size": F.sum("group_size").over(run)})
 
 
-def _join_split_groups(runs: DataFrame, preference: Column) -> DataFrame:
+def _join_split_groups(runs: DataFrame, preference: Sequence[Column]) -> DataFrame:
     """Merge the runs on either side of a splitter. With two per range, their figures can be broadcast."""
     part = F.struct("range_no", "run_no")
     heads = runs.where(F.col("lead").isNotNull()).withColumn("part", part)

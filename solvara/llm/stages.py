@@ -4,12 +4,12 @@ All but the last return the columns of ``documents`` for the rows that they keep
 and rows without an id are left behind. ``data_dir`` holds the table ``labels``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvara.llm.corpus import DOCUMENT_COLUMNS, read_labels
 from solvara.llm.domain_classifier import train_classifier
-from solvara.llm.exact_dedup import exact_duplicates
+from solvara.llm.exact_dedup import drop_exact_duplicates
 from solvara.llm.kneser_ney import classify_quality
 from solvara.llm.mixing import mix_to_targets, tempered
 from solvara.llm.packing import cut_pieces, pack_pieces
@@ -51,12 +51,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each text: that with the largest id."""
-    keys = ["doc_id", "text_sha256"]
-    kept = exact_duplicates(docs, keep="largest").where("kept").select(*keys)
-    digested = docs.select(*DOCUMENT_COLUMNS, F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    occurrence = F.row_number().over(Window.partitionBy(*keys).orderBy("lang", "source", "n_chars"))
-    numbered = digested.withColumn("occurrence", occurrence).where("occurrence = 1")
-    return numbered.join(kept, keys, "left_semi").select(*DOCUMENT_COLUMNS)
+    return drop_exact_duplicates(docs.select(*DOCUMENT_COLUMNS), keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

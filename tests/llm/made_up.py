@@ -39,7 +39,8 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "content lead place kept range_no group_size fingerprint component line tokens leaf text_hash lines words "
-    "held_out block perplexity domain rate predicted prediction score ids length offset occurrence _salt count"
+    "held_out block perplexity domain rate predicted prediction score ids length offset _salt count "
+    "row load is_content"
 ).split()
 
 

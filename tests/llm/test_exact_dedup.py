@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from solvara.llm import exact_dedup, queries, queries_sql
-from solvara.llm.exact_dedup import exact_duplicates, fold_case_and_space
+from solvara.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, fold_case_and_space
 from tests.comparing import plan_of
 from tests.llm import made_up
 
@@ -41,3 +41,29 @@ def test_a_flood_of_copies_is_sorted_in_many_tasks_after_one_shuffle(spark, monk
     assert runs.groupBy("range_no").count().agg(F.max("count")).first()[0] < 1500
     plan = plan_of(runs)
     assert plan.count(") Exchange") == 1 and "Python" not in plan
+
+
+@pytest.mark.parametrize(("normalise", "keep"), [(None, "largest"), (fold_case_and_space, "smallest")])
+def test_dropping_leaves_the_kept_rows_unchanged(spark, normalise, keep):
+    rows = made_up.odd_rows()
+    docs = made_up.documents(spark, [*rows, *rows[:9], {"text": "no id"}]).withColumn("map", F.expr("map(1, lang)"))
+    kept = {row.doc_id for row in exact_duplicates(docs, normalise, keep).where("kept").collect()}
+    expected = {row.doc_id: row for row in docs.collect() if row.doc_id in kept}
+    left = drop_exact_duplicates(docs, normalise, keep, n_ranges=20)
+    assert left.dtypes == docs.dtypes
+    assert sorted(left.collect(), key=lambda row: row.doc_id) == [expected[doc_id] for doc_id in sorted(kept)]
+
+
+def test_a_null_text_stays_null_and_a_tie_falls_alike_in_any_order(spark):
+    rows = [{"doc_id": 1, "source": source} for source in "abcd"] + [{"doc_id": 2, "text": ""}]
+    first, second = (drop_exact_duplicates(made_up.documents(spark, own)).collect() for own in (rows, rows[::-1]))
+    assert first == second and [row[:2] for row in first] == [(1, None)]
+    assert drop_exact_duplicates(made_up.documents(spark, [])).collect() == []
+
+
+def test_dropping_shuffles_the_texts_once(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "string(if(id % 3 > 0, -1, id)) AS text", "id % 7 AS source")
+    left = drop_exact_duplicates(docs, keep="largest", n_ranges=8)
+    assert sorted(row.doc_id for row in left.collect()) == [*range(0, 6000, 3), 5999]
+    plan = plan_of(left)
+    assert "ReusedExchange" in plan and "Join" not in plan and "Python" not in plan
