@@ -5,10 +5,9 @@ again with the same folder resumes it. No job uses a watermark, because a row co
 state therefore lives in RocksDB, off the heap, unless the session has chosen a state store itself.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +53,13 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
     """Each id's row once, however often and however late it is delivered. Only the ids are remembered."""
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        return pa.array(~ids.to_pandas().duplicated())
 
     # Streaming deduplication does not combine rows before its shuffle, so a flood of copies of one row
-    # would all go to one task.
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([id_column])
+    # would all go to one task. Only the ids visit Python; the other columns wait in the JVM.
+    is_first = F.arrow_udf(is_first_in_batch, "BOOLEAN").asNondeterministic()
+    return stream.where(is_first(id_column)).dropDuplicates([id_column])
 
 
 def start_appending(stream: DataFrame, output_dir: str, options: RunOptions) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Streams give the results of batch runs, whatever the order of arrival and despite crashes."""
 
+import re
 from datetime import timedelta
 
 import numpy as np
@@ -18,9 +19,9 @@ from solvara.sources import batches
 from solvara.sources.batches import BatchedTables
 from solvara.sources.tables import read_table
 from solvara.streaming import extracts, filings, scores
-from solvara.streaming.runner import RunOptions, read_feed
+from solvara.streaming.runner import RunOptions, first_deliveries, read_feed
 from tests import made_up, plain
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 
 def forget_last_commit(output):
@@ -57,6 +58,14 @@ def test_each_filing_is_cleaned_once(spark, awkward_dir, replay):
         assert row.late == (raw["filed_at"] and raw["received_at"] - raw["filed_at"] > timedelta(hours=24))
 
 
+def test_a_flood_of_copies_is_thinned_by_its_ids_before_the_shuffle(spark):
+    flood = spark.range(30_000).selectExpr("if(id % 1000 = 0, id, -1) AS filing_id", "'cells' AS content")
+    firsts = first_deliveries(flood, "filing_id")
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(firsts), re.MULTILINE)
+    assert steps.index("ArrowEvalPython") < steps.index("Filter") < steps.index("Exchange")
+    assert sorted(row.filing_id for row in firsts.collect()) == [-1, *range(0, 30_000, 1000)]
+
+
 def test_the_latest_filing_of_each_statement_stays(spark, awkward_dir, replay):
     current = filings.read_upserted(spark, replay(filings.start_upserting, ["filings"]))
     at_once = latest_filings(distinct_filings(read_table(spark, awkward_dir, "filings")), F.expr("count(*) n_filings"))
