@@ -28,6 +28,8 @@ from solvara.llm.token_blocks import Block, NGrams, read_blocks, store_blocks, w
 from solvara.operators.skew import spread_join
 from solvara.sources.scratch import store
 
+ORDER = 3
+VOCABULARY_SIZE = 2000
 _SHAPES = (
     r"^\p{Lu}",
     r"\p{Lu}\p{Lu}",
@@ -98,6 +100,8 @@ def classify_quality(
     quantile: float = 0.99,
     tolerance: float = 1.5,
     max_training_documents: int = 10_000,
+    order: int = ORDER,
+    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``kept``.
 
@@ -105,7 +109,8 @@ def classify_quality(
     ``max_training_documents`` of those. All other trusted documents show how perplexing good unseen text is:
     a language's threshold is their ``quantile`` times ``tolerance``. So what is rejected depends on how much
     junk there is, and is no fixed share of the corpus. Every text is also allowed one wholly unexpected word,
-    which raises the threshold noticeably only for texts of a few words.
+    which raises the threshold noticeably only for texts of a few words. All languages share the
+    ``vocabulary_size`` words that have a token of their own, so raise it for a corpus of many languages.
 
     A null language, or one with under 50 such documents, gets the threshold of all languages together. With
     none at all the threshold is infinite. A text without words has no perplexity and is rejected. A
@@ -114,7 +119,8 @@ def classify_quality(
     rows, trusted_ids = texts(docs, "lang"), trusted_ids.select("doc_id")
     eligible = trusted_ids.where(draws.uniform("calibration", "doc_id") < _TRAINING_SHARE)
     training_ids = F.broadcast(store(sample_ids(eligible, max_training_documents, "trusted")))
-    scored = store(perplexities(rows, train_model(rows.join(training_ids, "doc_id", "left_semi"))))
+    model = train_model(rows.join(training_ids, "doc_id", "left_semi"), order, vocabulary_size)
+    scored = store(perplexities(rows, model))
     unseen = scored.join(trusted_ids, "doc_id", "left_semi").join(training_ids, "doc_id", "left_anti")
     quantiles = store(language_quantiles(unseen, quantile))
     overall = quantiles.where("is_overall").first()
@@ -128,7 +134,7 @@ def classify_quality(
     )
 
 
-def train_model(trusted: DataFrame, order: int = 3, vocabulary_size: int = 2000) -> KneserNey:
+def train_model(trusted: DataFrame, order: int = ORDER, vocabulary_size: int = VOCABULARY_SIZE) -> KneserNey:
     """The model of all given texts. Its words are those found in the most documents, and in three at least."""
     trusted = store(texts(trusted))
     words = trusted.select(F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("word")).where("word != ''")
