@@ -4,6 +4,6 @@ Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``, and
 
 * A null text is an empty text. Texts are processed whole, however long.
 * A row without a ``doc_id`` cannot be referred to, and is left out.
-* Columns that an operator does not name are never read, so their names cannot clash with its own.
+* Columns that an operator does not name are left behind or carried along untouched; their names never clash.
 * An empty table gives an empty result with the usual columns.
 """
