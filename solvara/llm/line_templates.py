@@ -2,13 +2,13 @@
 
 1. Tokens with a digit, an ``@`` or ``://`` are variable from the start, and are masked.
 2. A line descends a tree of fixed depth, by its number of tokens and then by its leading tokens, to a *leaf*.
-3. Within a leaf, the remaining positions are its *fields*. The lines vote on each field's value. A line
+3. Within a leaf, every remaining token position is a *field*. The lines vote on each field's value. A line
    keeps its best-supported fields until they make up the share ``similarity`` of it; the rest become
    wildcards. A line with too few recurring fields stays a template of its own.
 4. Lines whose template occurs in enough documents are dropped.
 
 Voting takes the place of Drain's one-by-one clustering, so the result does not depend on row order and
-a leaf never has to fit one task. Only hashes of lines are shuffled; texts move once, to be rebuilt.
+a leaf never has to fit one task. Only hashes are shuffled; texts move once, to be rebuilt.
 """
 
 from functools import reduce
@@ -25,20 +25,18 @@ _OTHER_SPACES = "\t\v\f\r"
 _ROW_KEY = ["doc_id", "text_hash"]
 
 
-def drop_recurring_lines(
-    docs: DataFrame, min_documents: int = 3, depth: int = 3, similarity: float = 0.7, n_fields: int = 16
-) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_documents: int = 3, depth: int = 3, similarity: float = 0.7) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_lines``, ``n_dropped``, ``dropped_lines`` (from 0) and ``clean_text``.
 
     A template that occurs in ``min_documents`` documents or more is dropped from all of them, so remove
-    copies of whole documents first. ``depth`` is the number of leading tokens in the tree. A line with more
-    than ``n_fields`` further tokens is divided evenly into that many fields, each compared as a whole.
+    copies of whole documents first. ``depth`` is the number of leading tokens in the tree. Every further
+    token is compared on its own, however long the line is.
 
     Blank lines stay, and so does a line that recurs only within one document. An empty text is one blank
     line. Repeated rows count as one document and get repeated results.
     """
     rows = texts(docs).withColumn("text_hash", F.hash("text"))
-    parsed = store(_parse(rows, depth, n_fields))
+    parsed = store(_parse(rows, depth))
     # A template lies within one leaf, so the many lines in smaller leaves need no further look.
     is_large = F.col("n_lines") >= min_documents
     lines = store(with_group_figures(parsed, "leaf", "doc_id", {"n_lines": (F.count("*"), F.sum)}, having=is_large))
@@ -55,7 +53,7 @@ def drop_recurring_lines(
     return _rebuild(rows.join(dropped, _ROW_KEY, "left"))
 
 
-def _parse(rows: DataFrame, depth: int, n_fields: int) -> DataFrame:
+def _parse(rows: DataFrame, depth: int) -> DataFrame:
     """For each line with a token: hashes of the masked ``line``, of its ``leaf`` and of each of its ``fields``."""
     raw, tokens = F.col("raw"), F.col("tokens")
     masked = F.regexp_replace(raw, r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S++", "<*>")
@@ -67,31 +65,30 @@ def _parse(rows: DataFrame, depth: int, n_fields: int) -> DataFrame:
         rows.select(*_ROW_KEY, F.posexplode_outer(F.split(spaced, "\n")).alias("line_no", "raw"))
         .where(F.trim(raw) != "")
         .withColumn("tokens", F.array_remove(F.split(F.when(is_maskable, masked).otherwise(raw), " "), ""))
-        .withColumn("n_rest", F.greatest(F.size(tokens) - depth, F.lit(0)).cast("bigint"))
-        .withColumn("width", F.least("n_rest", F.lit(n_fields)).cast("int"))
     )
-
-    def field(_: Column, number: Column) -> Column:
-        start, end = ((edge * F.col("n_rest") / F.col("width")).cast("int") + depth for edge in (number, number + 1))
-        return F.hash(F.transform(F.sequence(start, end - 1), lambda position: F.get(tokens, position)))
-
     return tokenised.select(
         *_ROW_KEY,
         "line_no",
         F.xxhash64(tokens).alias("line"),
         F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth)).alias("leaf"),
-        F.transform(F.array_repeat(F.lit(0), F.col("width")), field).alias("fields"),
+        F.transform(F.slice(tokens, depth + 1, F.size(tokens)), lambda token: F.hash(token)).alias("fields"),
     )
 
 
 def _generalise(lines: DataFrame, min_documents: int, depth: int, similarity: float) -> DataFrame:
-    """The ``template`` of each distinct ``line`` that has enough recurring fields."""
-    voters = store(lines.groupBy("leaf", "line", "fields").count())
+    """The ``template`` of each distinct ``line`` that has enough recurring fields and shares its leaf."""
+    distinct = store(lines.groupBy("leaf", "line", "fields").count())
+    # The only wording in its leaf is a template of its own, whatever the vote.
+    voters = store(
+        with_group_figures(distinct, "leaf", "line", {"n_voters": (F.count("*"), F.sum)}, having=F.col("n_voters") > 1)
+    )
     # The path to the leaf votes as one more field, on which all its lines agree.
     needed = F.greatest(F.ceil(F.round((F.size("fields") + depth) * similarity, 6)) - depth, F.lit(0)) + 1
-    votes = voters.select(
-        "*", needed.cast("int").alias("needed"), F.posexplode(F.array_prepend("fields", 0)).alias("position", "value")
-    ).select("line", "needed", "count", F.xxhash64("leaf", "position", "value").alias("choice"))
+    votes = (
+        voters.withColumn("needed", needed.cast("int"))
+        .select("*", F.posexplode(F.array_prepend("fields", 0)).alias("position", "value"))
+        .select("line", "needed", "count", F.xxhash64("leaf", "position", "value").alias("choice"))
+    )
     supported = with_group_figures(
         votes, "choice", "line", {"support": (F.sum("count"), F.sum)}, having=F.col("support") >= min_documents
     )

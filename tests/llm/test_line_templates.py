@@ -16,9 +16,7 @@ def parse(line):
     words = made_up.words_of(line)
     masked = ["<*>" if re.search("[0-9@]|://", word) else word for word in words]
     tokens = masked if set("".join(masked)) - set("<*>") else words
-    rest, width = tokens[3:], min(len(tokens[3:]), 16)
-    fields = [tuple(rest[n * len(rest) // width : (n + 1) * len(rest) // width]) for n in range(width)]
-    return tuple((len(tokens), *tokens[:3], position, field) for position, field in enumerate([(), *fields]))
+    return tuple((len(tokens), *tokens[:3], position, field) for position, field in enumerate([(), *tokens[3:]]))
 
 
 def plain_cleaning(texts):
@@ -43,6 +41,18 @@ def test_cleaned_texts_equal_those_made_on_one_machine(spark, corpus_dir):
     assert sorted((row.doc_id, row.clean_text) for row in found) == sorted(plain_cleaning(texts).items())
 
 
+def test_long_templates_are_compared_word_by_word(spark):
+    def variant(name, number, slots):
+        own = "".join(chr(97 + int(digit)) for digit in str(number))
+        return " ".join(own if place in slots else name + "x" * (place % 7) for place in range(100))
+
+    slots = {"few": range(8, 100, 16), "most": range(10, 100, 3), "excess": range(7, 100, 3)}
+    assert [len(places) for places in slots.values()] == [6, 30, 31]
+    pages = ["\n".join(variant(name, number, places) for name, places in slots.items()) for number in range(20)]
+    found = drop_recurring_lines(made_up.documents(spark, pages)).collect()
+    assert [row.dropped_lines for row in found] == [[0, 1]] * len(pages)
+
+
 def test_variable_fields_are_generalised_and_prose_stays(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(line_templates, "store", lambda frame: plans.append(plan_of(frame)) or store(frame))
