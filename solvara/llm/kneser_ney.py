@@ -5,7 +5,8 @@ table, never gathered in one place; blocks of documents look theirs up in a shar
 
 A word outside the vocabulary becomes a token for its *shape*, such as "capitalised" or "has symbols" or
 "repeats the word before". Rare names and terms then cost a text little, while markup, shouting and
-stuttering, which trusted text hardly has, cost a lot.
+stuttering, which trusted text hardly has, cost a lot. Shapes alone cannot tell gibberish from rare words, so a text
+is judged a second time, with each such word also paying for its spelling.
 """
 
 import math
@@ -17,13 +18,14 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solvara.functions import draws
 from solvara.llm.batches import BLOCK_BYTES, split_words
 from solvara.llm.corpus import sample_ids, texts
 from solvara.llm.count_join import MAX_FAN_OUT, MESSAGES, CountJoin
+from solvara.llm.spelling import Spelling, learn_spelling
 from solvara.llm.token_blocks import Block, NGrams, read_blocks, store_blocks, with_answers
 from solvara.operators.skew import spread_join
 from solvara.sources.scratch import store
@@ -50,6 +52,7 @@ _MIN_CALIBRATION_DOCUMENTS = 50
 _ODD_WORD_BITS = 20
 _MODEL_ROWS_PER_SENDER = 500_000
 _STEPS_PER_BIT = 1000
+_SCORES = "doc_id BIGINT, lang STRING, n_tokens BIGINT, perplexity DOUBLE, spelled_bits DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -92,6 +95,7 @@ class KneserNey:
     vocabulary: Vocabulary
     discounts: np.ndarray
     ngrams: DataFrame
+    spelling: Spelling
 
 
 def classify_quality(
@@ -103,7 +107,7 @@ def classify_quality(
     order: int = ORDER,
     vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``kept``.
+    """One row per input row: the columns of ``perplexities``, ``threshold``, ``max_spelled_bits`` and ``kept``.
 
     The model learns from two thirds of the documents named in ``trusted_ids``, or from a sample of
     ``max_training_documents`` of those. All other trusted documents show how perplexing good unseen text is:
@@ -112,6 +116,9 @@ def classify_quality(
     which raises the threshold noticeably only for texts of a few words. All languages share the
     ``vocabulary_size`` words that have a token of their own, so raise it for a corpus of many languages.
 
+    ``max_spelled_bits`` is the threshold that the same rule gives for ``spelled_bits``, in bits. A text is kept
+    if it is within both. The allowance for an unexpected word covers its token, but not its spelling.
+
     A null language, or one with under 50 such documents, gets the threshold of all languages together. With
     none at all the threshold is infinite. A text without words has no perplexity and is rejected. A
     perplexity equal to the threshold is kept. Repeated rows get repeated results.
@@ -122,24 +129,40 @@ def classify_quality(
     model = train_model(rows.join(training_ids, "doc_id", "left_semi"), order, vocabulary_size)
     scored = store(perplexities(rows, model))
     unseen = scored.join(trusted_ids, "doc_id", "left_semi").join(training_ids, "doc_id", "left_anti")
-    quantiles = store(language_quantiles(unseen, quantile))
-    overall = quantiles.where("is_overall").first()
-    reliable = quantiles.where(~F.col("is_overall") & (F.col("n_documents") >= _MIN_CALIBRATION_DOCUMENTS))
-    usual = F.coalesce("quantile", F.lit(overall["quantile"] if overall else math.inf))
-    threshold = tolerance * usual * F.pow(2.0, _ODD_WORD_BITS / F.col("n_tokens"))
-    return spread_join(scored, reliable.select("lang", "quantile"), "lang", spread_by="doc_id").select(
+    usual = _with_usual(scored, language_quantiles(unseen, quantile), "usual")
+    usual = _with_usual(store(usual), _bit_quantiles(unseen, F.col("spelled_bits"), quantile), "usual_bits")
+    allowance = _ODD_WORD_BITS / F.col("n_tokens")
+    threshold = tolerance * F.col("usual") * F.pow(2.0, allowance)
+    max_bits = F.log2(F.lit(tolerance)) + F.col("usual_bits") + allowance
+    is_within = (F.col("perplexity") <= threshold) & (F.col("spelled_bits") <= max_bits)
+    return usual.select(
         *scored.columns,
         threshold.alias("threshold"),
-        F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept"),
+        max_bits.alias("max_spelled_bits"),
+        F.coalesce(is_within, F.lit(False)).alias("kept"),
     )
 
 
+def _with_usual(scored: DataFrame, quantiles: DataFrame, name: str) -> DataFrame:
+    """Add the quantile of each row's language under this name, or that of all where it rests on too few texts."""
+    quantiles = store(quantiles)
+    overall = quantiles.where("is_overall").first()
+    reliable = quantiles.where(~F.col("is_overall") & (F.col("n_documents") >= _MIN_CALIBRATION_DOCUMENTS))
+    usual = F.coalesce("quantile", F.lit(overall["quantile"] if overall else math.inf))
+    joined = spread_join(scored, reliable.select("lang", "quantile"), "lang", spread_by="doc_id")
+    return joined.select(*scored.columns, usual.alias(name))
+
+
 def train_model(trusted: DataFrame, order: int = ORDER, vocabulary_size: int = VOCABULARY_SIZE) -> KneserNey:
-    """The model of all given texts. Its words are those found in the most documents, and in three at least."""
+    """The model of all given texts. Its words are those found in the most documents, and in three at least.
+
+    Spelling is learned from all their other words, each once for every document that has it.
+    """
     trusted = store(texts(trusted))
     words = trusted.select(F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("word")).where("word != ''")
-    commonest = words.groupBy("word").count().where("count >= 3").orderBy(F.desc("count"), "word")
-    vocabulary = Vocabulary(tuple(row.word for row in commonest.limit(vocabulary_size).collect()))
+    counted = store(words.groupBy("word").count())
+    commonest = counted.where("count >= 3").orderBy(F.desc("count"), "word").limit(vocabulary_size)
+    vocabulary = Vocabulary(tuple(row.word for row in commonest.collect()))
     base = vocabulary.base
     if base**order >= 2**63:
         raise ValueError(f"N-grams of {order} out of {len(vocabulary)} tokens do not fit a 64-bit key")
@@ -172,7 +195,7 @@ def train_model(trusted: DataFrame, order: int = ORDER, vocabulary_size: int = V
     followers = F.sum("count"), *having(1, 2), F.count_if(F.col("count") > 2)
     histories = adjusted.groupBy(F.expr(f"key DIV {base}")).agg(*followers).toDF("key", *_FIGURES[1:])
     ngrams = adjusted.drop("length").unionByName(histories, allowMissingColumns=True).fillna(0)
-    return KneserNey(vocabulary, discounts, store(ngrams))
+    return KneserNey(vocabulary, discounts, store(ngrams), learn_spelling(counted.join(commonest, "word", "left_anti")))
 
 
 def _discounts(spectrum: tuple[int, ...]) -> tuple[float, ...]:
@@ -185,9 +208,20 @@ def _discounts(spectrum: tuple[int, ...]) -> tuple[float, ...]:
 
 
 def perplexities(docs: DataFrame, model: KneserNey, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_tokens`` (the words and an end) and ``perplexity`` per token; null without words."""
-    vocabulary, discounts = model.vocabulary, model.discounts
-    blocks = store_blocks(texts(docs, "lang"), vocabulary.tokenize, block_bytes)
+    """``doc_id``, ``lang``, ``n_tokens`` (the words and an end), ``perplexity`` per token and ``spelled_bits``.
+
+    The last is the log2 of the perplexity when every word that counts by its shape is also spelled out. It stays
+    in bits, since one long word could overflow the perplexity itself. Both are null for a text without words.
+    """
+    vocabulary, discounts, spelling = model.vocabulary, model.discounts, model.spelling
+
+    def spell(batch: pa.Array, tokens: np.ndarray) -> np.ndarray:
+        (words, text_nos), is_shape = split_words(batch), tokens < _FIRST_WORD
+        encoded = words.filter(is_shape).dictionary_encode()
+        bits = spelling.bits(encoded.dictionary)[encoded.indices.to_numpy()]
+        return np.bincount(text_nos[is_shape], bits, len(batch))
+
+    blocks = store_blocks(texts(docs, "lang"), vocabulary.tokenize, block_bytes, spelling=spell)
     join = CountJoin(blocks.count() + math.ceil(model.ngrams.count() / _MODEL_ROWS_PER_SENDER), len(_FIGURES))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,15 +240,17 @@ def perplexities(docs: DataFrame, model: KneserNey, block_bytes: int = BLOCK_BYT
         surprise = -np.log(_interpolate(grams, figures, discounts, len(vocabulary)))
         lengths = block.lengths
         perplexity = np.exp(block.sum_by_document(surprise[grams.longest]) / lengths)
+        spelled_bits = np.log2(perplexity) + block.documents["spelling"].to_numpy() / lengths
         return {
             "doc_id": block.documents["doc_id"],
             "lang": block.documents["lang"],
             "n_tokens": lengths,
             "perplexity": pa.array(perplexity, mask=lengths == 1),
+            "spelled_bits": pa.array(spelled_bits, mask=lengths == 1),
         }
 
     answers = join.answers(blocks.mapInArrow(ask, MESSAGES).union(model.ngrams.mapInArrow(tell, MESSAGES)))
-    return with_answers(blocks, answers, score, "doc_id BIGINT, lang STRING, n_tokens BIGINT, perplexity DOUBLE")
+    return with_answers(blocks, answers, score, _SCORES)
 
 
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -246,11 +282,15 @@ def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     Perplexities are rounded up to a thousandth of a bit. Each task then tallies a few thousand distinct values
     per language at most, however many documents it has; every row counts, and reruns agree.
     """
-    stepped = scored.dropna(subset="perplexity").withColumn("step", F.ceil(F.log2("perplexity") * _STEPS_PER_BIT))
+    return _bit_quantiles(scored, F.log2("perplexity"), quantile).withColumn("quantile", F.pow(2.0, "quantile"))
+
+
+def _bit_quantiles(scored: DataFrame, bits: Column, quantile: float) -> DataFrame:
+    stepped = scored.where(bits.isNotNull()).withColumn("step", F.ceil(bits * _STEPS_PER_BIT))
     step = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step)")
     figures = stepped.rollup("lang").agg(
         (F.grouping("lang") == 1).alias("is_overall"),
         F.count("*").alias("n_documents"),
-        F.pow(2.0, step / _STEPS_PER_BIT).alias("quantile"),
+        (step / _STEPS_PER_BIT).alias("quantile"),
     )
     return figures.select("is_overall", "lang", "n_documents", "quantile")

@@ -21,6 +21,8 @@ END = 0
 
 # From texts to: the token of each word, the index of the text it is from, and what the tokens stand for.
 Tokenizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, list[bytes]]]
+# From texts and the tokens of their words to a number for each text.
+Measure = Callable[[pa.Array, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -41,9 +43,12 @@ class Block:
         return np.add.reduceat(per_token, np.concatenate([[0], np.cumsum(self.lengths[:-1])]))
 
 
-def store_blocks(rows: DataFrame, tokenize: Tokenizer, block_bytes: int) -> DataFrame:
-    """Tokenize the column ``text`` once and store the blocks, whose make-up then outlives any executor."""
-    described = rows.drop("text")
+def store_blocks(rows: DataFrame, tokenize: Tokenizer, block_bytes: int, **measures: Measure) -> DataFrame:
+    """Tokenize the column ``text`` once and store the blocks, whose make-up then outlives any executor.
+
+    Each of the ``measures`` adds a column of its name to the documents.
+    """
+    described = rows.drop("text").select("*", *(F.lit(None).cast("double").alias(name) for name in measures))
     names = described.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,6 +56,8 @@ def store_blocks(rows: DataFrame, tokenize: Tokenizer, block_bytes: int) -> Data
             numbers, text_nos, words = tokenize(batch["text"])
             tokens = np.full(len(numbers) + batch.num_rows, END)
             tokens[np.arange(len(numbers)) + text_nos] = numbers
+            for name, measure in measures.items():
+                batch = batch.append_column(name, pa.array(measure(batch["text"], numbers), pa.float64()))
             documents = pa.ListArray.from_arrays([0, batch.num_rows], batch.select(names).to_struct_array())
             packed = {"tokens": [pack(tokens)], "words": [zstandard.compress(b" ".join(words))]}
             yield pa.record_batch({"documents": documents, "n_tokens": [len(tokens)], **packed})

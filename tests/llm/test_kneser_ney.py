@@ -60,6 +60,9 @@ def test_perplexities_follow_the_formula(spark, order):
         surprises = [-math.log(probability(gram)) for gram in grams_of(vocabulary, text, order)]
         assert row.n_tokens == len(made_up.words_of(text)) + 1
         assert row.perplexity == (pytest.approx(math.exp(np.mean(surprises))) if row.n_tokens > 1 else None)
+        unknown = pa.array([word for word in made_up.words_of(text) if word not in vocabulary.words], pa.string())
+        bits = sum(surprises) / math.log(2) + model.spelling.bits(unknown).sum()
+        assert row.spelled_bits == (pytest.approx(bits / row.n_tokens) if row.n_tokens > 1 else None)
 
 
 def test_unknown_words_are_told_apart_by_shape_alone():
@@ -94,6 +97,18 @@ def test_unseen_junk_goes_and_unseen_good_text_stays(spark, sample_dir):
     assert np.mean([kept[key] for key, row in labels.items() if row["quality"] == 0]) < 0.05
 
 
+def test_gibberish_goes_although_its_shapes_are_those_of_rare_words(spark):
+    rng = random.Random(0)
+    good = [made_up.prose(rng, 200) for _ in range(220)]
+    # Keyboard mash, another script and spam, all made up for the test.
+    junk = [" ".join("".join(rng.choices(letters, k=6)) for _ in range(200)) for letters in ("asdfghjkl", "αβγδεζ")]
+    junk.append("buy cheap pills now " * 50)
+    docs = made_up.documents(spark, good + junk)
+    found = sorted(classify_quality(docs, docs.where("doc_id < 200")).collect())
+    assert [row.kept for row in found[200:]] == [True] * 20 + [False] * 3
+    assert all(row.perplexity <= row.threshold for row in found[220:])
+
+
 def test_without_trusted_text_only_texts_without_words_go(spark):
     docs = made_up.documents(spark, ["any$$ text", " ", None])
     assert [row.kept for row in sorted(classify_quality(docs, docs.limit(0)).collect())] == [True, False, False]
