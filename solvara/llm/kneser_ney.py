@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from solvara.functions import draws
 from solvara.llm.batches import BLOCK_BYTES, split_words
-from solvara.llm.corpus import sample_ids, texts
+from solvara.llm.corpus import texts
 from solvara.llm.count_join import MAX_FAN_OUT, MESSAGES, CountJoin
 from solvara.llm.spelling import Spelling, learn_spelling
 from solvara.llm.token_blocks import Block, NGrams, read_blocks, store_blocks, with_answers
@@ -48,6 +48,8 @@ _FIRST_WORD = 1 + 2 ** (_REPEAT_BIT + 1)
 _FIGURES = ("count", "total", "n_once", "n_twice", "n_more")
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _TRAINING_SHARE = 2 / 3
+# More ids than this meet their texts in a shuffle.
+_BROADCAST_IDS = 4_000_000
 _MIN_CALIBRATION_DOCUMENTS = 50
 _ODD_WORD_BITS = 20
 _MODEL_ROWS_PER_SENDER = 500_000
@@ -103,14 +105,13 @@ def classify_quality(
     trusted_ids: DataFrame,
     quantile: float = 0.99,
     tolerance: float = 1.5,
-    max_training_documents: int = 10_000,
     order: int = ORDER,
     vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
     """One row per input row: the columns of ``perplexities``, ``threshold``, ``max_spelled_bits`` and ``kept``.
 
-    The model learns from two thirds of the documents named in ``trusted_ids``, or from a sample of
-    ``max_training_documents`` of those. All other trusted documents show how perplexing good unseen text is:
+    Every document named in ``trusted_ids`` is used, however many there are. The model learns from two thirds
+    of them. It would flatter those, so the others are held out to show how perplexing good unseen text is:
     a language's threshold is their ``quantile`` times ``tolerance``. So what is rejected depends on how much
     junk there is, and is no fixed share of the corpus. Every text is also allowed one wholly unexpected word,
     which raises the threshold noticeably only for texts of a few words. All languages share the
@@ -124,11 +125,13 @@ def classify_quality(
     perplexity equal to the threshold is kept. Repeated rows get repeated results.
     """
     rows, trusted_ids = texts(docs, "lang"), trusted_ids.select("doc_id")
-    eligible = trusted_ids.where(draws.uniform("calibration", "doc_id") < _TRAINING_SHARE)
-    training_ids = F.broadcast(store(sample_ids(eligible, max_training_documents, "trusted")))
-    model = train_model(rows.join(training_ids, "doc_id", "left_semi"), order, vocabulary_size)
+    may_train = draws.uniform("calibration", "doc_id") < _TRAINING_SHARE
+    training_ids = store(trusted_ids.where(may_train).distinct())
+    if training_ids.count() <= _BROADCAST_IDS:
+        training_ids = F.broadcast(training_ids)
+    model = train_model(rows.where(may_train).join(training_ids, "doc_id", "left_semi"), order, vocabulary_size)
     scored = store(perplexities(rows, model))
-    unseen = scored.join(trusted_ids, "doc_id", "left_semi").join(training_ids, "doc_id", "left_anti")
+    unseen = scored.where(~may_train).join(trusted_ids, "doc_id", "left_semi")
     usual = _with_usual(scored, language_quantiles(unseen, quantile), "usual")
     usual = _with_usual(store(usual), _bit_quantiles(unseen, F.col("spelled_bits"), quantile), "usual_bits")
     allowance = _ODD_WORD_BITS / F.col("n_tokens")

@@ -112,3 +112,11 @@ def test_gibberish_goes_although_its_shapes_are_those_of_rare_words(spark):
 def test_without_trusted_text_only_texts_without_words_go(spark):
     docs = made_up.documents(spark, ["any$$ text", " ", None])
     assert [row.kept for row in sorted(classify_quality(docs, docs.limit(0)).collect())] == [True, False, False]
+
+
+def test_the_model_learns_from_two_thirds_of_however_many_trusted_documents(spark):
+    # Each made-up word is in three documents, and gets a token only if the model learns from all three.
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "concat('w', id DIV 3) AS text", "'en' AS lang")
+    found = classify_quality(docs, docs, vocabulary_size=8_000)
+    n_known = found.where("abs(spelled_bits - log2(perplexity)) < 1e-9").count()
+    assert n_known == pytest.approx(24_000 * (2 / 3) ** 3, rel=0.1)
