@@ -116,3 +116,12 @@ def test_whole_runs_agree_to_the_last_bit_in_many_tasks(spark, tiny_dir, monkeyp
 
     first, second = concurrently(spark, run, [1, 5])
     assert first == second
+
+
+def test_all_descents_share_their_passes_and_score_as_if_fitted_alone(spark, training):
+    perceptron, rows = Perceptron(step_size=[0.01, 0.1], solver=["gd"]), training.for_fitting()
+    (trials,) = perceptron.group_by_fit([Trial(setting, fold) for setting in perceptron.settings for fold in (0, 3)])
+    shared = perceptron.validation_scores(rows, trials).collect()
+    for index, alone in enumerate(concurrently(spark, lambda trial: own_fit_scores(perceptron, rows, trial), trials)):
+        together = [(row.label, row.score) for row in shared if row.trial == index]
+        np.testing.assert_allclose(together, alone.select("label", "score").collect(), rtol=0, atol=1e-12)
