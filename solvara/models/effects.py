@@ -4,50 +4,61 @@ A ratio's *effect* is the probability of bankruptcy less what it would be if tha
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvara.functions.arrays import map_matrix
 from solvara.functions.cells import ratio_name
 from solvara.models.preparation import Preparation
 from solvara.models.stored import ScoringModel
-from solvara.operators.layout import first_rows
+from solvara.operators.components import dot_products
 
 N_REASONS = 3
+_ROWS_IN_CACHE = 128
 
 
 def greatest_effects(rows: DataFrame, key: str, model: ScoringModel, n_reasons: int = N_REASONS) -> DataFrame:
     """For rows with a unique ``key`` and ``ratios``: the ratios of greatest effect, whatever its sign.
 
     In place of ``ratios`` come ``probability``, ``rank``, ``attr``, ``value`` and ``effect``. A missing cell
-    has no effect, and ties go to the lower ratio number. Rows are scored once per ratio where they lie, and
-    only their few best effects are shuffled.
+    has no effect, and ties go to the lower ratio number. A row's variants are scored and ranked inside the
+    task that holds it, so only its few best effects become rows, and nothing is shuffled.
     """
-    kept, width = rows.drop("ratios").columns, model.preparation.axes.shape[1]
-    variants = (
-        model.score(rows)
-        .withColumn("variants", _components_without_each(model.preparation))
-        .select(*kept, "probability", "variants", F.posexplode_outer("ratios").alias("position", "value"))
-        .withColumn("features", F.slice("variants", F.col("position") * width + 1, width))
-        .drop("variants")
-    )
-    effect = F.when(F.col("value").isNull(), 0.0).otherwise(F.col("probability") - F.col("without"))
-    effects = model.tuned.score(variants, "without").withColumn("effect", effect)
-    return first_rows(effects, [key], [F.desc("effect"), "position"], n_reasons).select(
-        *kept, "probability", "rank", ratio_name("position").alias("attr"), "value", "effect"
-    )
+    if key not in rows.columns:
+        raise ValueError(f"The rows have no column {key}.")
+    preparation, predict = model.preparation, model.tuned.classifier.predictor(rows.sparkSession, model.tuned.model)
+    n_reasons = min(n_reasons, len(preparation.axes))
 
+    def greatest(ratios: np.ndarray) -> np.ndarray:
+        scaled = preparation.scaling.scale_matrix(ratios)
+        whole = dot_products(scaled, preparation.axes)[:, None]
+        variants = np.concatenate([whole, _components_without_each(preparation, scaled)], axis=1)
+        scores = predict(variants.reshape(-1, variants.shape[2])).reshape(len(ratios), -1)
+        effects = np.where(np.isnan(ratios), 0.0, scores[:, :1] - scores[:, 1:])
+        positions = np.argsort(-effects, axis=1, kind="stable")[:, :n_reasons]
+        return np.hstack([positions, np.take_along_axis(effects, positions, axis=1)])
 
-def _components_without_each(preparation: Preparation) -> Column:
-    """For one ratio after the other, the components that a row would have if that ratio were missing."""
-    axes, if_missing = preparation.axes, preparation.scaling.scaled_means[:, None] * preparation.axes
+    def in_blocks(ratios: np.ndarray) -> np.ndarray:
+        starts = range(0, len(ratios), _ROWS_IN_CACHE)
+        return np.vstack([greatest(ratios[start : start + _ROWS_IN_CACHE]) for start in starts])
+
+    found = model.score(rows.withColumn("found", map_matrix("ratios", in_blocks)))
+    positions = F.slice("found", 1, n_reasons).cast("array<int>")
+    return found.select("*", F.posexplode_outer(positions).alias("place", "position")).select(
+        *rows.drop("ratios").columns,
+        "probability",
+        (F.col("place") + 1).alias("rank"),
+        ratio_name("position").alias("attr"),
+        F.get("ratios", "position").alias("value"),
+        F.get("found", F.col("place") + n_reasons).alias("effect"),
+    )
 
-    def vary(rows: np.ndarray) -> np.ndarray:
-        # Adding the terms on either side, rather than taking one off the total, is safe from far outliers.
-        terms = rows[:, :, None] * axes
-        variants = np.tile(if_missing, (len(rows), 1, 1))
-        variants[:, 1:] += terms[:, :-1].cumsum(axis=1)
-        variants[:, :-1] += terms[:, :0:-1].cumsum(axis=1)[:, ::-1]
-        return variants.reshape(len(rows), -1)
 
-    return map_matrix(preparation.scaling.scaled(), vary)
+def _components_without_each(preparation: Preparation, scaled: np.ndarray) -> np.ndarray:
+    """By row and ratio, the components that the row would have if that ratio were missing."""
+    # Adding the terms on either side, rather than taking one off the total, is safe from far outliers.
+    terms = scaled[:, :, None] * preparation.axes
+    variants = np.tile(preparation.scaling.scaled_means[:, None] * preparation.axes, (len(scaled), 1, 1))
+    variants[:, 1:] += terms[:, :-1].cumsum(axis=1)
+    variants[:, :-1] += terms[:, :0:-1].cumsum(axis=1)[:, ::-1]
+    return variants
