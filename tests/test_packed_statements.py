@@ -12,6 +12,7 @@ from solvara.functions.arrays import is_packed, pack, to_matrix, to_packed
 from solvara.models.history import read_history
 from solvara.operators.oversampling import balance
 from solvara.operators.statements import distinct_statements, packed_statements
+from solvara.plans import modelling
 from solvara.sources.tables import read_table, small_frame
 
 # Made up for the test: every short text of the characters of numbers, and numbers that are hard to read.
@@ -54,3 +55,8 @@ def test_packed_rows_are_scaled_and_balanced_as_arrays_are(spark, awkward_dir):
     found, expected = (rows.toArrow().sort_by(order) for rows in balanced)
     assert found.drop("features").to_pylist() == expected.drop("features").to_pylist()
     assert to_matrix(found["features"]).tolist() == to_matrix(expected["features"]).tolist()
+
+
+def test_a_study_of_the_input_table_starts_from_packed_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(modelling, "prepare_statements", lambda statements, *_: statements)
+    assert is_packed(modelling._prepare(spark, awkward_dir, None, None), "ratios")
