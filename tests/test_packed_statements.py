@@ -60,3 +60,9 @@ def test_packed_rows_are_scaled_and_balanced_as_arrays_are(spark, awkward_dir):
 def test_a_study_of_the_input_table_starts_from_packed_rows(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(modelling, "prepare_statements", lambda statements, *_: statements)
     assert is_packed(modelling._prepare(spark, awkward_dir, None, None), "ratios")
+
+
+def test_statements_are_predicted_from_packed_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(modelling, "predict_all_statements", lambda statements, *_: statements)
+    expected = read_history(spark, awkward_dir).statements.select("year_no", "id", "label", pack("ratios"))
+    assert sorted(modelling.statement_predictions(spark, awkward_dir).collect()) == sorted(expected.collect())
