@@ -12,11 +12,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
+from solvara.functions.arrays import map_matrix
 from solvara.functions.draws import SEED
 from solvara.models.history import History
 from solvara.models.tree_nodes import read_nodes
 from solvara.operators.layout import fixed_layout, training_tasks
-from solvara.operators.moments import fill_gaps
 from solvara.operators.selection import ranks
 from solvara.schema import N_RATIOS, RATIOS, STATEMENT_KEY
 from solvara.session import concurrently
@@ -26,7 +26,7 @@ DEPTH = 5
 
 
 def _filled_vectors(history: History) -> DataFrame:
-    vectors = array_to_vector(fill_gaps("ratios", history.moments.means)).alias("features")
+    vectors = array_to_vector(map_matrix("ratios", history.scaling.fill_matrix)).alias("features")
     rows = history.statements.select(*STATEMENT_KEY, "label", vectors)
     return fixed_layout(rows, STATEMENT_KEY, training_tasks(history.moments.n_rows, N_RATIOS))
 

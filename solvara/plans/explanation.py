@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvara.models.across_years import compare_feature_sets, compare_penalties
-from solvara.models.history import moments_by_class, read_history, read_statements
+from solvara.models.history import History, moments_by_class, read_history, read_packed_statements, read_statements
 from solvara.models.linear import fit_linear_model, fit_sector_models
 from solvara.models.trees import ratio_importances, tree_rules
 from solvara.operators.selection import N_SELECTED, anova_f_values, auc_per_ratio, ranks
@@ -31,12 +31,12 @@ def single_ratio_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ratios by their importance in a decision tree, a random forest and boosted trees."""
-    return ratio_importances(read_history(spark, data_dir))
+    return ratio_importances(_packed_history(spark, data_dir))
 
 
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the nodes of a shallow tree on the unscaled ratios as rules with their bankruptcy counts."""
-    return tree_rules(read_history(spark, data_dir))
+    return tree_rules(_packed_history(spark, data_dir))
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,8 @@ def per_sector_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a logistic model on the four named ratios in every sector that has both classes."""
     weights = [F.col("weights")[index].alias(f"weight_{name}") for index, name in enumerate(NAMED_RATIOS)]
     return fit_sector_models(read_history(spark, data_dir, NAMED_RATIOS)).select("*", *weights).drop("weights")
+
+
+def _packed_history(spark: SparkSession, data_dir: str) -> History:
+    statements = read_packed_statements(spark, data_dir)
+    return History(statements, moments_by_class(statements))

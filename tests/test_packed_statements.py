@@ -12,7 +12,7 @@ from solvara.functions.arrays import is_packed, pack, to_matrix, to_packed
 from solvara.models.history import read_history
 from solvara.operators.oversampling import balance
 from solvara.operators.statements import distinct_statements, packed_statements
-from solvara.plans import modelling
+from solvara.plans import explanation, modelling
 from solvara.sources.tables import read_table, small_frame
 
 # Made up for the test: every short text of the characters of numbers, and numbers that are hard to read.
@@ -66,3 +66,11 @@ def test_statements_are_predicted_from_packed_rows(spark, awkward_dir, monkeypat
     monkeypatch.setattr(modelling, "predict_all_statements", lambda statements, *_: statements)
     expected = read_history(spark, awkward_dir).statements.select("year_no", "id", "label", pack("ratios"))
     assert sorted(modelling.statement_predictions(spark, awkward_dir).collect()) == sorted(expected.collect())
+
+
+def test_tree_rules_come_from_packed_rows_and_equal_those_of_arrays(spark, awkward_dir, monkeypatch):
+    tree_rules = explanation.tree_rules
+    monkeypatch.setattr(explanation, "tree_rules", lambda history: history)
+    packed = explanation.decision_tree_rules(spark, awkward_dir)
+    assert is_packed(packed.statements, "ratios")
+    assert tree_rules(packed).collect() == tree_rules(read_history(spark, awkward_dir)).collect()
