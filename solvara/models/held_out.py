@@ -24,6 +24,8 @@ aggregate(
     (total, term) -> total + term
 )
 """
+# Spark compiles a sum that is written out, but interprets a lambda. Longer sums make too large a method.
+_WRITTEN_OUT_TERMS = 16
 
 
 @dataclass(frozen=True)
@@ -103,4 +105,13 @@ def held_out_scores(rows: DataFrame, part: str, trials: Sequence[LinearTrial]) -
         models.append((index, trial.split.part, fitted[0], regression.centre, regression.basis @ fitted[1:]))
     schema = "trial INT, part INT, intercept DOUBLE, centre ARRAY<DOUBLE>, weights ARRAY<DOUBLE>"
     scored = rows.join(F.broadcast(small_frame(rows.sparkSession, models, schema)), "part")
-    return scored.selectExpr("trial", "label", f"{LOG_ODDS} AS score")
+    width = max((len(regression.centre) for regression in regressions), default=0)
+    return scored.selectExpr("trial", "label", f"{_log_odds(width)} AS score")
+
+
+def _log_odds(width: int) -> str:
+    """``LOG_ODDS`` for so many ratios, with the same terms added in the same order."""
+    if width > _WRITTEN_OUT_TERMS:
+        return LOG_ODDS
+    terms = (f"coalesce((ratios[{place}] - centre[{place}]) * weights[{place}], 0)" for place in range(width))
+    return " + ".join(["intercept", *terms])
