@@ -53,3 +53,13 @@ def test_a_stored_fit_of_many_rows_does_not_depend_on_their_partitions(spark, tr
 def test_one_class_gives_no_split(training):
     (nodes,) = boosting.boost(training.for_fitting().where("label = 1"), [boosting.Run(depth=3)], rounds=2)
     assert nodes.prediction == pytest.approx([1, 0.4 / (1 + np.exp(2))])
+
+
+def test_half_the_nodes_are_tallied_and_all_leaves_hold_exactly_their_rows(training, monkeypatch):
+    trees, next_levels = [], boosting._next_levels
+    monkeypatch.setattr(boosting, "_next_levels", lambda *given: trees.append(given[2][0]) or next_levels(*given))
+    (nodes,) = boosting.boost(training.for_fitting(), [boosting.Run(depth=7)], rounds=1)
+    assert len(trees) == 7 and all(2 * len(tree.tallied) == tree.n_open for tree in trees[1:])
+    leaves, counted = nodes.leaves(FEATURES)[:, 0], np.zeros_like(nodes.totals)
+    np.add.at(counted, leaves, np.column_stack([np.ones(N_ROWS), 2 * LABELS - 1]))
+    assert counted[nodes.is_leaf].tolist() == nodes.totals[nodes.is_leaf].tolist()
