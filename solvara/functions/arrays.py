@@ -80,6 +80,16 @@ def pack(arrays: Column | str, function: Callable[[np.ndarray], np.ndarray] = np
     return F.arrow_udf(apply, "BINARY")(arrays)
 
 
+def unpack(packed: Column | str) -> Column:
+    """A packed column as arrays of doubles, with null for NaN."""
+
+    def apply(values: pa.Array) -> pa.Array:
+        lists = to_lists(to_matrix(values))
+        return pa.ListArray.from_arrays(lists.offsets, pa.array(lists.values.to_numpy(), from_pandas=True))
+
+    return F.arrow_udf(apply, "ARRAY<DOUBLE>")(packed)
+
+
 def is_packed(rows: DataFrame, name: str) -> bool:
     """Whether the named column is packed rather than an array."""
     return dict(rows.dtypes)[name] == "binary"

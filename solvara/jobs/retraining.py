@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvara.functions import draws
+from solvara.functions.arrays import unpack
 from solvara.jobs.study import Study, best_models, sets_of_model
 from solvara.jobs.training_sets import PreparedSets, prepare_statements
 from solvara.models.classifiers import Classifier, describe
@@ -46,10 +47,11 @@ def retrain(
     promoted = best_models(spark, study_dir)
     champion = promoted.latest()
 
-    merged = _with_outcomes(merge_versions(extract_versions(extracts).union(filed_versions(filings))), outcomes)
+    versions = extract_versions(extracts, packed=True).union(filed_versions(filings, packed=True))
+    merged = _with_outcomes(merge_versions(versions), outcomes)
     # Each champion gets a draw of its own, or the same statements would be withheld for ever.
     marked = _mark_trial(merged, sets_of_model(spark, study_dir, champion), seed=max(promoted.committed()))
-    statements = publish(marked, f"{study_dir}/history")
+    statements = publish(marked.withColumn("ratios", unpack("ratios")), f"{study_dir}/history")
     study = Study(prepare_statements(statements.where(~F.col("in_trial")), study_dir, recall), classifiers)
     best = study.train()[0]
 

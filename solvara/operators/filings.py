@@ -4,17 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solvara.functions.cells import parse_ratios, ratio_cells
-from solvara.operators.statements import clean, has_outcome
+from solvara.operators.layout import use_all_cores
+from solvara.operators.statements import clean, has_outcome, pack_cells
 from solvara.schema import RATIOS, STATEMENT_KEY
 
 _VERSION = (*STATEMENT_KEY, "sector_id", "filing_id", "filed_at", "label", "ratios")
 
 
-def clean_filings(filings: DataFrame) -> DataFrame:
-    """Filings with their text cells parsed into ``ratios``. All 64 ratio columns must be there."""
+def clean_filings(filings: DataFrame, packed: bool = False) -> DataFrame:
+    """Filings with their text cells parsed into ``ratios``, ``packed`` or not. All 64 ratio columns must be there."""
     names = {column.lower() for column in filings.columns}
     if absent := [name for name in RATIOS if name not in names]:
         raise ValueError(f"The filings lack {len(absent)} of the {len(RATIOS)} ratios: {', '.join(absent)}")
+    if packed:
+        return pack_cells(filings)
     kept = [column for column in filings.columns if column.lower() not in RATIOS]
     return filings.select(*kept, parse_ratios(ratio_cells()).alias("ratios"))
 
@@ -35,15 +38,16 @@ def latest_filings(filings: DataFrame, *aggregates: Column) -> DataFrame:
     return filings.groupBy(*STATEMENT_KEY).agg(latest, *aggregates).select("*", "latest.*").drop("latest")
 
 
-def extract_versions(extracts: DataFrame) -> DataFrame:
+def extract_versions(extracts: DataFrame, packed: bool = False) -> DataFrame:
     """Raw yearly extracts as versions of their statements, for ``merge_versions``."""
     unfiled = {"filing_id": F.lit(None).cast("bigint"), "filed_at": F.lit(None).cast("timestamp_ntz")}
-    return clean(extracts).withColumns(unfiled).select(*_VERSION)
+    rows = pack_cells(use_all_cores(extracts, STATEMENT_KEY)) if packed else clean(extracts)
+    return rows.withColumnRenamed("class", "label").withColumns(unfiled).select(*_VERSION)
 
 
-def filed_versions(filings: DataFrame) -> DataFrame:
+def filed_versions(filings: DataFrame, packed: bool = False) -> DataFrame:
     """Raw filings as versions of their statements, for ``merge_versions``."""
-    return clean_filings(filings).withColumn("label", F.lit(None).cast("int")).select(*_VERSION)
+    return clean_filings(filings, packed).withColumn("label", F.lit(None).cast("int")).select(*_VERSION)
 
 
 def merge_versions(versions: DataFrame) -> DataFrame:

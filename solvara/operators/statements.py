@@ -56,6 +56,11 @@ def distinct_statements(extracts: DataFrame, names: Sequence[str] = RATIOS) -> D
 def packed_statements(extracts: DataFrame, read: Callable[[pa.Array], np.ndarray] = read_ratios) -> DataFrame:
     """Key, ``label`` and packed ``ratios`` of each distinct statement. ``read`` turns cells into numbers."""
     rows = use_all_cores(extracts.select(*STATEMENT_KEY, F.col("class").alias("label"), *RATIOS), STATEMENT_KEY)
+    return drop_copies(pack_cells(rows, read))
+
+
+def pack_cells(rows: DataFrame, read: Callable[[pa.Array], np.ndarray] = read_ratios) -> DataFrame:
+    """The rows with packed ``ratios`` in place of their text cells."""
     kept = rows.drop(*RATIOS)
     names, schema = kept.columns, f"{kept.schema.toDDL()}, ratios BINARY"
 
@@ -64,7 +69,7 @@ def packed_statements(extracts: DataFrame, read: Callable[[pa.Array], np.ndarray
             ratios = np.transpose([read(cells) for cells in batch.columns[len(names) :]])
             yield batch.select(names).append_column("ratios", to_packed(ratios))
 
-    return drop_copies(rows.mapInArrow(parse, schema))
+    return rows.selectExpr(*names, *(f"string({name}) AS {name}" for name in RATIOS)).mapInArrow(parse, schema)
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:

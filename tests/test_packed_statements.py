@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from solvara.functions import cells
-from solvara.functions.arrays import is_packed, pack, to_matrix, to_packed
+from solvara.functions.arrays import is_packed, pack, to_matrix, to_packed, unpack
 from solvara.models.history import read_history
+from solvara.operators.filings import extract_versions, filed_versions, merge_versions
 from solvara.operators.oversampling import balance
 from solvara.operators.statements import distinct_statements, packed_statements
 from solvara.plans import explanation, modelling
@@ -74,3 +75,12 @@ def test_tree_rules_come_from_packed_rows_and_equal_those_of_arrays(spark, awkwa
     packed = explanation.decision_tree_rules(spark, awkward_dir)
     assert is_packed(packed.statements, "ratios")
     assert tree_rules(packed).collect() == tree_rules(read_history(spark, awkward_dir)).collect()
+
+
+def test_packed_extracts_and_filings_merge_as_arrays_do(spark, awkward_dir):
+    extracts, filings = (read_table(spark, awkward_dir, name) for name in ("yearly_ratios", "filings"))
+    expected = merge_versions(extract_versions(extracts).union(filed_versions(filings)))
+    packed = merge_versions(extract_versions(extracts, packed=True).union(filed_versions(filings, packed=True)))
+    assert is_packed(packed, "ratios")
+    found = packed.withColumn("ratios", unpack("ratios"))
+    assert sorted(found.collect()) == sorted(expected.collect())
