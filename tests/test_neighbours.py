@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from solvara.functions import distances
 from solvara.operators import cell_index, neighbours
 from solvara.plans import features
 from solvara.sources.scratch import materialize
@@ -96,3 +97,14 @@ def test_approximate_minority_neighbours_have_true_distances(spark, data_dir):
     assert distances.ravel() == pytest.approx([matrix[place[row[:2]], place[row[3:5]]] for row in found])
     assert (np.diff(distances) >= 0).all()
     assert (distances <= np.sort(matrix, axis=1)[:, [4]] + 1e-9).mean() >= 0.9
+
+
+@pytest.mark.parametrize("scale", [1e-25, 1e-9, 1.0, 1e25])
+def test_screening_in_single_precision_loses_no_member_at_the_very_radius(scale, monkeypatch):
+    screened, screen = [], distances._screen
+    monkeypatch.setattr(distances, "_screen", lambda *given: screened.append(screen(*given)) or screened[-1])
+    queries, members = np.split(scale * np.random.default_rng(0).standard_t(3, (1600, 64)), [100])
+    matrix = np.array([np.sqrt(np.square(query - members).sum(axis=1)) for query in queries])
+    _, found, _ = distances.closest(queries, members, 6, np.sort(matrix, axis=1)[:, 2])
+    assert found.tolist() == matrix.argsort(axis=1)[:, :3].ravel().tolist()
+    assert [pairs is not None for pairs in screened] == [scale in (1e-9, 1.0)]
